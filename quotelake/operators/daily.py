@@ -71,10 +71,12 @@ def name_day_stats(ticks: DataFrame) -> DataFrame:
                   F.sum(F.col("price_token").try_cast(PRICE_DECIMAL)).alias("price_sum"),
                   F.max("price").alias("max_price"),
                   F.min("price").alias("low")))
+    stats = stats.withColumn("__raw_rate", percent_change(F.col("last_tick.price"),
+                                                          F.col("first_tick.price")))
     first = F.col("first_tick.price")
     last = F.col("last_tick.price")
     mean = F.col("price_sum") / F.col("ticks").cast("decimal(20,0)")
-    rate = round_half_even(percent_change(last, first), 3)
+    rate = round_half_even(F.col("__raw_rate"), 3)
     return stats.select(
         "day", "name",
         F.col("first_tick.code").alias("code"),

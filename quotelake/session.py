@@ -17,6 +17,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -54,3 +55,14 @@ def work_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, label: str) -> str:
     """A new, unique sub-folder of the work folder for one run of one job."""
     return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used between passes of multi-pass jobs so that a later pass (or a task
+    retried after a lost executor) restarts from stored rows instead of
+    recomputing every earlier pass.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
