@@ -41,7 +41,14 @@ def stream_table(spark: SparkSession, root: str, name: str,
     The table may be a single Parquet file or a folder of part files; new
     part files that land under the same name are picked up as they arrive.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("basePath", root.rstrip("/"))
+    path = table_path(root, name)
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(root, name) + "*")
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory():
+        return reader.parquet(path)
+    # A single-file table: watch the file itself (and any sibling parts).
+    return reader.option("basePath", root.rstrip("/")).parquet(path + "*")

@@ -89,3 +89,26 @@ def shortest_label(x: Column, max_digits: int = 3) -> Column:
     Negative zero is written as 0.0."""
     pattern = "0.0" + "#" * (max_digits - 1)
     return F.call_function("format_number", x + F.lit(0.0), F.lit(pattern))
+
+
+def round_half_even_array(x, digits: int):
+    """NumPy form of :func:`round_half_even` for Arrow batches inside tasks.
+
+    Same error-free-product rule, so it agrees with Python's ``round``.
+    """
+    import numpy as np
+
+    x = np.asarray(x, dtype="float64")
+    scale = float(10 ** digits)
+    with np.errstate(invalid="ignore", over="ignore"):
+        y = x * scale
+        spread = x * _SPLITTER
+        high = spread - (spread - x)
+        low = x - high
+        err = (high * scale - y) + low * scale
+        below = np.floor(y)
+        side = ((y - below) - 0.5) + err
+        even = np.where(np.mod(below, 2.0) == 0, below, below + 1)
+        nearest = np.where(side > 0, below + 1, np.where(side < 0, below, even))
+        rounded = nearest / scale + 0.0
+    return np.where(np.abs(y) < _INTEGRAL, rounded, x)
