@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.numbers import round_half_even
 from quotelake.operators.scan import FIRST, LAST, SUM, exclusive_scan
+from quotelake.session import ship_package
 from quotelake.sources.feeds import TICK_ORDER
 
 SIGNAL_COLUMNS = ["partition", "offset", "name", "code", "price", "k", "volume_delta",
@@ -183,6 +184,7 @@ def running_top_n(signals: DataFrame, n: int = 5, block_seconds: int = 86400) ->
     the seconds in a block), and the board a block inherits - the best ``n``
     of all earlier blocks - is merged in afterwards.
     """
+    ship_package(signals.sparkSession)
     per_second = Window.partitionBy("epoch_s").orderBy(*_board_order())
     cands = (signals.select(*RUNNING_COLUMNS)
              .withColumn("__r", F.row_number().over(per_second))

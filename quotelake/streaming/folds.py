@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from quotelake.functions.numbers import round_half_even_array
+from quotelake.session import ship_package
 
 ARRIVAL = ["timestamp", "partition", "offset"]
 
@@ -108,6 +109,7 @@ def fold_turnover(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Itera
 
 def stream_price_streaks(ticks: DataFrame) -> DataFrame:
     """Runs per stock over a stream of valid ticks (append mode)."""
+    ship_package(ticks.sparkSession)
     cols = ticks.select("partition", "offset", "timestamp", "name", "code", "epoch_s", "price")
     return cols.groupBy("name").applyInPandasWithState(
         fold_streaks, STREAK_SCHEMA, STREAK_STATE, "append", GroupStateTimeout.NoTimeout)
@@ -115,6 +117,7 @@ def stream_price_streaks(ticks: DataFrame) -> DataFrame:
 
 def stream_turnover_increments(inputs: DataFrame) -> DataFrame:
     """Turnover increments per stock over a stream of turnover inputs."""
+    ship_package(inputs.sparkSession)
     cols = inputs.select("partition", "offset", "timestamp", "name", "code", "price",
                          "volume", "amount", "turnover_rate", "epoch_s")
     return cols.groupBy("name").applyInPandasWithState(
