@@ -55,15 +55,15 @@ def _window_agg(kind: str, value: Column, window) -> Column:
     raise ValueError(f"unknown running aggregate {kind!r}")
 
 
-def _chunk_summary(kind: str, value: Column, order_key: Column) -> Column:
+def _chunk_total(kind: str, value: Column, window) -> Column:
+    """The aggregate over a whole chunk (a window frame spanning the chunk)."""
     if kind == SUM:
-        return F.coalesce(F.sum(value), F.lit(0))
+        return F.coalesce(F.sum(value).over(window), F.lit(0))
     if kind == MAX:
-        return F.max(value)
-    ranked = F.when(value.isNotNull(), order_key)
+        return F.max(value).over(window)
     if kind == LAST:
-        return F.max_by(value, ranked)
-    return F.min_by(value, ranked)
+        return F.last(value, ignorenulls=True).over(window)
+    return F.first(value, ignorenulls=True).over(window)
 
 
 def _combine(kind: str, carried: Column, local: Column) -> Column:
@@ -107,17 +107,22 @@ def _scan(rows: DataFrame, key: str, order: list[str], aggs: dict[str, tuple[str
     rows = rows.withColumns({chunk: levels[0](F.col(order[0])),
                              **{values[n]: value for n, (_, value) in aggs.items()}})
 
-    # In-chunk running values: one window task per (key, chunk).
-    in_chunk = (Window.partitionBy(key, chunk).orderBy(*order)
-                .rowsBetween(Window.unboundedPreceding, -1))
-    local = rows.withColumns({f"{tag}_l_{n}": _window_agg(kind, F.col(values[n]), in_chunk)
-                              for n, (kind, _) in aggs.items()})
-
-    # One summary row per chunk, scanned one level up.
-    order_key = F.struct(*[F.col(c) for c in order])
-    summaries = (rows.groupBy(key, chunk)
-                 .agg(*[_chunk_summary(kind, F.col(values[n]), order_key).alias(f"{tag}_s_{n}")
-                        for n, (kind, _) in aggs.items()]))
+    # In-chunk running values and whole-chunk totals, in one window pass
+    # per (key, chunk). The last row of each chunk carries the totals and
+    # becomes the chunk's summary row, scanned one level up; no aggregation
+    # and no extra shuffle is needed for it.
+    ordered = Window.partitionBy(key, chunk).orderBy(*order)
+    in_chunk = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    local = rows.withColumns({
+        **{f"{tag}_l_{n}": _window_agg(kind, F.col(values[n]), in_chunk)
+           for n, (kind, _) in aggs.items()},
+        **{f"{tag}_s_{n}": _chunk_total(kind, F.col(values[n]), whole)
+           for n, (kind, _) in aggs.items()},
+        f"{tag}_last": F.lead(F.lit(1)).over(ordered).isNull(),
+    })
+    summaries = local.where(F.col(f"{tag}_last")).select(
+        key, chunk, *[f"{tag}_s_{n}" for n in aggs])
     carried = _scan(summaries, key, [chunk],
                     {f"{tag}_c_{n}": (kind, F.col(f"{tag}_s_{n}")) for n, (kind, _) in aggs.items()},
                     levels[1:], depth + 1)

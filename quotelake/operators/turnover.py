@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.numbers import round_half_even
 from quotelake.operators.scan import FIRST, LAST, SUM, exclusive_scan
-from quotelake.session import ship_package
+from quotelake.session import cut_lineage, ship_package
 from quotelake.sources.feeds import TICK_ORDER
 
 SIGNAL_COLUMNS = ["partition", "offset", "name", "code", "price", "k", "volume_delta",
@@ -62,7 +62,7 @@ def _raw_score(volume_delta, shares):
 
 def turnover_increments(inputs: DataFrame, order: Sequence[str] = TICK_ORDER) -> DataFrame:
     """The original keyed fold per stock, one row per turnover input."""
-    scanned = exclusive_scan(inputs, ["name"], order, {
+    scanned = exclusive_scan(cut_lineage(inputs, "turnover-inputs"), ["name"], order, {
         "__before": (SUM, F.lit(1)),
         "__prev_volume": (LAST, F.col("volume")),
         "__first": (FIRST, F.struct(F.col("volume").alias("volume"),
@@ -90,7 +90,7 @@ def turnover_increments(inputs: DataFrame, order: Sequence[str] = TICK_ORDER) ->
 
 def turnover_increments_corrected(inputs: DataFrame, order: Sequence[str] = TICK_ORDER) -> DataFrame:
     """Per stock and day: previous-tick differences, no baseline row."""
-    scanned = exclusive_scan(inputs, ["name", "day"], order, {
+    scanned = exclusive_scan(cut_lineage(inputs, "turnover-inputs"), ["name", "day"], order, {
         "__before": (SUM, F.lit(1)),
         "__prev_volume": (LAST, F.col("volume")),
         "__first": (FIRST, F.struct(share_count().alias("shares"))),
@@ -153,23 +153,27 @@ _BOARD_SCHEMA = ("as_of_epoch_s long, rank int, name string, code string, price
 
 def _block_boards(n: int):
     """Boards within one block of seconds: after each second, the best ``n``
-    of the block's candidates up to that second."""
-    sort_cols = ["score", "epoch_s", "partition", "offset"]
-    ascending = [False, True, True, True]
+    of the block's candidates up to that second. Each step merges at most
+    ``n`` board rows with at most ``n`` new candidates."""
+    out_cols = ["as_of_epoch_s", "rank", *RUNNING_COLUMNS]
 
     def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["epoch_s"], kind="stable")
-        board = pdf.iloc[0:0]
-        out = []
-        for second, arrivals in pdf.groupby("epoch_s", sort=True):
-            board = (pd.concat([board, arrivals])
-                     .sort_values(sort_cols, ascending=ascending, kind="stable").head(n))
-            snap = board.assign(as_of_epoch_s=second, rank=range(1, len(board) + 1))
-            out.append(snap)
-        if not out:
-            return pd.DataFrame(columns=[c.split()[0] for c in _BOARD_SCHEMA.split(", ")])
-        res = pd.concat(out, ignore_index=True)
-        return res[["as_of_epoch_s", "rank", *RUNNING_COLUMNS]]
+        pdf = pdf.sort_values(["epoch_s", "score", "partition", "offset"],
+                              ascending=[True, False, True, True], kind="stable")
+        rows = list(pdf[RUNNING_COLUMNS].itertuples(index=False, name=None))
+        # Columns: name, code, price, score, epoch_s, partition, offset.
+        board: list[tuple] = []
+        out: list[tuple] = []
+        i = 0
+        while i < len(rows):
+            second = rows[i][4]
+            j = i
+            while j < len(rows) and rows[j][4] == second:
+                j += 1
+            board = sorted(board + rows[i:j], key=lambda r: (-r[3], r[4], r[5], r[6]))[:n]
+            out.extend((second, rank, *r) for rank, r in enumerate(board, 1))
+            i = j
+        return pd.DataFrame(out, columns=out_cols)
 
     return fold
 
@@ -186,10 +190,10 @@ def running_top_n(signals: DataFrame, n: int = 5, block_seconds: int = 86400) ->
     """
     ship_package(signals.sparkSession)
     per_second = Window.partitionBy("epoch_s").orderBy(*_board_order())
-    cands = (signals.select(*RUNNING_COLUMNS)
-             .withColumn("__r", F.row_number().over(per_second))
-             .where(F.col("__r") <= n).drop("__r")
-             .withColumn("block", F.floor(F.col("epoch_s") / block_seconds)))
+    cands = cut_lineage(signals.select(*RUNNING_COLUMNS)
+                        .withColumn("__r", F.row_number().over(per_second))
+                        .where(F.col("__r") <= n).drop("__r")
+                        .withColumn("block", F.floor(F.col("epoch_s") / block_seconds)))
 
     local = (cands.groupBy("block")
              .applyInPandas(_block_boards(n), _BOARD_SCHEMA)

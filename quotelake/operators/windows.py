@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from quotelake.functions.clock import EXCHANGE_TZ, exchange_day
 from quotelake.functions.numbers import round_scaled_half_even
 from quotelake.operators.scan import MAX, exclusive_scan
+from quotelake.session import cut_lineage
 
 WINDOW_SECONDS = 30
 SLIDE_SECONDS = 5
@@ -115,8 +116,9 @@ def arrival_watermarks(ticks: DataFrame, disorder: int = ALLOWED_DISORDER) -> Da
     time of all earlier arrival seconds minus the allowed disorder (null for
     the first second). Computed as a chunked running max over one row per
     arrival second."""
-    per_second = (ticks.withColumn("arrival", arrival_second())
-                  .groupBy("arrival").agg(F.max("epoch_s").alias("max_epoch_s")))
+    per_second = cut_lineage(ticks.withColumn("arrival", arrival_second())
+                             .groupBy("arrival").agg(F.max("epoch_s").alias("max_epoch_s")),
+                             "arrival-seconds")
     scanned = exclusive_scan(per_second, [], ["arrival"],
                              {"__prior": (MAX, F.col("max_epoch_s"))})
     return scanned.select("arrival", (F.col("__prior") - disorder).alias("watermark"))

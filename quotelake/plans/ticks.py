@@ -17,6 +17,7 @@ from quotelake.functions.clock import EXCHANGE_TZ, exchange_day
 from quotelake.operators import ticks as T
 from quotelake.operators import turnover as TO
 from quotelake.operators import windows as W
+from quotelake.session import cut_lineage
 from quotelake.sources import feeds
 
 # The very active stock the stream job's debugging filter watches by default.
@@ -176,12 +177,22 @@ def late_ticks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_signal_digest(spark: SparkSession, root: str, tz: str = EXCHANGE_TZ) -> DataFrame:
-    """Per day and stock: fast-change alerts, streak alerts and turnover signals."""
-    alerts = fast_change_alerts(spark, root).select(
+    """Per day and stock: fast-change alerts, streak alerts and turnover signals.
+
+    The topic is decoded once; the three signal jobs start from the stored
+    valid ticks.
+    """
+    valid = cut_lineage(valid_ticks(spark, root).select(
+        "partition", "offset", "timestamp", "name", "code", "epoch_s", "price", "market_cap",
+        "volume", "amount", "turnover_rate", "day"))
+    window_ticks = valid.select("partition", "offset", "timestamp", "name", "code", "epoch_s",
+                                "price", "market_cap")
+    price_ticks = valid.select("partition", "offset", "name", "code", "epoch_s", "price")
+    alerts = W.fast_change_alerts(W.sliding_extremes(window_ticks), "market_cap").select(
         exchange_day(F.col("window_start"), tz).alias("day"), "name", F.lit("fast").alias("kind"))
-    streaks = streak_alerts(spark, root).select(
+    streaks = T.streak_alerts(T.price_streaks(price_ticks)).select(
         exchange_day(F.col("epoch_s"), tz).alias("day"), "name", F.lit("streak").alias("kind"))
-    signals = turnover_signals(spark, root).select(
+    signals = TO.turnover_signals(TO.turnover_increments(TO.turnover_inputs(valid))).select(
         exchange_day(F.col("epoch_s"), tz).alias("day"), "name", F.lit("turnover").alias("kind"))
     kind = F.col("kind")
     return (alerts.unionByName(streaks).unionByName(signals)

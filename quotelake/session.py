@@ -57,15 +57,18 @@ def run_dir(spark: SparkSession, label: str) -> str:
     return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df):
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+def cut_lineage(df, label: str = "stage"):
+    """Write ``df`` as a Parquet table in the shared work folder and read it back.
 
-    Used between passes of multi-pass jobs so that a later pass (or a task
-    retried after a lost executor) restarts from stored rows instead of
-    recomputing every earlier pass.
+    Used where a plan would otherwise recompute an expensive input several
+    times (a multi-pass scan, several jobs over the same decoded ticks).
+    The rows are computed once; later passes, and tasks retried after a
+    lost executor, read the stored table. Reads prune to the columns used.
     """
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_dir(spark, label)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 _SHIPPED: set[str] = set()

@@ -31,7 +31,14 @@ ARRIVAL_ORDER = ["timestamp", "partition", "offset"]
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per record: rows equal in topic, partition and offset are copies."""
+    """One row per record: rows equal in topic, partition and offset are copies.
+
+    Keyed on the record id, this is also where a landed topic gets spread
+    over all tasks: decoding runs after this shuffle, in parallel, even when
+    the landed table is a single unsplittable file. (A whole-row
+    ``distinct`` would let the optimizer push the decode filter below the
+    shuffle, into the scan task.)
+    """
     return records.dropDuplicates(RECORD_ID)
 
 
@@ -64,7 +71,8 @@ def decode_records(records: DataFrame) -> DataFrame:
 
     A record gives a row only if its envelope's ``value`` member is text
     holding exactly 13 tokens, with a numeric price and an integer time.
-    ``complete`` says whether no token is empty.
+    ``complete`` says whether no token is empty. Drop copies of records
+    first (``distinct_records``).
     """
     env = _envelope_columns(records)
     tokens = F.col("tokens")
@@ -93,7 +101,8 @@ def record_reject_reason() -> Column:
 
 
 def quarantine_records(records: DataFrame) -> DataFrame:
-    """Records that are not valid ticks, with the first rule each breaks."""
+    """Records that are not valid ticks, with the first rule each breaks.
+    Drop copies of records first (``distinct_records``)."""
     env = _envelope_columns(records)
     return (env.select("partition", "offset", record_reject_reason().alias("reason"),
                        F.col("text").alias("value"))

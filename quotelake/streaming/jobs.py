@@ -318,8 +318,9 @@ def run_window_alerts(records: DataFrame, folder: str, direction_by: str = "mark
 
     def step(batch: DataFrame, batch_id: int) -> None:
         ticks = _batch_valid(batch).select("partition", "offset", "timestamp", "name", "code",
-                                           "epoch_s", "price", "market_cap")
+                                           "epoch_s", "price", "market_cap").persist()
         job(ticks, batch_id)
+        ticks.unpersist()
         publish(runtime.read_version(spark, f"{folder}/windows/alerts", batch_id,
                                      "name string, code string, window_start long, "
                                      "window_end long, state string, rate double"), batch_id)
