@@ -69,7 +69,8 @@ def archived_ticks(spark: SparkSession, folder: str) -> DataFrame:
     if not versions:
         return spark.createDataFrame([], ARCHIVE_SCHEMA)
     paths = [f"{folder}/archive/batch={v}" for v in versions]
-    return spark.read.parquet(*paths).select(*[c.split()[0] for c in ARCHIVE_SCHEMA.split(", ")])
+    table = spark.read.option("basePath", f"{folder}/archive").parquet(*paths)
+    return table.select(*[c.split()[0] for c in ARCHIVE_SCHEMA.split(", ")])
 
 
 def run_relay(records: DataFrame, sink: str | dict, folder: str) -> None:
