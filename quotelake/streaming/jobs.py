@@ -7,9 +7,10 @@ checkpoint, its side state and its outputs. ``run_*`` functions process all
 available input and stop; calling them again with the same folder resumes
 from the checkpoint.
 
-Records captured twice (same topic, partition and offset) are dropped inside
-each micro-batch (``foreachBatch`` jobs) or by a streaming de-duplication
-bounded by a watermark on the record timestamp (state-store jobs).
+Records captured twice (same topic, partition and offset) are dropped by a
+streaming de-duplication whose state is checkpointed and bounded by a
+watermark on the record timestamp, so a copy arriving in a later
+micro-batch, or after a restart, is still recognised.
 """
 
 from __future__ import annotations
@@ -39,10 +40,15 @@ def _batch_valid(records: DataFrame) -> DataFrame:
     return feeds.valid_ticks(feeds.decode_records(feeds.distinct_records(records)))
 
 
+def _without_copies(records: DataFrame) -> DataFrame:
+    """Drop copies of a record across micro-batches (checkpointed state,
+    bounded by a watermark on the record timestamp)."""
+    return (records.withWatermark("timestamp", COPY_HORIZON)
+            .dropDuplicatesWithinWatermark(feeds.RECORD_ID))
+
+
 def _stream_valid(records: DataFrame) -> DataFrame:
-    deduped = (records.withWatermark("timestamp", COPY_HORIZON)
-               .dropDuplicatesWithinWatermark(feeds.RECORD_ID))
-    return feeds.valid_ticks(feeds.decode_records(deduped))
+    return feeds.valid_ticks(feeds.decode_records(_without_copies(records)))
 
 
 # -- archive, quarantine, relay, snapshot files ------------------------------
@@ -60,7 +66,7 @@ def run_archive(records: DataFrame, folder: str) -> None:
         runtime.write_version(feeds.quarantine_records(records_once), f"{folder}/quarantine", batch_id)
         records_once.unpersist()
 
-    runtime.run_to_end(records.writeStream.foreachBatch(write)
+    runtime.run_to_end(_without_copies(records).writeStream.foreachBatch(write)
                        .option("checkpointLocation", f"{folder}/checkpoint"))
 
 
@@ -173,7 +179,7 @@ class MergedState:
 
 
 def run_merged(records: DataFrame, state: MergedState, folder: str) -> DataFrame:
-    runtime.run_to_end(records.writeStream.foreachBatch(state)
+    runtime.run_to_end(_without_copies(records).writeStream.foreachBatch(state)
                        .option("checkpointLocation", f"{folder}/checkpoint"))
     return state.current()
 
@@ -326,7 +332,7 @@ def run_window_alerts(records: DataFrame, folder: str, direction_by: str = "mark
                                      "name string, code string, window_start long, "
                                      "window_end long, state string, rate double"), batch_id)
 
-    runtime.run_to_end(records.writeStream.foreachBatch(step)
+    runtime.run_to_end(_without_copies(records).writeStream.foreachBatch(step)
                        .option("checkpointLocation", f"{folder}/checkpoint"))
     job.finish()
     publish(spark.read.parquet(f"{folder}/windows/final_alerts"), None)

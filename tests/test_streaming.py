@@ -61,6 +61,7 @@ def test_stream_stats_and_window_alerts(spark, tmp_path):
     records = tick_records(_random_ticks(4, 300))
     root = str(tmp_path / "topic")
     _land(spark, root, records, 4)
+    _land(spark, root, [records[0], records[1]], 1)  # copies arriving in a later batch
     stream = stream_table(spark, root, "tick_feed", max_files_per_trigger=1)
     rows = _valid_rows(spark, records)
 
