@@ -150,3 +150,39 @@ def counted_windows(ticks: DataFrame, disorder: int = ALLOWED_DISORDER,
     second ``b`` counts in ``[w, w + size)`` only while ``w + size > wm(b)``."""
     marked = expand_windows(with_watermarks(ticks, disorder), size, slide)
     return marked.where(~window_closed(F.col("window_start"), F.col("watermark"), size))
+
+
+def with_event_time(ticks: DataFrame, disorder: int = ALLOWED_DISORDER,
+                    time_col: str = "epoch_s") -> DataFrame:
+    """Event time ``ts`` from the payload seconds (or another column, such as
+    the record ``timestamp``) with a watermark tolerating ``disorder`` seconds."""
+    source = F.col(time_col)
+    ts = source if time_col == "timestamp" else F.timestamp_seconds(source)
+    return ticks.withColumn("ts", ts).withWatermark("ts", f"{disorder} seconds")
+
+
+def event_time_extremes(ticks: DataFrame, size: int = WINDOW_SECONDS,
+                        slide: int = SLIDE_SECONDS) -> DataFrame:
+    """Sliding extremes with Spark's own event-time windows.
+
+    On a stream with ``with_event_time`` this is a stateful windowed
+    aggregation: the watermark advances once per micro-batch, a window is
+    emitted in append mode once the watermark passes its end, and rows older
+    than the watermark are dropped from closed windows only.
+    """
+    order = [F.col("epoch_s"), F.col("partition"), F.col("offset")]
+    windowed = (ticks.groupBy("name", F.window("ts", f"{size} seconds", f"{slide} seconds"))
+                .agg(F.count(F.lit(1)).alias("ticks"),
+                     F.min(F.struct((-F.col("price")).alias("k"), *order, F.col("price"),
+                                    F.col("market_cap"))).alias("hi"),
+                     F.min(F.struct(F.col("price").alias("k"), *order,
+                                    F.col("market_cap"))).alias("lo"),
+                     F.min(F.struct(*order, F.col("code"))).alias("first")))
+    return windowed.select(
+        "name", F.unix_seconds(F.col("window.start")).alias("window_start"),
+        F.unix_seconds(F.col("window.end")).alias("window_end"),
+        F.col("first.code").alias("code"), "ticks",
+        F.col("hi.price").alias("hi_price"), F.col("hi.market_cap").alias("hi_market_cap"),
+        F.col("hi.epoch_s").alias("hi_epoch_s"),
+        F.col("lo.k").alias("lo_price"), F.col("lo.market_cap").alias("lo_market_cap"),
+        F.col("lo.epoch_s").alias("lo_epoch_s"))

@@ -337,3 +337,22 @@ def run_window_alerts(records: DataFrame, folder: str, direction_by: str = "mark
     job.finish()
     publish(spark.read.parquet(f"{folder}/windows/final_alerts"), None)
     return job
+
+
+def run_event_time_alerts(records: DataFrame, folder: str, direction_by: str = "market_cap") -> str:
+    """Fast-change alerts with Spark's built-in watermark (advanced per
+    micro-batch) and windowed aggregation in append mode; each window is
+    written once, after the watermark passes its end.
+
+    Copies of a record need no removal here: alerts depend only on each
+    window's highest and lowest tick, which copies do not change.
+    """
+    from quotelake.operators import windows as W
+
+    ticks = W.with_event_time(feeds.valid_ticks(feeds.decode_records(records)).select(
+        "partition", "offset", "name", "code", "epoch_s", "price", "market_cap"))
+    alerts = W.fast_change_alerts(W.event_time_extremes(ticks), direction_by)
+    out = f"{folder}/alerts"
+    runtime.run_to_end(alerts.writeStream.format("parquet").outputMode("append")
+                       .option("checkpointLocation", f"{folder}/checkpoint"), out)
+    return out

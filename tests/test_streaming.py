@@ -139,3 +139,24 @@ def test_archive_once_per_record(spark, tmp_path):
     rows = _valid_rows(spark, records)
     assert archived.count() == len(rows)
     assert archived.select("partition", "offset").distinct().count() == len(rows)
+
+
+def test_event_time_windows_match_batch_when_in_order(spark, tmp_path):
+    from quotelake.operators import windows as W
+
+    ticks = [t for t in _random_ticks(8, 200)]
+    for t in ticks:
+        t[4]["arrival"] = t[3] + 1  # every tick arrives on time
+    records = tick_records(ticks)
+    root = str(tmp_path / "topic")
+    _land(spark, root, records, 3)
+    last = max(t[3] for t in ticks)
+    closing = tick_records([("收", "SH999999", 1.0, last + 3600, {"arrival": last + 3601})])
+    closing = [(r[0], r[1], r[2], r[3], 10_000, r[5], r[6]) for r in closing]
+    _land(spark, root, closing, 1)
+    out = jobs.run_event_time_alerts(stream_table(spark, root, "tick_feed", max_files_per_trigger=1),
+                                     str(tmp_path / "native"))
+    got = {(r.name, r.window_start): (r.state, r.rate) for r in spark.read.parquet(out).collect()}
+    valid = feeds.valid_ticks(feeds.decode_records(feeds.distinct_records(feed_frame(spark, records))))
+    batch = W.fast_change_alerts(W.sliding_extremes(valid), "market_cap")
+    assert got == {(r.name, r.window_start): (r.state, r.rate) for r in batch.collect()}
