@@ -77,6 +77,24 @@ def daily_stock_summary(spark: SparkSession, root: str) -> DataFrame:
         "day", "name", "code", "ticks", "avg", "high", "low", "first_price", "last_price", "rate")
 
 
+def session_daily_summary(spark: SparkSession, root: str, tz: str = EXCHANGE_TZ) -> DataFrame:
+    """The daily stock summary over session ticks only (no lunch pause and
+    nothing from 15:31 on), so after-close crawls do not move the return."""
+    ticks = daily.session_ticks(daily.daily_ticks(_quotes(spark, root, keep_price_token=True)), tz)
+    return daily.name_day_stats(ticks).select(
+        "day", "name", "code", "ticks", "avg", "high", "low", "first_price", "last_price", "rate")
+
+
+def code_name_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and code, every name the code was quoted under, with its tick
+    count and first and last time: listing-day ``N`` names, ``ST``/``*ST``
+    prefixes and renames show up as several names for one code."""
+    ticks = daily.daily_ticks(_quotes(spark, root))
+    return (ticks.groupBy("day", "code", "name")
+            .agg(F.count(F.lit(1)).alias("ticks"), F.min("epoch_s").alias("first_epoch_s"),
+                 F.max("epoch_s").alias("last_epoch_s")))
+
+
 def daily_net_change(spark: SparkSession, root: str) -> DataFrame:
     """Last minus first price per (day, code), with the code's market."""
     return daily.code_net_change(daily.daily_ticks(_quotes(spark, root)))

@@ -137,3 +137,19 @@ SELECT path, folder, day, crawl_no,
   CAST(row_number() OVER (PARTITION BY folder ORDER BY crawl_no, path) AS INTEGER) AS file_rank
 FROM typed
 """
+
+SESSION_DAILY_SUMMARY = SNAPSHOT_QUOTES.replace(
+    "FROM daily_ticks GROUP BY day, name",
+    """FROM daily_ticks
+  WHERE NOT coalesce(
+    (((epoch_s + 28800) % 86400 + 86400) % 86400 BETWEEN 41400 AND 46800)
+    OR (((epoch_s + 28800) % 86400 + 86400) % 86400 >= 55860), false)
+  GROUP BY day, name""") + """
+SELECT day, name, code, ticks, avg, high, low, first_price, last_price, rate FROM name_summary
+"""
+
+CODE_NAME_HISTORY = SNAPSHOT_QUOTES + """
+SELECT day, code, name, count(*) AS ticks, min(epoch_s) AS first_epoch_s,
+       max(epoch_s) AS last_epoch_s
+FROM daily_ticks GROUP BY day, code, name
+"""

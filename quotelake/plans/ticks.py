@@ -200,3 +200,15 @@ def daily_signal_digest(spark: SparkSession, root: str, tz: str = EXCHANGE_TZ) -
             .agg(F.count_if(kind == "fast").alias("fast_change_alerts"),
                  F.count_if(kind == "streak").alias("streak_alerts"),
                  F.count_if(kind == "turnover").alias("turnover_signals")))
+
+
+def late_tick_share(spark: SparkSession, root: str, tz: str = EXCHANGE_TZ) -> DataFrame:
+    """Per trading day: valid ticks, ticks too late for all their windows under
+    the 2-second watermark, and the late share, for tuning the allowed disorder."""
+    window_ticks = cut_lineage(_window_ticks(spark, root), "window-ticks")
+    late = W.late_ticks(window_ticks).select("partition", "offset", F.lit(1).alias("late"))
+    marked = window_ticks.join(late, ["partition", "offset"], "left")
+    return (marked.groupBy(exchange_day(F.col("epoch_s"), tz).alias("day"))
+            .agg(F.count(F.lit(1)).alias("valid_ticks"),
+                 F.count("late").alias("late_ticks"))
+            .withColumn("late_share", F.col("late_ticks") / F.col("valid_ticks")))

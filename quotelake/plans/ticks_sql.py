@@ -242,3 +242,16 @@ SELECT a.partition, a."offset", a.name, a.epoch_s, a.timestamp, m.watermark
 FROM arrivals a JOIN marks m USING (arrival)
 WHERE floor(a.epoch_s / 5) * 5 + 30 <= m.watermark
 """
+
+LATE_TICK_SHARE = LATE_TICKS.replace(
+    """SELECT a.partition, a."offset", a.name, a.epoch_s, a.timestamp, m.watermark
+FROM arrivals a JOIN marks m USING (arrival)
+WHERE floor(a.epoch_s / 5) * 5 + 30 <= m.watermark
+""", """
+SELECT DATE '1970-01-01' + CAST(floor((a.epoch_s + 28800) / 86400.0) AS INTEGER) AS day,
+  count(*) AS valid_ticks,
+  count(*) FILTER (WHERE floor(a.epoch_s / 5) * 5 + 30 <= m.watermark) AS late_ticks,
+  count(*) FILTER (WHERE floor(a.epoch_s / 5) * 5 + 30 <= m.watermark) / count(*) AS late_share
+FROM arrivals a JOIN marks m USING (arrival)
+GROUP BY 1
+""")

@@ -36,6 +36,9 @@ CASES = {
     "fast_change_alerts_by_time": (ticks.fast_change_alerts_by_time,
                                    ticks_sql.FAST_CHANGE_ALERTS_BY_TIME),
     "late_ticks": (ticks.late_ticks, ticks_sql.LATE_TICKS),
+    "session_daily_summary": (daily.session_daily_summary, daily_sql.SESSION_DAILY_SUMMARY),
+    "code_name_history": (daily.code_name_history, daily_sql.CODE_NAME_HISTORY),
+    "late_tick_share": (ticks.late_tick_share, ticks_sql.LATE_TICK_SHARE),
 }
 
 
