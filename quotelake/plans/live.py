@@ -53,7 +53,7 @@ def stream_price_streaks(spark: SparkSession, root: str, folder: str | None = No
 
 
 def live_streak_alerts(spark: SparkSession, root: str, folder: str | None = None,
-                       show: bool = False) -> DataFrame:
+                       show: bool = True) -> DataFrame:
     """Ticks extending a long, large run, printed per micro-batch when ``show``."""
     from quotelake.streaming import runtime
 
@@ -81,7 +81,7 @@ def turnover_leaderboard_job(spark: SparkSession, source_root: str, folder: str,
 
 
 def live_turnover_leaderboard(spark: SparkSession, root: str, folder: str | None = None,
-                              n: int = 5, show: bool = False) -> DataFrame:
+                              n: int = 5, show: bool = True) -> DataFrame:
     """The running turnover job's leaderboard after the last record."""
     return turnover_leaderboard_job(spark, root, folder or run_dir(spark, "leaderboard"), n, show)
 
