@@ -25,8 +25,6 @@ from quotelake.operators.scan import FIRST, LAST, SUM, exclusive_scan
 from quotelake.session import cut_lineage, ship_package
 from quotelake.sources.feeds import TICK_ORDER
 
-SIGNAL_COLUMNS = ["partition", "offset", "name", "code", "price", "k", "volume_delta",
-                  "shares", "score", "epoch_s"]
 BOARD_COLUMNS = ["name", "code", "price", "volume_delta", "shares", "score",
                  "epoch_s", "partition", "offset"]
 

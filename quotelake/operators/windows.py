@@ -23,12 +23,6 @@ SLIDE_SECONDS = 5
 ALLOWED_DISORDER = 2
 FAST_CHANGE_THRESHOLD = 0.25
 
-EXTREME_COLUMNS = ["name", "window_start", "window_end", "code", "ticks",
-                   "hi_price", "hi_market_cap", "hi_epoch_s",
-                   "lo_price", "lo_market_cap", "lo_epoch_s"]
-ALERT_COLUMNS = ["name", "code", "window_start", "window_end", "state", "rate"]
-
-
 def window_starts(epoch_s: Column, size: int = WINDOW_SECONDS, slide: int = SLIDE_SECONDS) -> Column:
     """The starts of every window ``[w, w + size)`` holding ``epoch_s``."""
     last = F.floor(epoch_s / slide) * slide
@@ -144,14 +138,6 @@ def late_ticks(ticks: DataFrame, disorder: int = ALLOWED_DISORDER,
                     F.col("watermark").cast("bigint").alias("watermark")))
 
 
-def counted_windows(ticks: DataFrame, disorder: int = ALLOWED_DISORDER,
-                    size: int = WINDOW_SECONDS, slide: int = SLIDE_SECONDS) -> DataFrame:
-    """(tick, window) pairs a streaming window count keeps: a tick of arrival
-    second ``b`` counts in ``[w, w + size)`` only while ``w + size > wm(b)``."""
-    marked = expand_windows(with_watermarks(ticks, disorder), size, slide)
-    return marked.where(~window_closed(F.col("window_start"), F.col("watermark"), size))
-
-
 def with_event_time(ticks: DataFrame, disorder: int = ALLOWED_DISORDER,
                     time_col: str = "epoch_s") -> DataFrame:
     """Event time ``ts`` from the payload seconds (or another column, such as

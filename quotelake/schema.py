@@ -18,12 +18,6 @@ NUMERIC_FIELDS = QUOTE_FIELDS[2:12]
 # The twelve quote fields compared when de-duplicating a crawl (all but time).
 QUOTE_VALUE_FIELDS = QUOTE_FIELDS[:12]
 
-QUOTE_SCHEMA = T.StructType(
-    [T.StructField("name", T.StringType()), T.StructField("code", T.StringType())]
-    + [T.StructField(c, T.DoubleType()) for c in NUMERIC_FIELDS]
-    + [T.StructField("epoch_s", T.LongType())]
-)
-
 SNAPSHOT_LINES_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("line", T.StringType()),
@@ -46,9 +40,3 @@ FEED_SCHEMA = T.StructType([
     T.StructField("timestamp", T.TimestampType()),
     T.StructField("timestampType", T.IntegerType()),
 ])
-
-# Columns of a typed tick decoded from the tick topic.
-TICK_COLUMNS = ["partition", "offset", "timestamp"] + QUOTE_FIELDS
-
-# Exchange clock of the Shanghai and Shenzhen markets.
-EXCHANGE_TZ = "Asia/Shanghai"

@@ -64,8 +64,3 @@ def flatten_pages(pages: DataFrame, tz: str = EXCHANGE_TZ) -> DataFrame:
         exchange_day(F.col("epoch_s"), tz).alias("day"),
         "crawl_no", "page", F.col("position").cast("int").alias("position"),
         *cols, "epoch_s")
-
-
-def has_list(pages: DataFrame) -> DataFrame:
-    """Page rows flagged by whether the body holds an array at ``data.list``."""
-    return pages.withColumn("has_list", page_list().isNotNull())

@@ -25,17 +25,19 @@ N_FIELDS = 13
 
 
 def read_snapshot_files(spark: SparkSession, root: str,
-                        days: Iterable[str] | None = None) -> DataFrame:
+                        days: Iterable[str] | None = None, sharded: bool = True) -> DataFrame:
     """Read landed snapshot files as ``(path, line)`` rows.
 
+    Files lie in ``<root>/<shard>/<day>/`` (``sharded``) or ``<root>/<day>/``.
     With ``days`` only those day folders are listed and read, so other days
     cost nothing. Files are plain UTF-8 text.
     """
     root = root.rstrip("/")
+    shard = "*/" if sharded else ""
     if days:
-        paths = [f"{root}/*/{d}/" for d in days]
+        paths = [f"{root}/{shard}{d}/" for d in days]
     else:
-        paths = [f"{root}/*/*/"]
+        paths = [f"{root}/{shard}*/"]
     return (spark.read.option("recursiveFileLookup", "false").text(paths)
             .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line")))
 

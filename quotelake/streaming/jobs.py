@@ -33,7 +33,6 @@ ARCHIVE_SCHEMA = ("partition int, offset long, timestamp timestamp, name string,
                   "price double, chg double, pct_chg double, ytd_pct double, volume double, "
                   "amount double, turnover_rate double, pe_ttm double, dividend_yield double, "
                   "market_cap double, epoch_s long, day date")
-QUARANTINE_SCHEMA = "partition int, offset long, reason string, value string"
 
 
 def _batch_valid(records: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import os
 from quotelake.operators.ingest import crawl_audit, dedup_crawl_quotes
 from quotelake.plans.ingest import land_snapshot_files
 from quotelake.sources.pages import flatten_pages
-from quotelake.sources.snapshots import parse_snapshot_lines
+from quotelake.sources.snapshots import parse_snapshot_lines, read_snapshot_files
 
 T0 = 1710120600
 
@@ -73,8 +73,7 @@ def test_landing_round_trip_and_replace(spark, tmp_path):
     landed = land_snapshot_files(spark, kept, root, str(tmp_path / "staging1"))
     assert sorted(os.path.basename(p) for p in landed) == \
         ["stock_2024-03-11_1th.txt", "stock_2024-03-11_3th.txt"]
-    lines = spark.read.text(landed).selectExpr("_metadata.file_path as path", "value as line")
-    back = parse_snapshot_lines(lines)
+    back = parse_snapshot_lines(read_snapshot_files(spark, root, sharded=False))
     cols = ["day", "crawl_no", "name", "code", "price", "volume", "amount", "pe_ttm", "epoch_s"]
     assert sorted(back.select(cols).collect()) == sorted(kept.select(cols).collect())
     # Landing crawl 3 again replaces only that file.
