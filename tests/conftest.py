@@ -5,14 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
-import sys
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
-
-from quotelake.schema import FEED_SCHEMA  # noqa: E402
-from quotelake.session import build_session  # noqa: E402
+from quotelake.schema import FEED_SCHEMA
+from quotelake.session import build_session
 
 
 @pytest.fixture(scope="session")

@@ -1,4 +1,4 @@
-"""Sequential reference models, written directly from the rules.
+"""Sequential models of the jobs, written directly from the rules.
 
 Each model folds one stock's ticks in order, one tick at a time, the way the
 rules describe it. Tests run the Spark operators and these models on the
