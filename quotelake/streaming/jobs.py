@@ -155,26 +155,46 @@ def breadth_view(state: DataFrame) -> DataFrame:
 
 
 class MergedState:
-    """A keyed table of partial aggregates, merged batch by batch.
+    """A per-day table of partial aggregates, merged batch by batch.
 
-    Each micro-batch folds its ticks into partials, merges them with the
-    previous version and writes the next version (one folder per batch id).
-    The state holds one row per key, not per tick.
+    Each micro-batch folds its ticks into partials; for every day the batch
+    touches (usually one), the day's previous version is merged with them
+    and written as the next version of that day only (one folder per day and
+    batch id). Days the batch does not touch are not rewritten, and the
+    state holds one row per (day, key), not per tick.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, partials, merge):
         self.spark, self.folder, self.schema = spark, folder, schema
         self.partials, self.merge = partials, merge
 
+    def _day_folder(self, day) -> str:
+        return f"{self.folder}/day={'none' if day is None else day}"
+
     def __call__(self, records: DataFrame, batch_id: int) -> None:
-        prev = runtime.latest_before(self.spark, self.folder, batch_id)
-        state = runtime.read_version(self.spark, self.folder, prev, self.schema)
-        fresh = self.partials(_batch_valid(records))
-        runtime.write_version(self.merge(state.unionByName(fresh)), self.folder, batch_id)
+        fresh = self.partials(_batch_valid(records)).persist()
+        touched = [r[0] for r in fresh.select("day").distinct().collect()]
+        for day in touched:
+            root = self._day_folder(day)
+            same_day = F.col("day").isNull() if day is None else F.col("day") == F.lit(day)
+            prev = runtime.latest_before(self.spark, root, batch_id)
+            state = runtime.read_version(self.spark, root, prev, self.schema)
+            merged = self.merge(state.unionByName(fresh.where(same_day)))
+            runtime.write_version(merged, root, batch_id)
+        fresh.unpersist()
 
     def current(self) -> DataFrame:
-        last = (runtime.batch_versions(self.spark, self.folder) or [None])[-1]
-        return runtime.read_version(self.spark, self.folder, last, self.schema)
+        fs, jroot = runtime._fs(self.spark, self.folder)
+        paths = []
+        if fs.exists(jroot):
+            for status in fs.listStatus(jroot):
+                root = f"{self.folder}/{status.getPath().getName()}"
+                versions = runtime.batch_versions(self.spark, root)
+                if versions:
+                    paths.append(f"{root}/batch={versions[-1]}")
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
 
 def run_merged(records: DataFrame, state: MergedState, folder: str) -> DataFrame:
