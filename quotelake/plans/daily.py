@@ -21,6 +21,7 @@ from quotelake.sources.snapshots import (
     order_snapshot_files,
     parse_snapshot_lines,
     quarantine_snapshot_lines,
+    read_snapshot_files,
 )
 
 
@@ -132,18 +133,28 @@ def order_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_market_report(spark: SparkSession, root: str, days: Iterable[str] | None = None,
-                        output: str | None = None, show: bool = True) -> DataFrame:
+                        output: str | None = None, show: bool = True,
+                        files_root: str | None = None, sharded: bool = True) -> DataFrame:
     """The daily batch job.
 
-    Reads the snapshot lines of ``days`` (default: every day present), writes
-    the breadth report and the return report to ``output`` (a fresh folder
-    under the session's work folder by default), prints the breadth report
-    and returns it. The return report lies beside it under ``returns``.
+    Reads the snapshot lines of ``days`` (default: every day present) - from
+    the landed day folders under ``files_root`` when given (only those days'
+    folders are listed), else from the ``snapshot_lines`` table - writes the
+    breadth report and the return report to ``output`` (a fresh folder under
+    the session's work folder by default), prints the breadth report and
+    returns it. The return report lies beside it under ``returns``.
     """
     output = output or run_dir(spark, "daily-report")
     days = list(days) if days is not None else None
-    breadth = daily.breadth_report(_breadth_counts(spark, root, days))
-    returns = daily_return(spark, root, days)
+    if files_root:
+        lines = read_snapshot_files(spark, files_root, days, sharded)
+        quotes = parse_snapshot_lines(lines, days, keep_price_token=True)
+    else:
+        quotes = _quotes(spark, root, days, keep_price_token=True)
+    ticks = daily.daily_ticks(quotes)
+    breadth = daily.breadth_report(daily.breadth_counts(daily.code_net_change(ticks)))
+    stats = daily.name_day_stats(ticks)
+    returns = stats.select("day", "name", "rate", daily.return_label(F.col("rate")).alias("label"))
     breadth.write.mode("overwrite").partitionBy("day").parquet(f"{output}/breadth")
     returns.write.mode("overwrite").partitionBy("day").parquet(f"{output}/returns")
     report = spark.read.parquet(f"{output}/breadth").select(

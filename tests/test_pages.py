@@ -86,3 +86,20 @@ def test_landing_round_trip_and_replace(spark, tmp_path):
         assert len(f.read().strip().splitlines()) == 1
     with open(os.path.join(day_dir, "stock_2024-03-11_1th.txt"), encoding="utf-8") as f:
         assert len(f.read().strip().splitlines()) == 3
+
+
+def test_daily_report_from_landed_folders(spark, tmp_path):
+    from quotelake.plans.daily import daily_market_report
+    from quotelake.operators import daily as D
+
+    kept = dedup_crawl_quotes(flatten_pages(_pages(spark)))
+    root = str(tmp_path / "landed")
+    land_snapshot_files(spark, kept, root, str(tmp_path / "staging"))
+    report = daily_market_report(spark, "unused", days=["2024-03-11"], show=False,
+                                 output=str(tmp_path / "report"), files_root=root, sharded=False)
+    net = D.code_net_change(D.daily_ticks(kept.select(
+        "day", "crawl_no", "name", "code", "price", "epoch_s")))
+    expected = D.breadth_report(D.breadth_counts(net))
+    assert sorted(report.collect()) == sorted(expected.collect())
+    returns = spark.read.parquet(str(tmp_path / "report" / "returns"))
+    assert returns.count() == kept.where("price IS NOT NULL").select("name").distinct().count()
