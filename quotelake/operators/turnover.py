@@ -176,6 +176,27 @@ def _block_boards(n: int):
     return fold
 
 
+_INHERITED_SCHEMA = ("block long, name string, code string, price double, score double, "
+                     "epoch_s long, partition int, offset long")
+
+
+def _inherited_boards(n: int):
+    """For each block, the best ``n`` rows of all earlier blocks' finals."""
+    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
+        rows = pdf.sort_values("block", kind="stable")
+        board: list[tuple] = []
+        out: list[tuple] = []
+        blocks = sorted(rows["block"].unique())
+        by_block = {b: list(g[RUNNING_COLUMNS].itertuples(index=False, name=None))
+                    for b, g in rows.groupby("block")}
+        for b in blocks:
+            out.extend((int(b), *r) for r in board)
+            board = sorted(board + by_block[b], key=lambda r: (-r[3], r[4], r[5], r[6]))[:n]
+        return pd.DataFrame(out, columns=["block", *RUNNING_COLUMNS])
+
+    return fold
+
+
 def running_top_n(signals: DataFrame, n: int = 5, block_seconds: int = 86400) -> DataFrame:
     """The leaderboard after every second: best ``n`` of all signals so far.
 
@@ -200,14 +221,11 @@ def running_top_n(signals: DataFrame, n: int = 5, block_seconds: int = 86400) ->
     per_block = Window.partitionBy("block").orderBy(*_board_order())
     finals = (cands.withColumn("__r", F.row_number().over(per_block))
               .where(F.col("__r") <= n).drop("__r"))
-    blocks = cands.select(F.col("block").alias("to_block")).distinct()
-    # Best n of all earlier blocks, for every block: n rows per block pair,
-    # over a table of n rows per block.
-    inherited = (blocks.join(finals, finals["block"] < blocks["to_block"])
-                 .withColumn("__r", F.row_number().over(
-                     Window.partitionBy("to_block").orderBy(*_board_order())))
-                 .where(F.col("__r") <= n)
-                 .select(F.col("to_block").alias("block"), *RUNNING_COLUMNS))
+    # The board each block inherits - the best n of all earlier blocks - is
+    # a linear fold over the blocks' own finals (n rows per block), so the
+    # table folded is n rows per day of data, whatever the data volume.
+    inherited = (finals.withColumn("__all", F.lit(0)).groupBy("__all")
+                 .applyInPandas(_inherited_boards(n), _INHERITED_SCHEMA))
     seconds = local.select("block", "as_of_epoch_s").distinct()
     carried = seconds.join(inherited, "block").select("as_of_epoch_s", *RUNNING_COLUMNS)
 
