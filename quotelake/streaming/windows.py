@@ -102,7 +102,7 @@ class WindowAlertJob:
                                  {"prior": (MAX, F.col("max_epoch_s"))})
         prior = F.col("prior") if stored is None else F.greatest(F.col("prior"), F.lit(stored))
         seconds = seconds.select("arrival", (prior - self.disorder).alias("watermark"))
-        marked = ticks.join(seconds, "arrival", "left")
+        marked = ticks.join(seconds, "arrival", "left").persist()
 
         last_start = F.floor(F.col("epoch_s") / self.slide) * self.slide
         late = (marked.where(W.window_closed(last_start, F.col("watermark"), self.size))
@@ -126,6 +126,7 @@ class WindowAlertJob:
         runtime.write_version(spark.createDataFrame([(high,)], MARK_SCHEMA),
                               self._path("mark"), batch_id)
         merged.unpersist()
+        marked.unpersist()
 
     def finish(self) -> None:
         """End of input: emit every window still open."""
