@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.clock import EXCHANGE_TZ, exchange_day
-from quotelake.functions.numbers import parse_number
 
 # Page body: only the list matters, kept as raw element texts.
 _BODY_SCHEMA = "data struct<list array<string>>"
@@ -34,7 +33,11 @@ ITEM_MEMBERS = [
     ("market_capital", "market_cap"),
 ]
 
-_ITEM_SCHEMA = "struct<" + ", ".join(f"`{m}` string" for m, _ in ITEM_MEMBERS) + ">"
+# Name and symbol are text; every other member is read as a JSON number, so
+# null, missing, quoted or otherwise non-numeric members come out null while
+# the rest of the item is kept.
+_ITEM_SCHEMA = "struct<" + ", ".join(
+    f"`{m}` {'string' if c in ('name', 'code') else 'double'}" for m, c in ITEM_MEMBERS) + ">"
 
 
 def page_list(body: str = "body"):
@@ -55,11 +58,7 @@ def flatten_pages(pages: DataFrame, tz: str = EXCHANGE_TZ) -> DataFrame:
                         F.posexplode(page_list()).alias("position", "element"))
                 .where(F.ltrim(F.col("element")).startswith("{")))
     item = F.from_json(F.col("element"), _ITEM_SCHEMA)
-    cols = []
-    for member, column in ITEM_MEMBERS:
-        value = item[member]
-        cols.append(value.alias(column) if column in ("name", "code")
-                    else parse_number(value).alias(column))
+    cols = [item[member].alias(column) for member, column in ITEM_MEMBERS]
     return elements.select(
         exchange_day(F.col("epoch_s"), tz).alias("day"),
         "crawl_no", "page", F.col("position").cast("int").alias("position"),

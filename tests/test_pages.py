@@ -29,7 +29,8 @@ def _pages(spark):
     good = json.dumps({"data": {"count": 3, "list": [_item("SH600001", 10.0), _item("SH600002", None),
                                                      _item("SH600001", 10.0)]}}, ensure_ascii=False)
     escaped = json.dumps({"data": {"count": 3, "list": [_item("SH600001", 10.0), 7, None,
-                                                        _item("SH600003", 5.5, volume="x")]}})
+                                                        _item("SH600003", 5.5, volume="x",
+                                                              amount="12.5", chg=True)]}})
     rows = [
         (1, 0, T0, good),
         (1, 1, T0 + 1, escaped),
@@ -50,6 +51,7 @@ def test_flatten(spark):
     assert sorted(r.position for r in escaped) == [0, 3]
     odd = [r for r in escaped if r.position == 3][0]
     assert odd.code == "SH600003" and odd.volume is None and odd.price == 5.5 and odd.pe_ttm is None
+    assert odd.amount is None and odd.chg is None and odd.turnover_rate == 0.5
     assert all(str(r.day) == "2024-03-11" for r in flat)
     assert [r for r in flat if r.code == "SH600002"][0].price is None
 

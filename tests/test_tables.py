@@ -4,6 +4,7 @@ and on the odd copy (nulls, repeated rows, repeated keys)."""
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 import os
 from collections import Counter
@@ -80,3 +81,45 @@ def test_job_matches_reference_sql(spark, data_dir, folder, name):
     cols = list(got.columns)
     assert len(got) > 0
     assert _rows(got, cols) == _rows(expected, cols)
+
+
+def _python_flatten(pages):
+    """Page flattening with Python's json module, straight from the rules."""
+    members = [("name", "name"), ("symbol", "code"), ("current", "price"), ("chg", "chg"),
+               ("percent", "pct_chg"), ("current_year_percent", "ytd_pct"), ("volume", "volume"),
+               ("amount", "amount"), ("turnover_rate", "turnover_rate"), ("pe_ttm", "pe_ttm"),
+               ("dividend_yield", "dividend_yield"), ("market_capital", "market_cap")]
+    out = Counter()
+    for row in pages.itertuples(index=False):
+        try:
+            body = json.loads(row.body)
+        except ValueError:
+            continue
+        data = body.get("data") if isinstance(body, dict) else None
+        items = data.get("list") if isinstance(data, dict) else None
+        if not isinstance(items, list):
+            continue
+        day = str(dt.datetime.fromtimestamp(row.epoch_s + 8 * 3600, dt.timezone.utc).date())
+        for pos, item in enumerate(items):
+            if not isinstance(item, dict):
+                continue
+            values = []
+            for member, column in members:
+                v = item.get(member)
+                if column in ("name", "code"):
+                    values.append(v if v is None or isinstance(v, str) else json.dumps(v))
+                else:
+                    numeric = isinstance(v, (int, float)) and not isinstance(v, bool)
+                    values.append(_norm(float(v)) if numeric else None)
+            out[(day, row.crawl_no, row.page, pos, *values, row.epoch_s)] += 1
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_page_flattening_matches_python_json(spark, data_dir, folder):
+    from quotelake.plans import ingest
+
+    root = os.path.join(data_dir, folder)
+    got = ingest.flatten_quote_pages(spark, root).toPandas()
+    cols = list(got.columns)
+    assert _rows(got, cols) == _python_flatten(pd.read_parquet(f"{root}/quote_pages.parquet"))
