@@ -118,11 +118,12 @@ def breadth_report(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_bad_lines(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Snapshot lines that break a parsing rule, with the first rule broken.
 
-    With ``output`` the quarantine is also written there as a Parquet table.
+    With ``output`` (a folder that must not exist yet) the quarantine is also
+    written there as a Parquet table.
     """
     bad = quarantine_snapshot_lines(read_table(spark, root, "snapshot_lines"))
     if output:
-        bad.write.mode("overwrite").parquet(output)
+        bad.write.parquet(output)
         return spark.read.parquet(output)
     return bad
 
@@ -140,8 +141,8 @@ def daily_market_report(spark: SparkSession, root: str, days: Iterable[str] | No
     Reads the snapshot lines of ``days`` (default: every day present) - from
     the landed day folders under ``files_root`` when given (only those days'
     folders are listed), else from the ``snapshot_lines`` table - writes the
-    breadth report and the return report to ``output`` (a fresh folder under
-    the session's work folder by default), prints the breadth report and
+    breadth report and the return report to ``output`` (a new folder; a fresh
+    one under the session's work folder by default), prints the breadth report and
     returns it. The return report lies beside it under ``returns``.
     """
     output = output or run_dir(spark, "daily-report")
@@ -155,8 +156,8 @@ def daily_market_report(spark: SparkSession, root: str, days: Iterable[str] | No
     breadth = daily.breadth_report(daily.breadth_counts(daily.code_net_change(ticks)))
     stats = daily.name_day_stats(ticks)
     returns = stats.select("day", "name", "rate", daily.return_label(F.col("rate")).alias("label"))
-    breadth.write.mode("overwrite").partitionBy("day").parquet(f"{output}/breadth")
-    returns.write.mode("overwrite").partitionBy("day").parquet(f"{output}/returns")
+    breadth.write.partitionBy("day").parquet(f"{output}/breadth")
+    returns.write.partitionBy("day").parquet(f"{output}/returns")
     report = spark.read.parquet(f"{output}/breadth").select(
         "day", "market", "rise", "const", "fall", "time")
     if show:

@@ -57,17 +57,21 @@ def land_snapshot_files(spark: SparkSession, quotes: DataFrame, root: str,
      .write.mode("overwrite").option("maxRecordsPerFile", 0)
      .partitionBy("day", "crawl_no").text(staging))
     fs, _, jvm = _hadoop_fs(spark, staging)
+    hadoop_fs = jvm.org.apache.hadoop.fs
+    context = hadoop_fs.FileContext.getFileContext(
+        hadoop_fs.Path(root).toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    replace = spark.sparkContext._gateway.new_array(hadoop_fs.Options.Rename, 1)
+    replace[0] = hadoop_fs.Options.Rename.OVERWRITE
     landed = []
-    for status in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{staging}/day=*/crawl_no=*/part-*")) or []:
+    for status in fs.globStatus(hadoop_fs.Path(f"{staging}/day=*/crawl_no=*/part-*")) or []:
         part = status.getPath()
         crawl_dir = part.getParent()
         day = crawl_dir.getParent().getName().split("=", 1)[1]
         crawl_no = crawl_dir.getName().split("=", 1)[1]
-        target = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{day}/stock_{day}_{crawl_no}th.txt")
+        target = hadoop_fs.Path(f"{root.rstrip('/')}/{day}/stock_{day}_{crawl_no}th.txt")
         fs.mkdirs(target.getParent())
-        if fs.exists(target):
-            fs.delete(target, False)
-        fs.rename(part, target)
+        # An atomic rename that replaces this crawl's earlier file, if any.
+        context.rename(part, target, replace)
         landed.append(target.toString())
     return landed
 
@@ -86,7 +90,9 @@ def land_crawl_pages(spark: SparkSession, root: str, output: str | None = None,
     flat = flatten_pages(pages, tz)
     kept = dedup_crawl_quotes(flat)
     landed = land_snapshot_files(spark, kept, output, f"{run_dir(spark, 'landing-staging')}")
-    crawl_audit(pages, flat, tz).write.mode("overwrite").parquet(f"{output}/_audit")
+    # The audit is a log: each landing run appends its per-crawl counts.
+    (crawl_audit(pages, flat, tz).withColumn("landed_at", F.current_timestamp())
+     .write.mode("append").parquet(f"{output}/_audit"))
     if not landed:
         return parse_snapshot_lines(spark.createDataFrame([], "path string, line string"))
     lines = spark.read.text(landed).select(F.col("_metadata.file_path").alias("path"),
@@ -129,7 +135,7 @@ def replay_landed_snapshots(spark: SparkSession, root: str, topic_path: str | No
                             topic: str = "quote_ticks") -> DataFrame:
     """Publish landed snapshot lines as keyless one-member envelopes.
 
-    The records are written in the Kafka record shape to ``topic_path``
+    The records are appended in the Kafka record shape to ``topic_path``
     (a landed topic table), with offsets in publishing order: whole files,
     folders in order, files by crawl number. Returns one row per published
     line with its file's folder, day, crawl number and rank.
@@ -141,5 +147,5 @@ def replay_landed_snapshots(spark: SparkSession, root: str, topic_path: str | No
                     F.lit(topic).alias("topic"), F.lit(0).alias("partition"),
                     F.col("seq").alias("offset"), F.current_timestamp().alias("timestamp"),
                     F.lit(0).alias("timestampType"))
-     .write.mode("overwrite").parquet(topic_path))
+     .write.mode("append").parquet(topic_path))
     return records.select("folder", "day", "crawl_no", "file_rank", "line", "value")

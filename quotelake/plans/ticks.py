@@ -41,11 +41,12 @@ def valid_ticks(spark: SparkSession, root: str, tz: str = EXCHANGE_TZ) -> DataFr
 def quarantine_bad_records(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Tick-topic records that are not valid ticks, with the first rule broken.
 
-    With ``output`` the quarantine is also written there as a Parquet table.
+    With ``output`` (a folder that must not exist yet) the quarantine is also
+    written there as a Parquet table.
     """
     bad = feeds.quarantine_records(_records(spark, root))
     if output:
-        bad.write.mode("overwrite").parquet(output)
+        bad.write.parquet(output)
         return spark.read.parquet(output)
     return bad
 
