@@ -118,14 +118,13 @@ def breadth_report(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_bad_lines(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Snapshot lines that break a parsing rule, with the first rule broken.
 
-    With ``output`` (a folder that must not exist yet) the quarantine is also
-    written there as a Parquet table.
+    The quarantine is written as a Parquet table to ``output`` (a folder that
+    must not exist yet; a fresh one under the work folder by default) and the
+    rows written are returned.
     """
-    bad = quarantine_snapshot_lines(read_table(spark, root, "snapshot_lines"))
-    if output:
-        bad.write.parquet(output)
-        return spark.read.parquet(output)
-    return bad
+    output = output or run_dir(spark, "quarantine-lines")
+    quarantine_snapshot_lines(read_table(spark, root, "snapshot_lines")).write.parquet(output)
+    return spark.read.parquet(output)
 
 
 def order_snapshots(spark: SparkSession, root: str) -> DataFrame:

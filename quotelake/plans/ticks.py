@@ -17,7 +17,7 @@ from quotelake.functions.clock import EXCHANGE_TZ, exchange_day
 from quotelake.operators import ticks as T
 from quotelake.operators import turnover as TO
 from quotelake.operators import windows as W
-from quotelake.session import cut_lineage
+from quotelake.session import cut_lineage, run_dir
 from quotelake.sources import feeds
 
 # The very active stock the stream job's debugging filter watches by default.
@@ -41,14 +41,13 @@ def valid_ticks(spark: SparkSession, root: str, tz: str = EXCHANGE_TZ) -> DataFr
 def quarantine_bad_records(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Tick-topic records that are not valid ticks, with the first rule broken.
 
-    With ``output`` (a folder that must not exist yet) the quarantine is also
-    written there as a Parquet table.
+    The quarantine is written as a Parquet table to ``output`` (a folder that
+    must not exist yet; a fresh one under the work folder by default) and the
+    rows written are returned.
     """
-    bad = feeds.quarantine_records(_records(spark, root))
-    if output:
-        bad.write.parquet(output)
-        return spark.read.parquet(output)
-    return bad
+    output = output or run_dir(spark, "quarantine-records")
+    feeds.quarantine_records(_records(spark, root)).write.parquet(output)
+    return spark.read.parquet(output)
 
 
 def dedup_feed_redeliveries(spark: SparkSession, root: str) -> DataFrame:
