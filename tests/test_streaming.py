@@ -160,3 +160,26 @@ def test_event_time_windows_match_batch_when_in_order(spark, tmp_path):
     valid = feeds.valid_ticks(feeds.decode_records(feeds.distinct_records(feed_frame(spark, records))))
     batch = W.fast_change_alerts(W.sliding_extremes(valid), "market_cap")
     assert got == {(r.name, r.window_start): (r.state, r.rate) for r in batch.collect()}
+
+
+def test_relay_stream_equals_batch_across_restart(spark, tmp_path):
+    from quotelake.schema import FEED_SCHEMA
+
+    records = [(None, bytearray(f"line {i}\n".encode()), "crawl_lines", i % 3, i, r[5], 0)
+               for i, r in enumerate(tick_records(_random_ticks(9, 40)))]
+    records.append((None, None, "crawl_lines", 0, 999, records[0][5], 0))
+    root = str(tmp_path / "collector")
+    folder = str(tmp_path / "relay")
+
+    def land(rows):
+        spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.mode("append").parquet(
+            os.path.join(root, "collector_feed.parquet"))
+
+    land(records[:20])
+    jobs.run_relay(stream_table(spark, root, "collector_feed"), f"{folder}/topic", folder)
+    land(records[20:])
+    jobs.run_relay(stream_table(spark, root, "collector_feed"), f"{folder}/topic", folder)
+    relayed = spark.read.parquet(f"{folder}/topic")
+    expected = feeds.relay_envelopes(spark.createDataFrame(records, FEED_SCHEMA))
+    assert relayed.count() == len(records)
+    assert relayed.exceptAll(expected).count() == 0 and expected.exceptAll(relayed).count() == 0

@@ -53,3 +53,15 @@ def test_windows_and_late_ticks_against_models(spark):
             expected[(r["partition"], r["offset"])] = w
     got = {(r.partition, r.offset): r.watermark for r in W.late_ticks(valid).collect()}
     assert got == expected and expected
+
+
+def test_alert_records_json(spark):
+    import json
+
+    valid = _valid(spark, [("甲", "SH600001", p, T0 + i) for i, p in enumerate([10.0, 10.1, 10.05])])
+    records = W.alert_records(W.fast_change_alerts(W.sliding_extremes(valid))).collect()
+    assert records
+    for r in records:
+        body = json.loads(r.json)
+        assert body == {"type": "change_warn", "stock_name": r.stock_name,
+                        "stock_code": r.stock_code, "state": r.state, "rate": r.rate}
