@@ -132,3 +132,24 @@ def test_day_filter(spark):
             (_path(1, day="2024-03-12"), quote_line("甲", "SH600001", 11.0, T0 + 86400))]
     kept = parse_snapshot_lines(_lines(spark, rows), days=["2024-03-12"]).collect()
     assert [str(r.day) for r in kept] == ["2024-03-12"]
+
+
+def test_replay_order_whole_files(spark):
+    from quotelake.plans.ingest import replay_records
+
+    rows = []
+    for day in ["2024-03-11", "2024-03-12"]:
+        for crawl in [10, 2, 1]:
+            for i in range(3):
+                rows.append((_path(crawl, day=day), f"line-{day}-{crawl}-{i}"))
+    rows.append(("crawl/s00/2024-03-11/notes.txt", "ignored"))
+    out = replay_records(_lines(spark, rows)).collect()
+    assert len(out) == 18
+    spans = {}
+    for r in out:
+        lo, hi = spans.get((r.folder, r.crawl_no), (r.seq, r.seq))
+        spans[(r.folder, r.crawl_no)] = (min(lo, r.seq), max(hi, r.seq))
+    ordered = sorted(spans.items(), key=lambda kv: kv[1][0])
+    assert [k for k, _ in ordered] == sorted(spans, key=lambda k: (k[0], k[1]))
+    assert all(hi - lo == 2 for lo, hi in spans.values())
+    assert sorted(r.seq for r in out) == list(range(18))
