@@ -153,3 +153,20 @@ def test_replay_order_whole_files(spark):
     assert [k for k, _ in ordered] == sorted(spans, key=lambda k: (k[0], k[1]))
     assert all(hi - lo == 2 for lo, hi in spans.values())
     assert sorted(r.seq for r in out) == list(range(18))
+
+
+def test_read_day_folders_with_pruning(spark, tmp_path):
+    from quotelake.sources.snapshots import read_snapshot_files
+
+    for shard in ["s00", "s01"]:
+        for day in ["2024-03-11", "2024-03-12"]:
+            folder = tmp_path / "crawl" / shard / day
+            folder.mkdir(parents=True)
+            (folder / f"stock_{day}_1th.txt").write_text(
+                quote_line("甲", "SH600001", 10.0, T0) + "\n", encoding="utf-8")
+    root = str(tmp_path / "crawl")
+    every = parse_snapshot_lines(read_snapshot_files(spark, root)).collect()
+    assert len(every) == 4
+    one = parse_snapshot_lines(read_snapshot_files(spark, root, days=["2024-03-12"])).collect()
+    assert len(one) == 2 and {str(r.day) for r in one} == {"2024-03-12"}
+    assert {r.crawl_no for r in one} == {1}
