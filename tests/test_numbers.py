@@ -67,3 +67,19 @@ def test_shortest_label(spark):
     df = spark.createDataFrame([(2.0,), (-12.5,), (0.333,), (-0.0,), (0.001,)], "x double")
     assert [r[0] for r in df.select(shortest_label(F.col("x"))).collect()] == \
         ["2.0", "-12.5", "0.333", "0.0", "0.001"]
+
+
+def test_exchange_clock_ignores_session_time_zone(spark):
+    from quotelake.functions.clock import exchange_day, seconds_of_day
+
+    # 2024-03-11 23:59:59 and 2024-03-12 00:00:00 on the UTC+8 exchange clock.
+    df = spark.createDataFrame([(1710172799,), (1710172800,), (0,)], "e long")
+    expected = [("2024-03-11", 86399), ("2024-03-12", 0), ("1970-01-01", 28800)]
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ["UTC", "America/New_York", "Asia/Tokyo"]:
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            rows = df.select(exchange_day("e").alias("d"), seconds_of_day("e").alias("s")).collect()
+            assert [(str(r.d), r.s) for r in rows] == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
