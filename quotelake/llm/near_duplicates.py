@@ -121,21 +121,16 @@ def linked_nodes(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     each two groups meet through one pair, then all pairs that are left.
     """
 
-    def between_groups(labels: DataFrame) -> DataFrame:
-        ends = relabel(pairs.select("a", "b", F.col("a").alias("x"), F.col("b").alias("y")), labels)
-        return ends.where("a <> b").select(F.least("a", "b").alias("p"), F.greatest("a", "b").alias("q"),
-                                           F.col("x").alias("a"), F.col("y").alias("b"))
-
-    hubs = pairs.where("hub")
-    first = (hubs.select(F.col("b").alias("node"), F.col("a").alias("other"))
-             .groupBy("node").agg(F.min("other").alias("other")).select(F.col("other").alias("a"), F.col("node").alias("b")))
-    labels = connected_components(similar(first, sets))
+    first = (pairs.where("hub").groupBy(F.col("b").alias("node")).agg(F.min("a").alias("a"))
+             .select("a", F.col("node").alias("b")))
+    labels = joined = connected_components(similar(first, sets))
+    left = pairs.select("a", "b", F.struct("a", "b").alias("pair"))
     for one_each in (True, False):
-        left = between_groups(labels)
-        if one_each:
-            left = left.groupBy("p", "q").agg(F.min(F.struct("a", "b")).alias("pair")).select("p", "q", "pair.*")
-        links = similar(left, sets).select(F.col("p").alias("a"), F.col("q").alias("b"))
-        joined = connected_components(links)
+        left = cut_lineage(relabel(left, joined).where("a <> b").select(
+            F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "pair"), "open-pairs")
+        chosen = left.groupBy("a", "b").agg(F.min("pair").alias("pair")) if one_each else left
+        ends = chosen.select(F.col("a").alias("p"), F.col("b").alias("q"), "pair.*")
+        joined = connected_components(similar(ends, sets).select(F.col("p").alias("a"), F.col("q").alias("b")))
         fresh = joined.join(labels.select("node"), "node", "left_anti")
         labels = cut_lineage(compose([labels, joined]).union(fresh.select("node", "component")), "groups")
     return labels
