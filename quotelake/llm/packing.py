@@ -9,8 +9,9 @@ over by best fit.
 
 from __future__ import annotations
 
-import os
+import base64
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,68 +25,38 @@ from quotelake.llm.words import slices
 CAPACITY = 2048
 SEPARATOR_ID = 0
 BINS = 128
+# How the vocabulary splits a text before merging bytes.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TOKENS_PER_TASK = 1 << 26
-CACHED_CHUNKS = 1 << 20
 
 
-class ChunkEncoder:
-    """Token ids of texts, remembering those of chunks between single spaces.
+@cache
+def tokenizer(rank_file: str):
+    """The byte-level BPE of a rank file; a Python worker keeps it for its later tasks."""
+    import tiktoken
+
+    with open(rank_file, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("packing", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
-    Byte-level BPE never joins a space with what stands before it, so a text's
-    ids are those of its chunks; texts with other white space beside a space
-    are encoded whole.
-    """
 
-    def __init__(self, tokenizer_file: str):
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes | None] = {}
-
-    def ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian 32-bit ids of each text."""
-        chunks = [text.split(" ") for text in texts]
-        if len(self.known) > CACHED_CHUNKS:
-            self.known.clear()
-        new = list(set().union(*(c[1:] for c in chunks)) - self.known.keys())
-        plain = [c for c in new if c and not c[0].isspace() and not c[-1].isspace()]
-        self.known.update(dict.fromkeys(new))
-        self.known.update(zip(plain, self.ids([" " + c for c in plain])))
-        firsts = self.ids([c[0] for c in chunks])
-        found = []
-        for text, parts, first in zip(texts, chunks, firsts):
-            ids = [first, *map(self.known.__getitem__, parts[1:])]
-            whole = None in ids or parts[0][-1:].isspace() or (len(parts) > 1 and not parts[0])
-            found.append(self.ids([text])[0] if whole else b"".join(ids))
-        return found
-
-
-def token_pieces(df: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
-    """Tokenise documents and cut those longer than ``capacity``.
+def token_pieces(df: DataFrame, rank_file: str, capacity: int = CAPACITY) -> DataFrame:
+    """Tokenise documents by a byte-level BPE rank file and cut those longer than ``capacity``.
 
     A document is its text's ids and a closing 0; null counts as empty. All
     pieces of a cut document but the first have ``capacity`` ids. Returns
     ``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` (little-endian
     unsigned 32-bit numbers).
     """
-    close = np.array([SEPARATOR_ID], "<u4").tobytes()
-    encoder: list[ChunkEncoder] = []
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder.append(ChunkEncoder(tokenizer_file))
+        bpe = tokenizer(rank_file)
         for batch in slices(batches):
             rows: list[tuple] = []
-            documents = encoder[-1].encode([text or "" for text in batch.column("text").to_pylist()])
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), documents):
-                ids += close
-                n = len(ids) // 4
-                edges = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
-                rows += [(doc_id, k, a, b - a, ids[4 * a:4 * b]) for k, (a, b) in enumerate(zip(edges, edges[1:]))]
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+                ids = np.append(bpe.encode_to_numpy(text or ""), SEPARATOR_ID).astype("<u4")
+                edges = [0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
+                rows += [(doc_id, k, a, b - a, ids[a:b].tobytes()) for k, (a, b) in enumerate(zip(edges, edges[1:]))]
             yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()))],
                                   ["doc_id", "piece", "start", "length", "ids"])
 
@@ -204,7 +175,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, tokens_per_task: in
     return arrow_stage(dealt, pack, schema)
 
 
-def packed_documents(df: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
+def packed_documents(df: DataFrame, rank_file: str, capacity: int = CAPACITY) -> DataFrame:
     """Token pieces of all documents with their ids' CRC-32 and their place in a sequence."""
-    pieces = stored(token_pieces(df, tokenizer_file, capacity), "token-pieces")
+    pieces = stored(token_pieces(df, rank_file, capacity), "token-pieces")
     return pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), capacity)

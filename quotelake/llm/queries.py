@@ -15,7 +15,7 @@ from quotelake.catalog import read_table
 from quotelake.llm import language, mixing, near_duplicates, neighbours, packing, private_data, quality, secret_scan, substrings, warc
 from quotelake.llm.tables import text_digest
 
-TOKENIZER = "byte_bpe_50k.json"
+TOKENIZER = "byte_bpe_50k.tiktoken"
 
 
 def archived_page_records(spark: SparkSession, root: str) -> DataFrame:
