@@ -22,6 +22,10 @@ SCHEMAS = {
 }
 
 
+# File streams skip files this much older than the newest; none are.
+ANY_AGE = "36500d"
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -42,7 +46,7 @@ def stream_table(spark: SparkSession, root: str, name: str,
     part files that land under the same name are picked up as they arrive.
     """
     path = table_path(root, name)
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     jvm = spark.sparkContext._jvm

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 # A numeric token: optional sign, digits with at most one decimal point, and
 # an optional exponent. Anything else (empty, "n/a", "--", "inf") is not a
 # number.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # An integer token: optional sign and digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 # Veltkamp splitter for IEEE doubles: 2**27 + 1.
 _SPLITTER = 134217729.0
@@ -52,8 +52,15 @@ def round_half_even(x: Column | str, digits: int) -> Column:
     error-free product (``x`` split in two 26-bit halves); the sign of
     ``(y - floor(y) - 0.5) + err`` then says whether the exact scaled value
     lies below, above or on the midpoint between its two integer neighbours.
+
+    A lambda holds the steps, so that the whole names ``x`` once; a filter on
+    the result would otherwise copy all of ``x`` into each of them.
     """
     x = F.col(x) if isinstance(x, str) else x
+    return F.transform(F.array(x), lambda value: _nearest(value, digits))[0]
+
+
+def _nearest(x: Column, digits: int) -> Column:
     scale = float(10 ** digits)
     y = x * F.lit(scale)
     spread = x * F.lit(_SPLITTER)

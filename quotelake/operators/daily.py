@@ -68,20 +68,23 @@ def name_day_stats(ticks: DataFrame) -> DataFrame:
              .agg(F.count(F.lit(1)).alias("ticks"),
                   F.min(_tick_order("code")).alias("first_tick"),
                   F.max(_tick_order()).alias("last_tick"),
-                  F.sum(F.col("price_token").try_cast(PRICE_DECIMAL)).alias("price_sum"),
+                  F.try_sum(F.col("price_token").try_cast(PRICE_DECIMAL)).alias("price_sum"),
+                  F.count(F.col("price_token").try_cast(PRICE_DECIMAL)).alias("summed"),
+                  F.avg("price").alias("rough_mean"),
                   F.max("price").alias("max_price"),
                   F.min("price").alias("low")))
     stats = stats.withColumn("__raw_rate", percent_change(F.col("last_tick.price"),
                                                           F.col("first_tick.price")))
     first = F.col("first_tick.price")
     last = F.col("last_tick.price")
-    mean = F.col("price_sum") / F.col("ticks").cast("decimal(20,0)")
+    # A price too large for the exact sum makes the mean one of doubles.
+    mean = F.when(F.col("summed") == F.col("ticks"), F.col("price_sum") / F.col("ticks").cast("decimal(20,0)"))
     rate = round_half_even(F.col("__raw_rate"), 3)
     return stats.select(
         "day", "name",
         F.col("first_tick.code").alias("code"),
         "ticks",
-        F.bround(mean, 3).cast("double").alias("avg"),
+        F.coalesce(F.bround(mean, 3).cast("double"), round_half_even("rough_mean", 3)).alias("avg"),
         F.greatest(F.col("max_price"), F.lit(-1.0)).alias("high"),
         "low",
         first.alias("first_price"),

@@ -42,6 +42,9 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(RECORD_ID)
 
 
+_END_MARK = "end of record"
+
+
 def record_text(value: Column | str = "value") -> Column:
     """The record's bytes read as UTF-8, each invalid sequence replaced by U+FFFD."""
     value = F.col(value) if isinstance(value, str) else value
@@ -51,10 +54,13 @@ def record_text(value: Column | str = "value") -> Column:
 def _envelope_columns(records: DataFrame) -> DataFrame:
     """Adds ``text`` (decoded value), ``member_is_text`` and ``tokens``."""
     text = record_text()
-    parsed = records.withColumn("text", text).withColumn("envelope", F.expr("try_parse_json(text)"))
-    member = F.expr("variant_get(envelope, '$.value')")
+    # The parser stops after the first value; the mark shows that nothing else stood in the text.
+    parsed = records.withColumn("text", text).withColumn(
+        "envelope", F.expr(f"try_parse_json(concat('[', text, ',\"{_END_MARK}\"]'))"))
+    alone = F.expr("try_variant_get(envelope, '$[1]', 'string')").eqNullSafe(F.lit(_END_MARK))
+    member = F.when(alone, F.expr("try_variant_get(envelope, '$[0].value', 'variant')"))
     is_text = F.coalesce(F.schema_of_variant(member) == "STRING", F.lit(False))
-    line = F.replace(F.expr("variant_get(envelope, '$.value', 'string')"), F.lit("\n"), F.lit(""))
+    line = F.replace(F.expr("try_variant_get(envelope, '$[0].value', 'string')"), F.lit("\n"), F.lit(""))
     return (parsed
             .withColumn("member_is_text", is_text)
             .withColumn("tokens", F.when(F.col("member_is_text"), line_tokens(line)))
@@ -95,7 +101,7 @@ def record_reject_reason() -> Column:
             .when(~F.col("member_is_text"), F.lit("not_json"))
             .when(F.size(tokens) != N_FIELDS, F.lit("field_count"))
             .when(~is_number(tokens[2]), F.lit("price"))
-            .when(~is_integer(tokens[12]), F.lit("time"))
+            .when(parse_integer(tokens[12]).isNull(), F.lit("time"))
             .when(F.array_contains(tokens, ""), F.lit("empty_field"))
             .when(parse_integer(tokens[12]) == 0, F.lit("zero_time")))
 

@@ -8,16 +8,16 @@ available input and stop; calling them again with the same folder resumes
 from the checkpoint.
 
 Records captured twice (same topic, partition and offset) are dropped by a
-streaming de-duplication whose state is checkpointed and bounded by a
-watermark on the record timestamp, so a copy arriving in a later
-micro-batch, or after a restart, is still recognised.
+streaming de-duplication whose state is checkpointed, so a copy arriving in a
+later micro-batch, or after a restart, is still recognised, however late.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotelake.catalog import ANY_AGE
 from quotelake.operators import daily as D
 from quotelake.operators import turnover as TO
 from quotelake.sources import feeds
@@ -25,10 +25,6 @@ from quotelake.sources.snapshots import parse_snapshot_lines
 from quotelake.streaming import folds, runtime
 from quotelake.streaming.windows import WindowAlertJob
 
-# How long a record's copy may trail it (record timestamp) and still be
-# recognised as a copy by the state-store de-duplication.
-COPY_HORIZON = "1 hour"
-
 ARCHIVE_SCHEMA = ("partition int, offset long, timestamp timestamp, name string, code string, "
                   "price double, chg double, pct_chg double, ytd_pct double, volume double, "
                   "amount double, turnover_rate double, pe_ttm double, dividend_yield double, "
@@ -40,10 +36,9 @@ def _batch_valid(records: DataFrame) -> DataFrame:
 
 
 def _without_copies(records: DataFrame) -> DataFrame:
-    """Drop copies of a record across micro-batches (checkpointed state,
-    bounded by a watermark on the record timestamp)."""
-    return (records.withWatermark("timestamp", COPY_HORIZON)
-            .dropDuplicatesWithinWatermark(feeds.RECORD_ID))
+    """Drop copies of a record across micro-batches, however late they or
+    other records arrive. The state store keeps the key of every record."""
+    return records.dropDuplicates(feeds.RECORD_ID)
 
 
 def _stream_valid(records: DataFrame) -> DataFrame:
@@ -96,7 +91,7 @@ def run_snapshot_files(spark: SparkSession, landing_root: str, folder: str,
     read once, also across restarts, and its lines are parsed exactly as
     the batch reader parses them.
     """
-    lines = (spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    lines = (spark.readStream.option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", ANY_AGE)
              .text(f"{landing_root.rstrip('/')}/*/*/")
              .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line")))
     quotes = parse_snapshot_lines(lines)
@@ -117,18 +112,23 @@ BREADTH_STATE = ("day date, code string, "
 _TICK = ["epoch_s", "partition", "offset", "price"]
 
 
+def _whole_sum(value: Column) -> Column:
+    """The sum, or null if it would leave a value out."""
+    return F.when(F.count(value) == F.count(F.lit(1)), F.try_sum(value))
+
+
 def _stats_partials(ticks: DataFrame) -> DataFrame:
     return (ticks.groupBy("day", "name")
             .agg(F.count(F.lit(1)).alias("ticks"), F.max("price").alias("high"),
                  F.min("price").alias("low"),
-                 F.sum(F.col("price").cast("decimal(38,18)")).alias("price_sum"),
+                 _whole_sum(F.col("price").try_cast("decimal(38,18)")).alias("price_sum"),
                  F.max(F.struct(*[F.col(c) for c in _TICK])).alias("last")))
 
 
 def _stats_merge(state: DataFrame) -> DataFrame:
     return (state.groupBy("day", "name")
             .agg(F.sum("ticks").alias("ticks"), F.max("high").alias("high"),
-                 F.min("low").alias("low"), F.sum("price_sum").alias("price_sum"),
+                 F.min("low").alias("low"), _whole_sum(F.col("price_sum")).alias("price_sum"),
                  F.max("last").alias("last")))
 
 
