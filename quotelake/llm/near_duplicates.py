@@ -71,38 +71,45 @@ def forest_labels(values: np.ndarray, first: np.ndarray, trees: int, prefix: int
     return region.T.view(np.int64), order.T.view(np.int64)
 
 
-def candidate_pairs(nodes: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
-    """Pairs ``a < b`` of nodes that are neighbours in a tree; ``hub`` marks pairs with the first node of a region."""
-    rows = nodes.select("node", "n_shingles", F.posexplode(F.arrays_zip("regions", "orders")).alias("tree", "at")).select(
-        "tree", F.col("at.regions").alias("region"), F.col("at.orders").alias("order"), "node", "n_shingles")
+def tree_pairs(nodes: DataFrame, neighbours: int) -> DataFrame:
+    """Pairs of nodes (``a``, ``b``) from all trees, with their groups (``p``, ``q``).
+
+    With 0 ``neighbours``, each node is paired with the first of its region;
+    ``fits`` tells whether their sizes allow the similarity. Otherwise it is
+    paired with as many before it in sorted order, where sizes allow and both
+    are not in one group (``label``) already.
+    """
+    names = ["tree", "region", "node", "n_shingles", "label"]
+    rows = nodes.select("node", "n_shingles", "label", F.posexplode(F.arrays_zip("regions", "orders")).alias("tree", "at")).select(
+        "tree", F.col("at.regions").alias("region"), F.col("at.orders").alias("order"), *names[2:])
     keys = ["tree", "region", "order", "node"]
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = ("tree", "region", "node", "n_shingles")
-        before = np.zeros((4, 0), np.int64)
-        hub = np.full((4, 1), -1)
+        before, hub = np.zeros((5, 0), np.int64), np.full((5, 1), -1)
         for batch in batches:
-            new = np.stack([batch.column(c).to_numpy().astype(np.int64) for c in columns])
+            new = np.stack([batch.column(c).to_numpy().astype(np.int64) for c in names])
             if not new.shape[1]:
                 continue
-            rows, fresh = np.concatenate([before, new], axis=1), before.shape[1]
-            starts = (new[:2] != np.concatenate([hub, new[:, :-1]], axis=1)[:2]).any(axis=0)
-            region = np.maximum.accumulate(np.where(starts, np.arange(len(starts)) + 1, 0))
-            hubs = np.concatenate([hub, new], axis=1)[:, region]
-            found = [(hubs, new, True)]
-            for k in range(1, neighbours + 1):
-                low = max(fresh, k)
-                found.append((rows[:, low - k:rows.shape[1] - k], rows[:, low:], False))
-            for left, right, is_hub in found:
-                fits = (left[:2] == right[:2]).all(axis=0) & (left[2] != right[2])
-                small, large = np.minimum(left[3], right[3]), np.maximum(left[3], right[3])
-                fits &= 100 * small >= SIMILARITY_PERCENT * large
-                a, b = left[2][fits], right[2][fits]
-                yield pa.record_batch({"a": np.minimum(a, b), "b": np.maximum(a, b), "hub": np.full(len(a), is_hub)})
-            before, hub = rows[:, -neighbours:], hubs[:, -1:]
+            if neighbours:
+                rows = np.concatenate([before, new], axis=1)
+                first = before.shape[1]
+                found = [(rows[:, max(first, k) - k:rows.shape[1] - k], rows[:, max(first, k):]) for k in range(1, neighbours + 1)]
+                before = rows[:, -neighbours:]
+            else:
+                starts = (new[:2] != np.concatenate([hub, new[:, :-1]], axis=1)[:2]).any(axis=0)
+                at = np.maximum.accumulate(np.where(starts, np.arange(len(starts)) + 1, 0))
+                found = [(np.concatenate([hub, new], axis=1)[:, at], new)]
+                hub = found[0][0][:, -1:]
+            for left, right in found:
+                sizes = np.sort([left[3], right[3]], axis=0)
+                fits = 100 * sizes[0] >= SIMILARITY_PERCENT * sizes[1]
+                wanted = (left[:2] == right[:2]).all(axis=0) & (left[2] != right[2]) & (left[4] != right[4])
+                wanted &= fits | (neighbours == 0)
+                a, b = left[:, wanted], right[:, wanted]
+                yield pa.record_batch({"a": a[2], "b": b[2], "p": a[4], "q": b[4], "fits": fits[wanted]})
 
     ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    return arrow_stage(ordered, pair, "a long, b long, hub boolean").groupBy("a", "b").agg(F.max("hub").alias("hub"))
+    return arrow_stage(ordered, pair, "a long, b long, p long, q long, fits boolean").distinct()
 
 
 def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -113,22 +120,21 @@ def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.where(100 * common >= SIMILARITY_PERCENT * (F.size("set_a") + F.size("set_b") - common)).drop("set_a", "set_b")
 
 
-def linked_nodes(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Groups (``node``, ``component``) joined by similar candidate pairs.
+def linked_nodes(nodes: DataFrame, hubs: DataFrame, sets: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
+    """Groups (``node``, ``component``) of nodes joined by similar candidate pairs.
 
     A pair is compared unless its nodes are connected already. To spare large
-    groups most comparisons, first each node meets one hub of its regions, then
-    each two groups meet through one pair, then all pairs that are left.
+    groups most comparisons, first each node meets one hub of its regions; then
+    its neighbours in other groups count, each two groups first through one pair.
     """
-
-    first = (pairs.where("hub").groupBy(F.col("b").alias("node")).agg(F.min("a").alias("a"))
-             .select("a", F.col("node").alias("b")))
+    first = hubs.where("fits").groupBy("b").agg(F.min("a").alias("a"))
     labels = joined = connected_components(similar(first, sets))
-    left = pairs.select("a", "b", F.struct("a", "b").alias("pair"))
+    grouped = nodes.drop("label").join(labels, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component")
+    left = cut_lineage(tree_pairs(grouped, neighbours).select(
+        F.least("p", "q").alias("a"), F.greatest("p", "q").alias("b"), F.struct("a", "b").alias("pair")), "open-pairs")
     for one_each in (True, False):
-        left = cut_lineage(relabel(left, joined).where("a <> b").select(
-            F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "pair"), "open-pairs")
-        chosen = left.groupBy("a", "b").agg(F.min("pair").alias("pair")) if one_each else left
+        chosen = left.groupBy("a", "b").agg(F.min("pair").alias("pair")) if one_each else cut_lineage(
+            relabel(left, joined).where("a <> b"), "open-pairs")
         ends = chosen.select(F.col("a").alias("p"), F.col("b").alias("q"), "pair.*")
         joined = connected_components(similar(ends, sets).select(F.col("p").alias("a"), F.col("q").alias("b")))
         fresh = joined.join(labels.select("node"), "node", "left_anti")
@@ -169,8 +175,8 @@ def near_duplicate_groups(df: DataFrame, shingle_words: int = SHINGLE_WORDS, tre
         F.min("doc_id").alias("smallest"), F.max("n_shingles").alias("n_shingles"), F.max("regions").alias("regions"),
         F.max("orders").alias("orders"))
     classes = cut_lineage(classes, "nodes")
-    pairs = cut_lineage(candidate_pairs(classes), "pairs")
-    wanted = distributed(df, key_filter(pairs.select(F.explode(F.array("a", "b")).alias("node")), "node"))
+    hubs = cut_lineage(tree_pairs(classes.withColumn("label", F.col("node")), 0), "hub-pairs")
+    wanted = distributed(df, key_filter(hubs.select(F.explode(F.array("a", "b")).alias("node")), "node"))
 
     def collect_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -182,7 +188,7 @@ def near_duplicate_groups(df: DataFrame, shingle_words: int = SHINGLE_WORDS, tre
                                    "shingles": lists.take(pa.array(rows)).cast(pa.list_(pa.int64()))})
 
     sets = cut_lineage(arrow_stage(texts, collect_sets, "node long, shingles array<long>").dropDuplicates(["node"]), "sets")
-    groups = classes.select("node", "smallest").join(linked_nodes(pairs, sets), "node", "left").select(
+    groups = classes.select("node", "smallest").join(linked_nodes(classes, hubs, sets), "node", "left").select(
         "node", "smallest", F.coalesce("component", "node").alias("component"))
     names = groups.groupBy("component").agg(F.min("smallest").alias("component_id"))
     groups = cut_lineage(groups.join(names, "component").select("node", "component_id"), "groups")
