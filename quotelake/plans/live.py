@@ -89,14 +89,16 @@ def live_turnover_leaderboard(spark: SparkSession, root: str, folder: str | None
 def stream_fast_change_alerts(spark: SparkSession, root: str,
                               folder: str | None = None) -> DataFrame:
     """Fast-change alerts on the stream with a 2-second watermark."""
-    job = jobs.run_window_alerts(_ticks(spark, root), folder or run_dir(spark, "fast-change"))
+    job = jobs.run_window_alerts(_ticks(spark, root), folder or run_dir(spark, "fast-change"),
+                                 input_ended=True)
     return job.alerts()
 
 
 def live_fast_change_alerts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """The alert branch: alerts as JSON records to the alert topic, late ticks aside."""
     folder = folder or run_dir(spark, "alert-topic")
-    job = jobs.run_window_alerts(_ticks(spark, root), folder, alert_sink=f"{folder}/alert_topic")
+    job = jobs.run_window_alerts(_ticks(spark, root), folder, alert_sink=f"{folder}/alert_topic",
+                                 input_ended=True)
     return alert_records(job.alerts()).select(
         "stock_name", "window_start", "type", "stock_code", "state", "rate", "json")
 

@@ -4,8 +4,9 @@ Every job takes a streaming DataFrame of topic records (Kafka shape; from
 ``readStream.format("kafka")`` in production or a landed topic folder) and a
 folder of its own under the shared work folder, where it keeps its
 checkpoint, its side state and its outputs. ``run_*`` functions process all
-available input and stop; calling them again with the same folder resumes
-from the checkpoint.
+available input and stop, or run until stopped with a ``trigger`` such as
+``{"processingTime": "5 seconds"}``; calling them again with the same folder
+resumes from the checkpoint.
 
 Records captured twice (same topic, partition and offset) are dropped by a
 streaming de-duplication whose state is checkpointed, so a copy arriving in a
@@ -47,43 +48,40 @@ def _stream_valid(records: DataFrame) -> DataFrame:
 
 # -- archive, quarantine, relay, snapshot files ------------------------------
 
-def run_archive(records: DataFrame, folder: str) -> None:
+def run_archive(records: DataFrame, folder: str, trigger: dict | None = None) -> None:
     """Valid ticks into a day-partitioned table, rejected records into a
-    quarantine; each micro-batch writes (or on retry rewrites) its own
-    folder, so every record lands exactly once across restarts."""
+    quarantine; each micro-batch writes (or on retry rewrites) its own part
+    of a day, so every record lands exactly once across restarts."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         records_once = feeds.distinct_records(batch).persist()
         valid = feeds.valid_ticks(feeds.decode_records(records_once))
-        (valid.write.mode("overwrite").partitionBy("day")
-         .parquet(f"{folder}/archive/batch={batch_id}"))
+        (valid.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(f"{folder}/archive"))
         runtime.write_version(feeds.quarantine_records(records_once), f"{folder}/quarantine", batch_id)
         records_once.unpersist()
 
-    runtime.run_to_end(_without_copies(records).writeStream.foreachBatch(write)
-                       .option("checkpointLocation", f"{folder}/checkpoint"))
+    runtime.run_stream(_without_copies(records).writeStream.foreachBatch(write)
+                       .option("checkpointLocation", f"{folder}/checkpoint"), trigger=trigger)
 
 
 def archived_ticks(spark: SparkSession, folder: str) -> DataFrame:
-    versions = runtime.batch_versions(spark, f"{folder}/archive")
-    if not versions:
+    if not runtime.exists(spark, f"{folder}/archive"):
         return spark.createDataFrame([], ARCHIVE_SCHEMA)
-    paths = [f"{folder}/archive/batch={v}" for v in versions]
-    table = spark.read.option("basePath", f"{folder}/archive").parquet(*paths)
-    return table.select(*[c.split()[0] for c in ARCHIVE_SCHEMA.split(", ")])
+    return spark.read.schema(f"{ARCHIVE_SCHEMA}, batch long").parquet(f"{folder}/archive").drop("batch")
 
 
-def run_relay(records: DataFrame, sink: str | dict, folder: str) -> None:
+def run_relay(records: DataFrame, sink: str | dict, folder: str, trigger: dict | None = None) -> None:
     """Relay collector records into the tick topic as JSON envelopes."""
     envelopes = feeds.relay_envelopes(records)
     if isinstance(sink, dict):
         envelopes = envelopes.select("key", "value")
     writer, path = runtime.topic_writer(envelopes, sink, f"{folder}/checkpoint")
-    runtime.run_to_end(writer, path)
+    runtime.run_stream(writer, path, trigger)
 
 
 def run_snapshot_files(spark: SparkSession, landing_root: str, folder: str,
-                       files_per_batch: int = 64) -> str:
+                       files_per_batch: int = 64, trigger: dict | None = None) -> str:
     """Read landed snapshot folders as a file stream into typed quote rows.
 
     The file source takes files oldest first (by modification time), which
@@ -96,8 +94,8 @@ def run_snapshot_files(spark: SparkSession, landing_root: str, folder: str,
              .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line")))
     quotes = parse_snapshot_lines(lines)
     out = f"{folder}/quotes"
-    runtime.run_to_end(quotes.writeStream.format("parquet")
-                       .option("checkpointLocation", f"{folder}/checkpoint"), out)
+    runtime.run_stream(quotes.writeStream.format("parquet")
+                       .option("checkpointLocation", f"{folder}/checkpoint"), out, trigger)
     return out
 
 
@@ -167,6 +165,7 @@ class MergedState:
     def __init__(self, spark: SparkSession, folder: str, schema: str, partials, merge):
         self.spark, self.folder, self.schema = spark, folder, schema
         self.partials, self.merge = partials, merge
+        self.versions = runtime.StateVersions(spark)
 
     def _day_folder(self, day) -> str:
         return f"{self.folder}/day={'none' if day is None else day}"
@@ -180,7 +179,7 @@ class MergedState:
             prev = runtime.latest_before(self.spark, root, batch_id)
             state = runtime.read_version(self.spark, root, prev, self.schema)
             merged = self.merge(state.unionByName(fresh.where(same_day)))
-            runtime.write_version(merged, root, batch_id)
+            self.versions.write(merged, root, batch_id)
         fresh.unpersist()
 
     def current(self) -> DataFrame:
@@ -197,31 +196,31 @@ class MergedState:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
 
-def run_merged(records: DataFrame, state: MergedState, folder: str) -> DataFrame:
-    runtime.run_to_end(_without_copies(records).writeStream.foreachBatch(state)
-                       .option("checkpointLocation", f"{folder}/checkpoint"))
+def run_merged(records: DataFrame, state: MergedState, folder: str, trigger: dict | None = None) -> DataFrame:
+    runtime.run_stream(_without_copies(records).writeStream.foreachBatch(state)
+                       .option("checkpointLocation", f"{folder}/checkpoint"), trigger=trigger)
     return state.current()
 
 
-def run_daily_stats(records: DataFrame, folder: str) -> DataFrame:
+def run_daily_stats(records: DataFrame, folder: str, trigger: dict | None = None) -> DataFrame:
     """Per day and stock: ticks, high, low, mean and latest price, kept current."""
     state = MergedState(records.sparkSession, f"{folder}/state", STATS_STATE,
                         _stats_partials, _stats_merge)
-    return daily_stats_view(run_merged(records, state, folder))
+    return daily_stats_view(run_merged(records, state, folder, trigger))
 
 
-def run_market_breadth(records: DataFrame, folder: str) -> DataFrame:
+def run_market_breadth(records: DataFrame, folder: str, trigger: dict | None = None) -> DataFrame:
     """Per day and market: codes up, unchanged and down since their first tick."""
     state = MergedState(records.sparkSession, f"{folder}/state", BREADTH_STATE,
                         _breadth_partials, _breadth_merge)
-    return breadth_view(run_merged(records, state, folder))
+    return breadth_view(run_merged(records, state, folder, trigger))
 
 
 # -- per-stock folds ----------------------------------------------------------
 
 def run_price_streaks(records: DataFrame, folder: str, alerts_only: bool = False,
                       warn_count: int = 4, warn_threshold: float = 0.3,
-                      show: bool = False) -> str:
+                      show: bool = False, trigger: dict | None = None) -> str:
     """Runs per stock in arrival order; optionally only the alerting ticks,
     printed per micro-batch."""
     from quotelake.operators.ticks import streak_alerts
@@ -229,8 +228,8 @@ def run_price_streaks(records: DataFrame, folder: str, alerts_only: bool = False
     streaks = folds.stream_price_streaks(_stream_valid(records))
     out = f"{folder}/streaks"
     if not alerts_only:
-        runtime.run_to_end(streaks.writeStream.format("parquet")
-                           .option("checkpointLocation", f"{folder}/checkpoint"), out)
+        runtime.run_stream(streaks.writeStream.format("parquet")
+                           .option("checkpointLocation", f"{folder}/checkpoint"), out, trigger)
         return out
 
     def emit(batch: DataFrame, batch_id: int) -> None:
@@ -239,18 +238,18 @@ def run_price_streaks(records: DataFrame, folder: str, alerts_only: bool = False
         if show:
             batch.sparkSession.read.parquet(f"{out}/batch={batch_id}").show(truncate=False)
 
-    runtime.run_to_end(streaks.writeStream.foreachBatch(emit)
-                       .option("checkpointLocation", f"{folder}/checkpoint"))
+    runtime.run_stream(streaks.writeStream.foreachBatch(emit)
+                       .option("checkpointLocation", f"{folder}/checkpoint"), trigger=trigger)
     return out
 
 
-def run_turnover_increments(records: DataFrame, folder: str) -> str:
+def run_turnover_increments(records: DataFrame, folder: str, trigger: dict | None = None) -> str:
     """Turnover increments per stock, ticks numbered in arrival order."""
     inputs = TO.turnover_inputs(_stream_valid(records))
     increments = folds.stream_turnover_increments(inputs)
     out = f"{folder}/increments"
-    runtime.run_to_end(increments.writeStream.format("parquet")
-                       .option("checkpointLocation", f"{folder}/checkpoint"), out)
+    runtime.run_stream(increments.writeStream.format("parquet")
+                       .option("checkpointLocation", f"{folder}/checkpoint"), out, trigger)
     return out
 
 
@@ -267,7 +266,7 @@ def _arrival_board(rows: DataFrame, n: int) -> DataFrame:
 
 
 def run_turnover_leaderboard(records: DataFrame, folder: str, n: int = 5,
-                             show: bool = True) -> None:
+                             show: bool = True, trigger: dict | None = None) -> None:
     """The running turnover job: fold, keep signals, keep a global top ``n``.
 
     Signals (score present, not -1, not 0) are appended per micro-batch; the
@@ -278,6 +277,7 @@ def run_turnover_leaderboard(records: DataFrame, folder: str, n: int = 5,
     """
     increments = folds.stream_turnover_increments(TO.turnover_inputs(_stream_valid(records)))
     spark = records.sparkSession
+    boards = runtime.StateVersions(spark)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         signals = TO.turnover_signals(batch).persist()
@@ -286,14 +286,14 @@ def run_turnover_leaderboard(records: DataFrame, folder: str, n: int = 5,
         board = runtime.read_version(spark, f"{folder}/board", prev, BOARD_SCHEMA)
         fresh = _arrival_board(signals.select(*[c.split()[0] for c in BOARD_SCHEMA.split(", ")]), n)
         merged = _arrival_board(board.unionByName(fresh), n)
-        runtime.write_version(merged, f"{folder}/board", batch_id)
+        boards.write(merged, f"{folder}/board", batch_id)
         if show:
             leaderboard_view(runtime.read_version(spark, f"{folder}/board", batch_id,
                                                   BOARD_SCHEMA)).show(truncate=False)
         signals.unpersist()
 
-    runtime.run_to_end(increments.writeStream.foreachBatch(emit)
-                       .option("checkpointLocation", f"{folder}/checkpoint"))
+    runtime.run_stream(increments.writeStream.foreachBatch(emit)
+                       .option("checkpointLocation", f"{folder}/checkpoint"), trigger=trigger)
 
 
 def leaderboard_view(board: DataFrame) -> DataFrame:
@@ -317,11 +317,14 @@ def emitted_signals(spark: SparkSession, folder: str) -> DataFrame:
 # -- sliding-window alerts ----------------------------------------------------
 
 def run_window_alerts(records: DataFrame, folder: str, direction_by: str = "market_cap",
-                      alert_sink: str | dict | None = None) -> WindowAlertJob:
+                      alert_sink: str | dict | None = None, input_ended: bool = False,
+                      trigger: dict | None = None) -> WindowAlertJob:
     """Fast-change alerts with a 2-second watermark; late ticks set aside.
 
     With ``alert_sink`` every alert's JSON record is also published to the
-    alert topic (a folder or Kafka settings) as its window closes.
+    alert topic (a folder or Kafka settings) as its window closes. Windows
+    that are open when the job stops go on when it resumes; only with
+    ``input_ended``, for a topic that gets no more records, they count as closed.
     """
     from quotelake.operators.windows import alert_records
 
@@ -351,14 +354,15 @@ def run_window_alerts(records: DataFrame, folder: str, direction_by: str = "mark
                                      "name string, code string, window_start long, "
                                      "window_end long, state string, rate double"), batch_id)
 
-    runtime.run_to_end(_without_copies(records).writeStream.foreachBatch(step)
-                       .option("checkpointLocation", f"{folder}/checkpoint"))
-    job.finish()
-    publish(spark.read.parquet(f"{folder}/windows/final_alerts"), None)
+    runtime.run_stream(_without_copies(records).writeStream.foreachBatch(step)
+                       .option("checkpointLocation", f"{folder}/checkpoint"), trigger=trigger)
+    if input_ended:
+        job.finish()
+        publish(spark.read.parquet(f"{folder}/windows/final_alerts"), None)
     return job
 
 
-def run_event_time_alerts(records: DataFrame, folder: str, direction_by: str = "market_cap") -> str:
+def run_event_time_alerts(records: DataFrame, folder: str, direction_by: str = "market_cap", trigger: dict | None = None) -> str:
     """Fast-change alerts with Spark's built-in watermark (advanced per
     micro-batch) and windowed aggregation in append mode; each window is
     written once, after the watermark passes its end.
@@ -372,6 +376,6 @@ def run_event_time_alerts(records: DataFrame, folder: str, direction_by: str = "
         "partition", "offset", "name", "code", "epoch_s", "price", "market_cap"))
     alerts = W.fast_change_alerts(W.event_time_extremes(ticks), direction_by)
     out = f"{folder}/alerts"
-    runtime.run_to_end(alerts.writeStream.format("parquet").outputMode("append")
-                       .option("checkpointLocation", f"{folder}/checkpoint"), out)
+    runtime.run_stream(alerts.writeStream.format("parquet").outputMode("append")
+                       .option("checkpointLocation", f"{folder}/checkpoint"), out, trigger)
     return out

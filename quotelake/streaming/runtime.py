@@ -14,9 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
-def run_to_end(writer: DataStreamWriter, path: str | None = None) -> StreamingQuery:
-    """Start a stream that processes everything available, then stops."""
-    writer = writer.trigger(availableNow=True)
+def run_stream(writer: DataStreamWriter, path: str | None = None,
+               trigger: dict | None = None) -> StreamingQuery:
+    """Start a stream and wait for its end.
+
+    Without a ``trigger`` it processes everything available, then stops. With
+    one such as ``{"processingTime": "5 seconds"}`` it runs until stopped.
+    """
+    writer = writer.trigger(**(trigger or {"availableNow": True}))
     query = writer.start(path) if path else writer.start()
     query.awaitTermination()
     return query
@@ -28,6 +33,11 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return fs.exists(jpath)
+
+
 def batch_versions(spark: SparkSession, root: str) -> list[int]:
     """Batch ids with a completed folder ``<root>/batch=<id>``, ascending."""
     fs, jroot = _fs(spark, root)
@@ -52,6 +62,28 @@ def write_version(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
 
 
+class StateVersions:
+    """Writes the versions of a job's states and keeps their number constant.
+
+    A retried micro-batch needs only the version before its own. Older ones are
+    deleted if this object wrote them; those of an earlier run stay.
+    """
+
+    KEPT = 3
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.written = spark, {}
+
+    def write(self, df: DataFrame, root: str, batch_id: int) -> None:
+        write_version(df, root, batch_id)
+        mine = self.written.setdefault(root, [])
+        if batch_id not in mine:
+            mine.append(batch_id)
+        while len(mine) > self.KEPT:
+            fs, old = _fs(self.spark, f"{root}/batch={mine.pop(0)}")
+            fs.delete(old, True)
+
+
 def read_version(spark: SparkSession, root: str, batch_id: int | None, schema: str) -> DataFrame:
     if batch_id is None:
         return spark.createDataFrame([], schema)

@@ -4,21 +4,22 @@ The watermark follows arrival: for the ticks of arrival second ``b`` it is
 the largest event time seen in all earlier arrival seconds minus the allowed
 disorder. A tick counts in window ``[w, w + 30)`` only while ``w + 30`` is
 past that watermark; a tick too late for all six of its windows is set aside
-as a late tick. The result does not depend on how arrival seconds are cut
-into micro-batches.
+as a late tick. The result does not depend on how records in arrival order are
+cut into micro-batches, also within an arrival second: the newest second's own
+event times are stored apart, and count only once a later second has arrived.
 
 Each micro-batch (in ``foreachBatch``):
 
 1. computes the watermark of each of its arrival seconds from the stored
-   high-water mark and a running max over its own seconds;
+   mark and a running max over its own seconds;
 2. folds the counted (tick, window) pairs into constant-size partial
    aggregates and merges them with the stored open windows;
 3. emits the windows the new watermark has closed, once, as alerts, and
-   stores the still-open windows and the new high-water mark.
+   stores the still-open windows and the new mark.
 
 All stored state is one folder per batch id (see ``runtime``), so a
-retried batch rewrites the same folders. When the input ends, ``finish``
-emits the windows that are still open.
+retried batch rewrites the same folders. When the input has ended for good,
+``finish`` emits the windows that are still open.
 """
 
 from __future__ import annotations
@@ -37,7 +38,8 @@ OPEN_SCHEMA = ("name string, window_start long, ticks long, "
                "lo struct<k: double, epoch_s: long, partition: int, offset: long, "
                "market_cap: double>, "
                "first struct<epoch_s: long, partition: int, offset: long, code: string>")
-MARK_SCHEMA = "high_water long"
+# The newest arrival second, its largest event time, and that of all seconds before it.
+MARK_SCHEMA = "arrival long, max_epoch_s long, prior long"
 ALERT_SCHEMA = ("name string, code string, window_start long, window_end long, state string, "
                 "rate double")
 LATE_SCHEMA = ("partition int, offset long, name string, epoch_s long, timestamp timestamp, "
@@ -81,6 +83,7 @@ class WindowAlertJob:
         self.spark, self.folder = spark, folder.rstrip("/")
         self.direction_by, self.size, self.slide = direction_by, size, slide
         self.disorder, self.threshold = disorder, threshold
+        self.versions = runtime.StateVersions(spark)
 
     def _path(self, part: str) -> str:
         return f"{self.folder}/{part}"
@@ -94,15 +97,20 @@ class WindowAlertJob:
         prev = runtime.latest_before(spark, self._path("open"), batch_id)
         opened = runtime.read_version(spark, self._path("open"), prev, OPEN_SCHEMA)
         marks = runtime.read_version(spark, self._path("mark"), prev, MARK_SCHEMA)
-        stored = marks.agg(F.max("high_water").alias("h")).first()["h"]
+        stored = marks.first()
 
         ticks = ticks.withColumn("arrival", W.arrival_second())
-        per_second = ticks.groupBy("arrival").agg(F.max("epoch_s").alias("max_epoch_s"))
+        per_second = (ticks.select("arrival", F.col("epoch_s").alias("max_epoch_s"))
+                      .union(marks.select("arrival", "max_epoch_s"))
+                      .groupBy("arrival").agg(F.max("max_epoch_s").alias("max_epoch_s")))
         seconds = exclusive_scan(per_second, [], ["arrival"],
                                  {"prior": (MAX, F.col("max_epoch_s"))})
-        prior = F.col("prior") if stored is None else F.greatest(F.col("prior"), F.lit(stored))
-        seconds = seconds.select("arrival", (prior - self.disorder).alias("watermark"))
-        marked = ticks.join(seconds, "arrival", "left").persist()
+        closed_before = F.lit(stored.prior if stored else None).cast("long")
+        seconds = seconds.select("arrival", "max_epoch_s",
+                                 F.greatest("prior", closed_before).alias("prior")).persist()
+        newest = seconds.orderBy(F.desc("arrival")).first()
+        watermarks = seconds.select("arrival", (F.col("prior") - self.disorder).alias("watermark"))
+        marked = ticks.join(watermarks, "arrival", "left").persist()
 
         last_start = F.floor(F.col("epoch_s") / self.slide) * self.slide
         late = (marked.where(W.window_closed(last_start, F.col("watermark"), self.size))
@@ -112,19 +120,17 @@ class WindowAlertJob:
                  .where(~W.window_closed(F.col("window_start"), F.col("watermark"), self.size)))
         merged = _merge(opened.unionByName(_partials(pairs))).cache()
 
-        batch_high = ticks.agg(F.max("epoch_s").alias("h")).first()["h"]
-        highs = [h for h in (stored, batch_high) if h is not None]
-        high = max(highs) if highs else None
-        if high is None:
+        if newest is None or newest.prior is None:
             closed_now = F.lit(False)
         else:
-            closed_now = F.col("window_start") + self.size <= F.lit(high - self.disorder)
+            closed_now = F.col("window_start") + self.size <= F.lit(newest.prior - self.disorder)
 
         runtime.write_version(self._alerts(merged.where(closed_now)), self._path("alerts"), batch_id)
         runtime.write_version(late, self._path("late"), batch_id)
-        runtime.write_version(merged.where(~closed_now), self._path("open"), batch_id)
-        runtime.write_version(spark.createDataFrame([(high,)], MARK_SCHEMA),
-                              self._path("mark"), batch_id)
+        self.versions.write(merged.where(~closed_now), self._path("open"), batch_id)
+        self.versions.write(spark.createDataFrame([newest] if newest else [], MARK_SCHEMA),
+                            self._path("mark"), batch_id)
+        seconds.unpersist()
         merged.unpersist()
         marked.unpersist()
 
@@ -136,8 +142,9 @@ class WindowAlertJob:
 
     def alerts(self) -> DataFrame:
         emitted = runtime.read_all_versions(self.spark, self._path("alerts"), ALERT_SCHEMA)
-        final = self.spark.read.schema(ALERT_SCHEMA).parquet(self._path("final_alerts"))
-        return emitted.unionByName(final)
+        if not runtime.exists(self.spark, self._path("final_alerts")):
+            return emitted
+        return emitted.unionByName(self.spark.read.schema(ALERT_SCHEMA).parquet(self._path("final_alerts")))
 
     def late_ticks(self) -> DataFrame:
         return runtime.read_all_versions(self.spark, self._path("late"), LATE_SCHEMA)

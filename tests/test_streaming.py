@@ -13,7 +13,7 @@ from test_folds import _random_ticks
 from quotelake.catalog import stream_table
 from quotelake.operators import turnover as TO
 from quotelake.sources import feeds
-from quotelake.streaming import jobs
+from quotelake.streaming import jobs, runtime
 
 
 def _land(spark, root, records, parts):
@@ -85,7 +85,7 @@ def test_stream_stats_and_window_alerts(spark, tmp_path):
         expected[(day, code[:2])][0 if change > 0 else 1 if change == 0 else 2] += 1
     assert breadth == {k: tuple(v) for k, v in expected.items()}
 
-    job = jobs.run_window_alerts(stream, str(tmp_path / "alerts"))
+    job = jobs.run_window_alerts(stream, str(tmp_path / "alerts"), input_ended=True)
     wm = M.watermarks(rows)
     windows = defaultdict(list)
     late = set()
@@ -108,6 +108,30 @@ def test_stream_stats_and_window_alerts(spark, tmp_path):
     assert {(r.partition, r.offset) for r in job.late_ticks().collect()} == late
 
 
+def test_window_alerts_do_not_depend_on_the_batch_cut(spark, tmp_path):
+    """Cuts fall inside an arrival second, and one run stops half-way."""
+    ticks = _random_ticks(11, 150)
+    for t in ticks:
+        t[4]["arrival"] = (t[3] + 1) // 20 * 20  # many ticks share an arrival second
+    records = sorted(tick_records(ticks), key=lambda r: (r[5], r[3], r[4]))
+    results = []
+    for parts in (1, 5):
+        root = str(tmp_path / f"topic-{parts}")
+        _land(spark, root, records, parts)
+        stream = stream_table(spark, root, "tick_feed", max_files_per_trigger=1)
+        job = jobs.run_window_alerts(stream, str(tmp_path / f"job-{parts}"), input_ended=True)
+        results.append((sorted(job.alerts().collect()), sorted(job.late_ticks().collect())))
+        assert len(runtime.batch_versions(spark, str(tmp_path / f"job-{parts}/windows/open"))) <= 3
+    root, folder, half = str(tmp_path / "resumed"), str(tmp_path / "job"), len(records) // 2 + 1
+    _land(spark, root, records[:half], 1)
+    early = jobs.run_window_alerts(stream_table(spark, root, "tick_feed"), folder).alerts().collect()
+    _land(spark, root, records[half:], 1)
+    job = jobs.run_window_alerts(stream_table(spark, root, "tick_feed"), folder, input_ended=True)
+    results.append((sorted(job.alerts().collect()), sorted(job.late_ticks().collect())))
+    assert results[0][0] and results[0] == results[1] == results[2]
+    assert set(early) < set(results[0][0])
+
+
 def test_leaderboard_resumes_after_stop(spark, tmp_path):
     records = sorted(tick_records(_random_ticks(5, 300)), key=lambda r: (r[5], r[3], r[4]))
     whole = str(tmp_path / "whole")
