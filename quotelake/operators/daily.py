@@ -59,15 +59,25 @@ def _tick_order(*extra: str) -> Column:
 
 def name_day_stats(ticks: DataFrame) -> DataFrame:
     """Per ``(day, name)``: tick count, first code, exact mean, high, low,
-    first and last price and the percentage return.
+    first and last price and the percentage return."""
+    return _day_stats(ticks, "name", F.col("first_tick.code").alias("code"))
+
+
+def code_day_stats(ticks: DataFrame) -> DataFrame:
+    """The same per ``(day, code)``, with the name of the code's last tick."""
+    return _day_stats(ticks, "code", F.col("last_tick.name").alias("name"))
+
+
+def _day_stats(ticks: DataFrame, key: str, other: Column) -> DataFrame:
+    """Statistics per day and ``key``; ``other`` is taken from the first or last tick.
 
     ``ticks`` must carry ``price_token``, the price as written, so that the
     mean is taken over the exact decimal values of the tokens.
     """
-    stats = (ticks.groupBy("day", "name")
+    stats = (ticks.groupBy("day", key)
              .agg(F.count(F.lit(1)).alias("ticks"),
                   F.min(_tick_order("code")).alias("first_tick"),
-                  F.max(_tick_order()).alias("last_tick"),
+                  F.max(_tick_order("name")).alias("last_tick"),
                   F.try_sum(F.col("price_token").try_cast(PRICE_DECIMAL)).alias("price_sum"),
                   F.count(F.col("price_token").try_cast(PRICE_DECIMAL)).alias("summed"),
                   F.avg("price").alias("rough_mean"),
@@ -81,9 +91,7 @@ def name_day_stats(ticks: DataFrame) -> DataFrame:
     mean = F.when(F.col("summed") == F.col("ticks"), F.col("price_sum") / F.col("ticks").cast("decimal(20,0)"))
     rate = round_half_even(F.col("__raw_rate"), 3)
     return stats.select(
-        "day", "name",
-        F.col("first_tick.code").alias("code"),
-        "ticks",
+        "day", key, other, "ticks",
         F.coalesce(F.bround(mean, 3).cast("double"), round_half_even("rough_mean", 3)).alias("avg"),
         F.greatest(F.col("max_price"), F.lit(-1.0)).alias("high"),
         "low",

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.clock import EXCHANGE_TZ, exchange_day
 from quotelake.schema import QUOTE_VALUE_FIELDS
-from quotelake.sources.pages import page_list
+from quotelake.sources.pages import has_data, page_list
 
 CRAWL = ["day", "crawl_no"]
 
@@ -52,3 +52,21 @@ def crawl_audit(pages: DataFrame, quotes: DataFrame, tz: str = EXCHANGE_TZ) -> D
             .select(*CRAWL, "page_rows", "list_pages",
                     F.coalesce("quotes", F.lit(0)).cast("bigint").alias("quotes"),
                     F.coalesce("kept", F.lit(0)).cast("bigint").alias("kept")))
+
+
+def coverage(pages: DataFrame, codes: DataFrame, tz: str = EXCHANGE_TZ) -> tuple[DataFrame, DataFrame]:
+    """Crawls beside the previous one of their day, and the ``codes`` that only the previous one has.
+
+    ``codes`` holds each crawl's distinct stock codes. A crawl without quotes
+    counts too; the first crawl of a day misses nothing.
+    """
+    before = Window.partitionBy("day").orderBy("crawl_no")
+    crawls = (pages.select(exchange_day(F.col("epoch_s"), tz).alias("day"), "crawl_no", has_data().alias("good"))
+              .groupBy(*CRAWL).agg(F.count_if(~F.col("good")).alias("error_pages"))
+              .join(codes.groupBy(*CRAWL).agg(F.count(F.lit(1)).alias("stocks")), CRAWL, "left")
+              .withColumn("stocks", F.coalesce("stocks", F.lit(0)).cast("long"))
+              .withColumn("prev_crawl_no", F.lag("crawl_no").over(before))
+              .withColumn("prev_stocks", F.lag("stocks").over(before)))
+    following = crawls.select("day", F.col("prev_crawl_no").alias("crawl_no"), F.col("crawl_no").alias("next"))
+    expected = codes.join(following, CRAWL).select("day", F.col("next").alias("crawl_no"), "code")
+    return crawls, expected.join(codes, [*CRAWL, "code"], "left_anti")

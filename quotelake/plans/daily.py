@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from quotelake.catalog import read_table
 from quotelake.functions.clock import EXCHANGE_TZ
-from quotelake.operators import daily
-from quotelake.session import run_dir
+from quotelake.operators import daily, market
+from quotelake.session import cut_lineage, run_dir
 from quotelake.sources.snapshots import (
     order_snapshot_files,
     parse_snapshot_lines,
@@ -78,6 +78,23 @@ def daily_stock_summary(spark: SparkSession, root: str) -> DataFrame:
         "day", "name", "code", "ticks", "avg", "high", "low", "first_price", "last_price", "rate")
 
 
+def code_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The daily stock summary per code, so that a renamed stock keeps one row per day."""
+    ticks = daily.daily_ticks(_quotes(spark, root, keep_price_token=True))
+    return daily.code_day_stats(ticks).select(
+        "day", "code", "name", "ticks", "avg", "high", "low", "first_price", "last_price", "rate")
+
+
+def market_index(spark: SparkSession, root: str) -> DataFrame:
+    """Each market's index, weighted by market cap, from crawl to crawl over all landed days."""
+    return market.market_index(market.crawl_changes(_quotes(spark, root)))
+
+
+def stock_risk_report(spark: SparkSession, root: str) -> DataFrame:
+    """Each stock's return, volatility, beta and deepest fall over all landed days."""
+    return market.stock_risk(cut_lineage(market.crawl_changes(_quotes(spark, root)), "changes"))
+
+
 def session_daily_summary(spark: SparkSession, root: str, tz: str = EXCHANGE_TZ) -> DataFrame:
     """The daily stock summary over session ticks only (no lunch pause and
     nothing from 15:31 on), so after-close crawls do not move the return."""

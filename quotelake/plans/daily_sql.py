@@ -153,3 +153,43 @@ SELECT day, code, name, count(*) AS ticks, min(epoch_s) AS first_epoch_s,
        max(epoch_s) AS last_epoch_s
 FROM daily_ticks GROUP BY day, code, name
 """
+
+CODE_DAILY_SUMMARY = (SNAPSHOT_QUOTES
+    .replace("GROUP BY day, name\n), name_report", "GROUP BY day, code\n), name_report")
+    .replace("SELECT day, name,\n    count(*)", "SELECT day, code,\n    count(*)")
+    .replace("arg_min(code, (epoch_s, crawl_no, price, code)) AS code", "arg_max(name, (epoch_s, crawl_no, price, name)) AS name")
+) + "SELECT day, code, name, ticks, avg, high, low, first_price, last_price, rate FROM name_summary"
+
+CRAWL_CHANGES = SNAPSHOT_QUOTES.rstrip() + """
+, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY day, crawl_no, code
+                               ORDER BY epoch_s DESC, price DESC, market_cap DESC, name DESC) AS nth
+  FROM snapshot_quotes WHERE price > 0 AND market_cap > 0 AND epoch_s IS NOT NULL
+), changes AS (
+  SELECT day, crawl_no, code, name, price, substr(code, 1, 2) AS market,
+    lag(market_cap) OVER crawls AS previous_cap,
+    (price - lag(price) OVER crawls) / lag(price) OVER crawls * 100 AS change,
+    max(price) OVER crawls AS peak
+  FROM ranked WHERE nth = 1 WINDOW crawls AS (PARTITION BY code ORDER BY day, crawl_no)
+), averages AS (
+  SELECT day, crawl_no, market, count(*) AS stocks,
+    coalesce(sum(change * previous_cap) / sum(previous_cap), 0) AS change_pct
+  FROM changes GROUP BY ALL
+)
+"""
+MARKET_INDEX = CRAWL_CHANGES + """
+SELECT *, 1000 * product(1 + change_pct / 100) OVER (PARTITION BY market ORDER BY day, crawl_no) AS index_value
+FROM averages
+"""
+STOCK_RISK = CRAWL_CHANGES + """
+, paired AS (
+  SELECT c.*, CASE WHEN change IS NOT NULL THEN change_pct END AS m
+  FROM changes c JOIN averages a USING (day, crawl_no, market)
+)
+SELECT code, arg_max(name, (day, crawl_no)) AS name, count(*) AS quotes,
+  (arg_max(price, (day, crawl_no)) / arg_min(price, (day, crawl_no)) - 1) * 100 AS return_pct,
+  stddev_samp(change) AS volatility,
+  CASE WHEN min(m) < max(m) THEN covar_samp(change, m) / var_samp(m) END AS beta,
+  max((peak - price) / peak * 100) AS max_drawdown_pct
+FROM paired GROUP BY code
+"""

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from quotelake.catalog import read_table
 from quotelake.functions.clock import EXCHANGE_TZ
-from quotelake.operators.ingest import crawl_audit, dedup_crawl_quotes
-from quotelake.schema import QUOTE_FIELDS
-from quotelake.session import run_dir
+from quotelake.operators.ingest import CRAWL, coverage, crawl_audit, dedup_crawl_quotes
+from quotelake.schema import FEED_SCHEMA, QUOTE_FIELDS
+from quotelake.session import cut_lineage, run_dir
 from quotelake.sources import feeds
 from quotelake.sources.pages import flatten_pages
 from quotelake.sources.snapshots import order_snapshot_files, parse_snapshot_lines
@@ -31,6 +31,25 @@ def ingest_audit(spark: SparkSession, root: str, tz: str = EXCHANGE_TZ) -> DataF
     return crawl_audit(pages, flatten_pages(pages, tz), tz)
 
 
+def crawl_coverage(spark: SparkSession, root: str, output: str | None = None,
+                   tz: str = EXCHANGE_TZ) -> DataFrame:
+    """Per crawl: its stocks, those of the crawl before it on that day, and how many of these it lacks.
+
+    A crawl that stopped early at an error page stands out by many missing
+    stocks. They are written as a table (``day``, ``crawl_no``, ``code``) to
+    ``output``, a folder that must not exist yet (by default one in the work folder).
+    """
+    pages = read_table(spark, root, "quote_pages")
+    codes = flatten_pages(pages, tz).where(F.col("code").isNotNull()).select(*CRAWL, "code").distinct()
+    crawls, missing = coverage(pages, cut_lineage(codes, "crawl-codes"), tz)
+    output = output or run_dir(spark, "missing-stocks")
+    missing.write.parquet(output)
+    counts = spark.read.parquet(output).groupBy(*CRAWL).agg(F.count(F.lit(1)).alias("missing"))
+    return crawls.join(counts, CRAWL, "left").select(
+        *CRAWL, "stocks", "prev_crawl_no", "prev_stocks", F.coalesce("missing", F.lit(0)).cast("long").alias("missing"),
+        "error_pages")
+
+
 def snapshot_line(quotes: DataFrame) -> DataFrame:
     """The 13-field headerless CSV line of each quote; nulls become empty fields."""
     fields = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in QUOTE_FIELDS]
@@ -82,17 +101,16 @@ def land_crawl_pages(spark: SparkSession, root: str, output: str | None = None,
 
     Flattens the pages, drops repeated quotes per crawl, writes one CSV per
     day and crawl under ``output`` (replacing only the crawls landed now),
-    writes the per-crawl audit to ``output/_audit`` and returns the landed
-    rows as read back from the files.
+    writes the per-crawl audit to the table ``<output>-audit`` (replacing the
+    rows of these crawls) and returns the landed rows as read back from the files.
     """
     output = (output or run_dir(spark, "landing")).rstrip("/")
     pages = read_table(spark, root, "quote_pages")
     flat = flatten_pages(pages, tz)
     kept = dedup_crawl_quotes(flat)
     landed = land_snapshot_files(spark, kept, output, f"{run_dir(spark, 'landing-staging')}")
-    # The audit is a log: each landing run appends its per-crawl counts.
-    (crawl_audit(pages, flat, tz).withColumn("landed_at", F.current_timestamp())
-     .write.mode("append").parquet(f"{output}/_audit"))
+    (crawl_audit(pages, flat, tz).repartition(*CRAWL).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*CRAWL).parquet(f"{output}-audit"))
     if not landed:
         return parse_snapshot_lines(spark.createDataFrame([], "path string, line string"))
     lines = spark.read.text(landed).select(F.col("_metadata.file_path").alias("path"),
@@ -131,21 +149,31 @@ def replay_records(lines: DataFrame) -> DataFrame:
                     feeds.replay_envelope(F.col("line")).alias("value"), "seq"))
 
 
+def next_offset(spark: SparkSession, topic_path: str) -> int:
+    """The offset after the highest of a landed topic table, 0 for a new one."""
+    fs, path, _ = _hadoop_fs(spark, topic_path)
+    if not fs.exists(path):
+        return 0
+    last = spark.read.schema(FEED_SCHEMA).parquet(topic_path).agg(F.max("offset")).first()[0]
+    return 0 if last is None else last + 1
+
+
 def replay_landed_snapshots(spark: SparkSession, root: str, topic_path: str | None = None,
                             topic: str = "quote_ticks") -> DataFrame:
     """Publish landed snapshot lines as keyless one-member envelopes.
 
     The records are appended in the Kafka record shape to ``topic_path``
-    (a landed topic table), with offsets in publishing order: whole files,
-    folders in order, files by crawl number. Returns one row per published
-    line with its file's folder, day, crawl number and rank.
+    (a landed topic table), with offsets in publishing order after those
+    already there: whole files, folders in order, files by crawl number. Returns
+    one row per published line with its file's folder, day, crawl number and rank.
     """
     topic_path = topic_path or run_dir(spark, "replay-topic")
-    records = replay_records(read_table(spark, root, "snapshot_lines"))
+    records = cut_lineage(replay_records(read_table(spark, root, "snapshot_lines")), "replay")
+    start = next_offset(spark, topic_path)
     (records.select(F.lit(None).cast("binary").alias("key"),
                     F.encode("value", "UTF-8").alias("value"),
                     F.lit(topic).alias("topic"), F.lit(0).alias("partition"),
-                    F.col("seq").alias("offset"), F.current_timestamp().alias("timestamp"),
+                    (F.col("seq") + start).alias("offset"), F.current_timestamp().alias("timestamp"),
                     F.lit(0).alias("timestampType"))
      .write.mode("append").parquet(topic_path))
     return records.select("folder", "day", "crawl_no", "file_rank", "line", "value")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quotelake.catalog import read_table
 from quotelake.functions.clock import EXCHANGE_TZ, exchange_day
+from quotelake.operators import market
 from quotelake.operators import ticks as T
 from quotelake.operators import turnover as TO
 from quotelake.operators import windows as W
@@ -55,6 +56,19 @@ def dedup_feed_redeliveries(spark: SparkSession, root: str) -> DataFrame:
     return feeds.collapse_redeliveries(_records(spark, root))
 
 
+def intraday_bars(spark: SparkSession, root: str, seconds: int = 60, output: str | None = None) -> DataFrame:
+    """Price bars per stock from valid ticks, each message counted once however often it was delivered.
+
+    The bars are written as a table partitioned by day to ``output``, a folder
+    that must not exist yet (by default one in the work folder), and read back.
+    """
+    first = dedup_feed_redeliveries(spark, root).select("partition", "offset")
+    bars = market.price_bars(valid_ticks(spark, root).join(first, ["partition", "offset"], "left_semi"), seconds)
+    output = output or run_dir(spark, "bars")
+    bars.write.partitionBy("day").parquet(output)
+    return spark.read.schema(bars.schema).parquet(output).select(bars.columns)
+
+
 def select_stocks(spark: SparkSession, root: str,
                   names: Sequence[str] = DEFAULT_WATCHED) -> DataFrame:
     """Valid ticks of the given stock names (exact match)."""

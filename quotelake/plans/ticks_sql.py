@@ -255,3 +255,25 @@ SELECT DATE '1970-01-01' + CAST(floor((a.epoch_s + 28800) / 86400.0) AS INTEGER)
 FROM arrivals a JOIN marks m USING (arrival)
 GROUP BY 1
 """)
+
+MINUTE_BARS = VALID_TICKS_CTE + """
+, deliveries AS (
+  SELECT partition, "offset",
+    row_number() OVER (PARTITION BY value ORDER BY timestamp, partition, "offset") AS nth
+  FROM (SELECT DISTINCT partition, "offset", timestamp, value FROM tick_feed WHERE value IS NOT NULL)
+), bars AS (
+  SELECT code, epoch_s - ((epoch_s % 60) + 60) % 60 AS bar_start,
+    arg_min(price, (epoch_s, partition, "offset")) AS open, max(price) AS high, min(price) AS low,
+    arg_max(price, (epoch_s, partition, "offset")) AS close, count(*) AS ticks,
+    max(volume) AS volume, max(amount) AS amount
+  FROM valid JOIN deliveries USING (partition, "offset") WHERE nth = 1 GROUP BY ALL
+), dated AS (
+  SELECT *, DATE '1970-01-01' + CAST(floor((bar_start + 28800) / 86400.0) AS INTEGER) AS day FROM bars
+)
+SELECT code, bar_start, day, open, high, low, close, ticks,
+  coalesce(max(volume) OVER now, 0) - coalesce(max(volume) OVER earlier, 0) AS volume,
+  coalesce(max(amount) OVER now, 0) - coalesce(max(amount) OVER earlier, 0) AS amount
+FROM dated
+WINDOW now AS (PARTITION BY code, day ORDER BY bar_start ROWS UNBOUNDED PRECEDING),
+  earlier AS (PARTITION BY code, day ORDER BY bar_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""

@@ -45,6 +45,15 @@ def page_list(body: str = "body"):
     return F.from_json(F.col(body), _BODY_SCHEMA)["data"]["list"]
 
 
+def has_data(body: str = "body"):
+    """Whether the body is a JSON object whose member ``data`` is an object."""
+    # The parser stops after the first value; the second element shows that nothing else stood in the body.
+    parsed = f"try_parse_json(concat('[', {body}, ',true]'))"
+    alone = F.expr(f"try_variant_get({parsed}, '$[1]', 'boolean')")
+    data = F.expr(f"try_variant_get({parsed}, '$[0].data', 'variant')")
+    return F.coalesce(alone & F.schema_of_variant(data).startswith("OBJECT"), F.lit(False))
+
+
 def flatten_pages(pages: DataFrame, tz: str = EXCHANGE_TZ) -> DataFrame:
     """One typed quote row per object element of each page's list.
 

@@ -39,6 +39,8 @@ CASES = {
     "late_ticks": (ticks.late_ticks, ticks_sql.LATE_TICKS),
     "session_daily_summary": (daily.session_daily_summary, daily_sql.SESSION_DAILY_SUMMARY),
     "code_name_history": (daily.code_name_history, daily_sql.CODE_NAME_HISTORY),
+    "code_daily_summary": (daily.code_daily_summary, daily_sql.CODE_DAILY_SUMMARY),
+    "intraday_bars": (ticks.intraday_bars, ticks_sql.MINUTE_BARS),
     "late_tick_share": (ticks.late_tick_share, ticks_sql.LATE_TICK_SHARE),
 }
 
@@ -83,6 +85,22 @@ def test_job_matches_reference_sql(spark, data_dir, folder, name):
     assert _rows(got, cols) == _rows(expected, cols)
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("job, sql, key", [
+    (daily.market_index, daily_sql.MARKET_INDEX, ["day", "crawl_no", "market"]),
+    (daily.stock_risk_report, daily_sql.STOCK_RISK, ["code"])])
+def test_running_products_and_moments_match_reference_sql(spark, data_dir, folder, job, sql, key):
+    """Row by row, with room only for the order in which doubles are added or multiplied."""
+    root = os.path.join(data_dir, folder)
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW snapshot_lines AS SELECT * FROM read_parquet('{root}/snapshot_lines.parquet')")
+    got = job(spark, root).toPandas()
+    got, expected = (f[got.columns].astype({"day": "datetime64[us]"} if "day" in key else {})
+                     .sort_values(key, ignore_index=True) for f in (got, con.execute(sql).df()))
+    assert len(got) > 0
+    pd.testing.assert_frame_equal(got, expected, check_dtype=False, rtol=1e-9, atol=1e-9)
+
+
 def _python_flatten(pages):
     """Page flattening with Python's json module, straight from the rules."""
     members = [("name", "name"), ("symbol", "code"), ("current", "price"), ("chg", "chg"),
