@@ -8,7 +8,6 @@ so that single wrong bits are outvoted; a near tie is flagged as ambiguous.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +22,6 @@ BUCKETS = 8192
 UNKNOWN = "und"
 SHARPNESS = 4.0
 AMBIGUOUS = 0.6
-_LETTER = re.compile(r"[^\W\d_]")
 _ASCII_LETTER = np.zeros(256, bool)
 _ASCII_LETTER[65:91] = _ASCII_LETTER[97:123] = True
 
@@ -103,7 +101,7 @@ def identify_languages(df: DataFrame, training: DataFrame) -> DataFrame:
             letters = np.concatenate([[0], np.cumsum(_ASCII_LETTER[data])])
             named = letters[offsets[1:]] > letters[offsets[:-1]]
             for row in np.flatnonzero(~named):
-                named[row] = bool(_LETTER.search(texts[int(row)].as_py() or ""))
+                named[row] = any(map(str.isalpha, texts[int(row)].as_py() or ""))
             named &= bool(langs)
             counts = trigram_counts(texts)
             margins = counts @ weights / np.maximum(counts.sum(axis=1, keepdims=True), 1)

@@ -3,7 +3,8 @@
 Each table turns the unit vectors by a pseudo-rotation (sign flips and fast
 Hadamard transforms, three times) and files every vector under the signed axis
 nearest to it. Queries look under several axes of each table; all vectors found
-there are ranked by their exact inner product.
+there are ranked by their exact inner product. A query that finds too few is
+compared with all vectors.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.llm.tables import arrow_stage, distributed
-from quotelake.session import ship_package
+from quotelake.session import cut_lineage, ship_package
 
 TABLES = 12
 PROBES = 4
@@ -81,32 +82,30 @@ def nearest(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, row_id
     """Query, row and exact score of each query's ``k`` best rows other than itself, and of all that tie with them."""
     rough = queries @ rows.T
     rough[query_ids[:, None] == row_ids[None]] = -np.inf
-    least = np.partition(rough, max(rough.shape[1] - k, 0), axis=1)[:, max(rough.shape[1] - k, 0)]
+    repeated = len(row_ids) - len(np.unique(row_ids))
+    last = max(rough.shape[1] - k - repeated, 0)
+    least = np.partition(rough, last, axis=1)[:, last]
     slack = 1e-12 * np.abs(queries).max(axis=1) * np.abs(rows).max() * rows.shape[1]
     q, r = np.nonzero((rough >= (least - slack)[:, None]) & (rough > -np.inf))
     score = np.zeros(len(q))
     for axis in range(rows.shape[1]):  # the same order of additions for every pair, so that equal vectors tie
         score += queries[q, axis] * rows[r, axis]
     order = np.lexsort((row_ids[r], -score, q))
+    if repeated:
+        order = order[np.sort(np.unique(np.stack([q[order], row_ids[r[order]]]), axis=1, return_index=True)[1])]
     q, r, score = q[order], r[order], score[order]
     rank = np.arange(len(q)) - np.searchsorted(q, q)
     return query_ids[q[rank < k]], row_ids[r[rank < k]], score[rank < k]
 
 
-def nearest_neighbours(df: DataFrame, is_query: Column, k: int = 20, vector: str = "embedding", tables: int = TABLES,
-                       probes: int = PROBES, axes: int = AXES) -> DataFrame:
-    """The ``k`` rows with the largest inner product found for each query row.
+def best_matches(queries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best rows for each query among those that share a ``bucket`` with it.
 
-    Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, ties by
-    smaller ``vec_id``. Unusable vectors take no part, and vectors of different
-    lengths never meet. Rows with equal ids count as one, with the best of their
-    scores, and are no neighbours of each other. All rows are indexed.
+    Buckets are few: tables x signed axes for each vector length. Full ones are
+    dealt out as a grid of blocks.
     """
-    ship_package(df.sparkSession)
-    vectors = usable_vectors(df, vector)
-    rows, queries = filed(vectors, tables, 1, axes), filed(vectors.where(is_query), tables, probes, axes)
-    # Buckets are few: tables x signed axes for each vector length. Full ones are dealt out as a grid of blocks.
-    sizes = distributed(df, {
+    ship_package(rows.sparkSession)
+    sizes = distributed(rows, {
         name: {b: -(-n // most) for b, n in frame.groupBy("bucket").count().toPandas().itertuples(index=False) if n > most}
         for name, frame, most in (("rows", rows, BLOCK_ROWS), ("queries", queries, BLOCK_QUERIES))})
 
@@ -139,3 +138,25 @@ def nearest_neighbours(df: DataFrame, is_query: Column, k: int = 20, vector: str
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
+
+
+def nearest_neighbours(df: DataFrame, is_query: Column, k: int = 20, vector: str = "embedding", tables: int = TABLES,
+                       probes: int = PROBES, axes: int = AXES) -> DataFrame:
+    """The ``k`` rows with the largest inner product found for each query row.
+
+    Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, ties by
+    smaller ``vec_id``. Unusable vectors take no part, and vectors of different
+    lengths never meet. Rows with equal ids count as one, with the best of their
+    scores, and are no neighbours of each other. All rows are indexed. Only a
+    query with fewer than ``k`` possible neighbours gets fewer.
+    """
+    vectors = usable_vectors(df, vector)
+    queries = vectors.where(is_query)
+    found = cut_lineage(best_matches(filed(queries, tables, probes, axes), filed(vectors, tables, 1, axes), k), "neighbours")
+    full = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
+    short = cut_lineage(queries.join(full, "vec_id", "left_anti"), "short-queries")
+    if short.isEmpty():
+        return found
+    together = [frame.select(F.size("vector").cast("long").alias("bucket"), "vec_id", "vector") for frame in (short, vectors)]
+    return found.join(full.select(F.col("vec_id").alias("query_id")), "query_id", "left_semi").union(
+        best_matches(*together, k).select(found.columns))

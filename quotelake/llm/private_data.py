@@ -3,8 +3,8 @@
 Patterns find e-mail addresses, IP addresses, card and phone numbers. Those are
 the protected entities. Corpus co-occurrence then estimates how strongly a
 nearby word reveals one of them: the share of the word's occurrences that stand
-beside the entity, and the information this gives over the entity's own
-frequency. Words above both thresholds are masked wherever they occur.
+beside the entity, and the information this gives over the share of all words
+that do. Words above both thresholds are masked wherever they occur.
 """
 
 from __future__ import annotations
@@ -17,15 +17,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm.spans import Span, masked, span_list
+from quotelake.llm.spans import Span, apart, masked, span_list
 from quotelake.llm.tables import arrow_stage, distributed, key_filter, may_hold
-from quotelake.llm.words import mix, slices, spans_hash, split_words, text_bytes
+from quotelake.llm.words import character_places, mix, slices, spans_hash, split_words, text_bytes
+from quotelake.session import cut_lineage
 
 KINDS = ["email", "ip", "card", "phone", "term"]
 CONTEXT_WORDS = 8
 MIN_CONTEXTS = 3
 MIN_SHARE = 0.5
-MIN_BITS = 8.0
+MIN_BITS = 4.0
+# Stands for all words in tables of counts by word.
+ANY_WORD = 0
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -57,7 +60,7 @@ def personal_data(text: str) -> list[Span]:
     """All base findings of a text; candidates that fail their check are dropped."""
     found = list(emails(text)) if "@" in text else []
     for m in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        if all(len(part.lstrip("0")) <= 3 and int(part[-3:]) <= 255 for part in m[0].split(".")):
             found.append(Span(*m.span(), "ip"))
     for m in _CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
@@ -80,10 +83,10 @@ def findings(texts: pa.Array) -> dict[int, tuple[str, list[Span]]]:
 
 
 def revealing_terms(df: DataFrame) -> DataFrame:
-    """Hashes (``term``) of lower-case words that reveal a protected entity.
+    """Hashes (``term``) of lower-case words that reveal a protected entity, and their ``share`` beside it.
 
-    An entity's context is the CONTEXT_WORDS words on either side. Equal
-    contexts, as in copies of a document, count once.
+    An entity's context is the CONTEXT_WORDS words on either side. A word needs
+    MIN_CONTEXTS different ones; equal contexts, as in copies of a document, are one.
     """
     texts = df.where(F.col("text").isNotNull()).select("text")
 
@@ -93,35 +96,48 @@ def revealing_terms(df: DataFrame) -> DataFrame:
             if not found:
                 continue
             words, rows = split_words(batch.column("text"), lower=True), []
-            for row, (text, spans) in found.items():
-                places = [[words.offsets[row] + len(text[:at].encode()) for at in span[:2]] for span in spans]
-                ranges = [(np.searchsorted(words.end, a, "right"), np.searchsorted(words.start, b)) for a, b in places]
-                own = np.concatenate([np.arange(a, b) for a, b in ranges])
-                for span, (a, b) in zip(spans, ranges):
-                    near = np.arange(max(words.first[row], a - CONTEXT_WORDS), min(words.first[row + 1], b + CONTEXT_WORDS))
-                    terms = words.hash[np.setdiff1d(near, own)]
-                    entity = spans_hash(np.frombuffer(text[span.start:span.end].encode(), np.uint8).astype(np.uint64) + np.uint64(1),
-                                        np.array([0]), np.array([len(text[span.start:span.end].encode())]))[0]
-                    context = mix(np.array([terms.sum(dtype=np.uint64)]))[0]
-                    rows.append(np.stack([np.unique(terms), np.full(len(np.unique(terms)), entity), np.full(len(np.unique(terms)), context)]))
-            term, entity, context = np.concatenate(rows, axis=1).view(np.int64)
-            yield pa.record_batch({"term": term, "entity": entity, "context": context})
-
-    beside = arrow_stage(texts, contexts, "term long, entity long, context long").distinct()
-    together = (beside.groupBy("term", "entity").agg(F.count("*").alias("together")).where(F.col("together") >= MIN_CONTEXTS)
-                .groupBy("term").agg(F.max("together").alias("together")))
-    wanted = distributed(df, key_filter(together, "term"))
+            places = character_places(words.data)
+            spans = [(row, text[span.start:span.end], *span[:2]) for row, (text, found_there) in found.items() for span in found_there]
+            row, start, end = (np.array([s[k] for s in spans]) for k in (0, 2, 3))
+            first = np.searchsorted(places, words.offsets[row])
+            begins = np.searchsorted(words.end, places[first + start], "right")
+            ends = np.searchsorted(words.start, places[first + end])
+            own = covered_words(begins, ends, len(words.hash))
+            least = np.maximum(words.first[row], begins - CONTEXT_WORDS)
+            most = np.minimum(words.first[row + 1], ends + CONTEXT_WORDS)
+            for (_, entity_text, _, _), a, b in zip(spans, least, most):
+                terms, n = np.unique(words.hash[a:b][~own[a:b]], return_counts=True)
+                letters = np.frombuffer(entity_text.encode(), np.uint8) + np.uint64(1)
+                entity = spans_hash(letters, np.array([0]), np.array([len(letters)]))
+                context = mix((terms * n.astype(np.uint64)).sum(dtype=np.uint64, keepdims=True))
+                terms, n = np.append(terms, np.uint64(ANY_WORD)), np.append(n, n.sum()).astype(np.uint64)
+                rows.append(np.stack(np.broadcast_arrays(terms, entity, context, n)))
+            yield pa.record_batch(list(np.concatenate(rows, axis=1).view(np.int64)), ["term", "entity", "context", "n"])
+
+    beside = arrow_stage(texts, contexts, "term long, entity long, context long, n long")
+    pairs = cut_lineage(beside.groupBy("term", "entity", "context").agg(F.sum("n").alias("n"))
+                        .groupBy("term", "entity").agg(F.count("*").alias("contexts"), F.sum("n").alias("beside"))
+                        .where(F.col("contexts") >= MIN_CONTEXTS), "contexts")
+    wanted = distributed(df, key_filter(pairs, "term"))
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = split_words(batch.column("text"), lower=True)
-            held = may_hold(wanted.value, words.hash)
-            term, n = np.unique(words.hash[held], return_counts=True)
-            yield pa.record_batch({"term": term.view(np.int64), "n": n.astype(np.int64), "words": np.full(len(n), 0)})
+            term, n = np.unique(words.hash[may_hold(wanted.value, words.hash)], return_counts=True)
+            yield pa.record_batch({"term": np.append(term, np.uint64(ANY_WORD)).view(np.int64), "n": np.append(n, len(words.hash)).astype(np.int64)})
 
-    totals = arrow_stage(texts, occurrences, "term long, n long, words long").groupBy("term").agg(F.sum("n").alias("n"))
-    share = F.col("together") / F.col("n")
-    return together.join(totals, "term").where(share >= MIN_SHARE).select("term", share.alias("share"))
+    counts = cut_lineage(arrow_stage(texts, occurrences, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")), "term-counts")
+    every = counts.where(F.col("term") == ANY_WORD).agg(F.sum("n")).first()[0] or 1
+    usual = pairs.where(F.col("term") == ANY_WORD).select("entity", (F.col("beside") / every).alias("usual"))
+    share = F.least(F.col("beside") / F.col("n"), F.lit(1.0))
+    revealing = (pairs.where(F.col("term") != ANY_WORD).join(counts, "term").withColumn("share", share).where(F.col("share") >= MIN_SHARE)
+                 .join(usual, "entity").where(F.log2(F.col("share") / F.col("usual")) >= MIN_BITS))
+    return cut_lineage(revealing.groupBy("term").agg(F.max("share").alias("share")), "revealing-terms")
+
+
+def covered_words(begins: np.ndarray, ends: np.ndarray, n: int) -> np.ndarray:
+    """Which of ``n`` words lie in one of the ranges ``begin .. end-1``."""
+    return np.cumsum(np.bincount(begins, minlength=n + 1) - np.bincount(ends, minlength=n + 1))[:n] > 0
 
 
 def sanitised(df: DataFrame) -> DataFrame:
@@ -151,19 +167,19 @@ def sanitised(df: DataFrame) -> DataFrame:
                 words = split_words(texts, lower=True)
                 hits = may_hold(filters.value[0], words.hash)
                 hits[hits] = may_hold(filters.value[1], (words.hash[hits].view(np.int64) >> 32).view(np.uint64))
-                for word in np.flatnonzero(hits):
-                    row = int(np.searchsorted(words.first, word, "right")) - 1
-                    begin, start, end = words.offsets[row], words.start[word], words.end[word]
-                    text = texts[row].as_py().encode()
-                    at = len(text[:start - begin].decode())
-                    extra.setdefault(row, []).append(Span(at, at + len(text[start - begin:end - begin].decode()), "term"))
+                places = character_places(words.data)
+                rows = np.searchsorted(words.first, np.flatnonzero(hits), "right") - 1
+                first = np.searchsorted(places, words.offsets[rows])
+                start, end = (np.searchsorted(places, side[hits]) - first for side in (words.start, words.end))
+                for row, a, b in zip(rows.tolist(), start.tolist(), end.tolist()):
+                    extra.setdefault(row, []).append(Span(a, b, "term"))
             counts = np.zeros((4, n), np.int64)
             base, every, new = [""] * n, [""] * n, {}
             for row in found.keys() | extra.keys():
                 text, spans = found.get(row) or (texts[row].as_py(), [])
                 for span in spans:
                     counts[KINDS.index(span.kind), row] += 1
-                more = [t for t in extra.get(row, []) if not any(s.start < t.end and t.start < s.end for s in spans)]
+                more = apart(extra.get(row, []), spans)
                 base[row], every[row] = span_list(spans, KINDS), span_list(spans + more, KINDS)
                 new[row] = masked(text, spans + more)
             if new:

@@ -19,9 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm.spans import Span, masked, span_list
+from quotelake.llm.spans import Span, apart, masked, span_list
 from quotelake.llm.tables import arrow_stage, distributed
-from quotelake.llm.words import slices, text_bytes
+from quotelake.llm.words import character_places, slices, text_bytes
+from quotelake.session import cut_lineage
 
 KINDS = ["assign", "access", "hex", "learned"]
 MIN_CANDIDATE = 20
@@ -51,8 +52,8 @@ def known_secrets(text: str) -> list[Span]:
     return found + [Span(*m.span(), "hex") for m in _HEX.finditer(text)]
 
 
-def long_strings(texts: pa.Array) -> dict[int, list[tuple[int, int]]]:
-    """Byte ranges of the candidates of each text that has any: runs of key characters."""
+def long_strings(texts: pa.Array) -> dict[int, list[Span]]:
+    """The candidates of each text that has any: runs of key characters."""
     data, offsets = text_bytes(texts)
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = _STRING[data]
@@ -61,9 +62,12 @@ def long_strings(texts: pa.Array) -> dict[int, list[tuple[int, int]]]:
     ends[offsets] |= inside[:-1][offsets]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends)
     long = end - start >= MIN_CANDIDATE
-    found: dict[int, list[tuple[int, int]]] = {}
-    for a, b, row in zip(start[long], end[long], np.searchsorted(offsets, start[long], "right") - 1):
-        found.setdefault(int(row), []).append((int(a - offsets[row]), int(b - offsets[row])))
+    start, end = start[long], end[long]
+    rows, places = np.searchsorted(offsets, start, "right") - 1, character_places(data)
+    first = np.searchsorted(places, offsets[rows])
+    found: dict[int, list[Span]] = {}
+    for row, a, b in zip(rows.tolist(), *((np.searchsorted(places, side) - first).tolist() for side in (start, end))):
+        found.setdefault(row, []).append(Span(a, b, "learned"))
     return found
 
 
@@ -142,15 +146,13 @@ def labelled_windows(df: DataFrame) -> DataFrame:
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             texts, codes, labels = batch.column("text"), [], []
-            for row, ranges in long_strings(texts).items():
+            for row, candidates in long_strings(texts).items():
                 text = texts[row].as_py()
-                known, data = known_secrets(text), text.encode()
-                for a, b in ranges:
-                    start = len(data[:a].decode())
-                    secret = any(s.start < start + b - a and start < s.end for s in known)
-                    found = windows(text, start, start + b - a)
+                others = set(apart(candidates, known_secrets(text)))
+                for span in candidates:
+                    found = windows(text, *span[:2])
                     codes += [w.tobytes() for w in found]
-                    labels += [secret] * len(found)
+                    labels += [span not in others] * len(found)
             yield pa.record_batch({"codes": pa.array(codes, pa.binary()), "label": pa.array(labels, pa.bool_())})
 
     return arrow_stage(df.where(F.col("text").isNotNull()).select("text"), label, "codes binary, label boolean")
@@ -158,7 +160,7 @@ def labelled_windows(df: DataFrame) -> DataFrame:
 
 def train(df: DataFrame, training_findings: int = TRAINING_FINDINGS, min_recall: float = MIN_RECALL) -> Network | None:
     """Fit on at most ``training_findings`` windows of each label, in hash order; none if a label has fewer than 20."""
-    labelled = labelled_windows(df).distinct()
+    labelled = cut_lineage(labelled_windows(df).distinct(), "labelled-windows")
     rows = [labelled.where(F.col("label") == label).orderBy(F.xxhash64("codes"), "codes").limit(training_findings).toPandas()
             for label in (True, False)]
     if min(map(len, rows)) < 20:
@@ -194,15 +196,11 @@ def without_secrets(df: DataFrame, training_findings: int = TRAINING_FINDINGS, m
             learned: dict[int, list[Span]] = {}
             if model.value:
                 codes, owners = [], []
-                for row, ranges in long_strings(batch.column("text")).items():
-                    data = values[row].encode()
-                    for a, b in ranges:
-                        start = len(data[:a].decode())
-                        span = Span(start, start + b - a, "learned")
-                        if not any(s.start < span.end and span.start < s.end for s in found.get(row, [])):
-                            parts = windows(values[row], *span[:2])
-                            codes += parts
-                            owners += [(row, span)] * len(parts)
+                for row, candidates in long_strings(batch.column("text")).items():
+                    for span in apart(candidates, found.get(row, [])):
+                        parts = windows(values[row], *span[:2])
+                        codes += parts
+                        owners += [(row, span)] * len(parts)
                 if codes:
                     passed = model.value.probability(np.stack(codes)) >= model.value.threshold
                     for row, span in dict.fromkeys(o for o, p in zip(owners, passed) if p):

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+import numpy as np
+
 
 class Span(NamedTuple):
     start: int
@@ -11,6 +13,14 @@ class Span(NamedTuple):
     kind: str
 
 
+def apart(spans: list[Span], others: list[Span]) -> list[Span]:
+    """The ``spans`` that overlap none of the ``others``."""
+    starts, ends = (np.sort([getattr(s, side) for s in others]) for side in ("start", "end"))
+    reached = np.searchsorted(starts, [s.end for s in spans])
+    passed = np.searchsorted(ends, [s.start for s in spans], "right")
+    return [s for s, free in zip(spans, reached == passed) if free]
+
+
 def span_list(spans: list[Span], kinds: list[str]) -> str:
     """``kind:start:end`` by start, then by the order of ``kinds``, joined by commas."""
     return ",".join(f"{s.kind}:{s.start}:{s.end}" for s in sorted(spans, key=lambda s: (s.start, kinds.index(s.kind), s.end)))

@@ -86,6 +86,14 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
+def character_places(data: np.ndarray) -> np.ndarray:
+    """Byte positions where the characters of UTF-8 data begin, and its end.
+
+    The array turns a character's number into its byte, and a search in it does the reverse.
+    """
+    return np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+
+
 def split_words(texts: pa.Array, lower: bool = False) -> Words:
     """Words of a string column; ``lower`` folds A-Z to a-z first."""
     data, offsets = text_bytes(texts)

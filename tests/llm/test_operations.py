@@ -77,6 +77,23 @@ def test_neighbours_skip_unusable_vectors_and_break_ties_by_id(spark):
     assert [(r.rank, r.vec_id, r.score) for r in found] == [(1, 2, 1.0), (2, 3, 1.0)]
 
 
+def test_queries_find_all_candidates_if_these_are_few(spark):
+    rows = [(k, [RNG.gauss(0, 1) for _ in range(24)]) for k in range(15)]
+    table = spark.createDataFrame(rows + rows[3:5] * 30, "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, F.col("vec_id") == 0).collect()
+    score = {k: sum(a * b for a, b in zip(rows[0][1], v)) for k, v in rows[1:]}
+    assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"])] == sorted(score, key=lambda k: -score[k])
+
+
+def test_words_that_stand_beside_one_person_are_masked(spark):
+    # Made-up names and addresses. One address stands in every text, so nothing gives it away.
+    rows = [(k, " ".join(RNG.choices(WORDS, k=30)) + (" Zorblatt ann@example.com " if k % 10 == 0 else " ") + " ".join(RNG.choices(WORDS, k=30))
+             + " write to us at info@example.com") for k in range(200)]
+    found = {r.doc_id: r for r in private_data.sanitised(documents(spark, rows)).collect()}
+    assert all(("[TERM] [EMAIL]" in r.text) == (k % 10 == 0) for k, r in found.items())
+    assert all(r.text.endswith("write to us at [EMAIL]") for r in found.values())
+
+
 def test_personal_data_and_secrets_are_masked(spark):
     # Made-up personal data and credentials.
     text = "é mail a.b@x.example.com, 10.0.0.1, 999.1.1.1, +1 (555) 010-0000 or 4111111111111111 token = abcdefgh1 AKIAABCDEFGHIJKL12"
