@@ -40,8 +40,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
     A document is taken once for each pass of the mix that holds its first word.
     """
-    taken = mixing.mixed_schedule(docs).where("start = 0 and words > 0").groupBy("doc_id").agg(F.count("*").alias("times"))
-    repeated = docs.join(taken, "doc_id").withColumn("time", F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))))
+    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    taken = (mixing.mixed_schedule(keyed.select(F.col("row_key").alias("doc_id"), "source", "text")).where("start = 0 and words > 0")
+             .groupBy(F.col("doc_id").alias("row_key")).agg(F.count("*").alias("times")))
+    repeated = keyed.join(taken, "row_key").withColumn("time", F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))))
     return repeated.select(docs.columns)
 
 
