@@ -5,7 +5,8 @@ nodes by another order of their signature. Nodes that agree in its first values
 share a region; within it, a node's candidates are the neighbours in sorted
 order, which are those with the longest common prefix: all others in a small
 region, ever more similar ones in a crowded region. Candidates become links only
-if their full sets are similar enough, and links form groups.
+if their full sets are similar enough, and links form groups. Crowded regions
+that still hold several groups are then compared in full, block by block.
 """
 
 from __future__ import annotations
@@ -20,13 +21,14 @@ from pyspark.sql import functions as F
 from quotelake.llm.components import compose, connected_components, relabel
 from quotelake.llm.tables import arrow_stage, distributed, key_filter, may_hold
 from quotelake.llm.words import Words, mix, slices, spans_hash, split_words
-from quotelake.session import cut_lineage
+from quotelake.session import cut_lineage, ship_package
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 TREES = 24
 PREFIX = 5
 NEIGHBOURS = 4
+BLOCK_NODES = 256
 
 
 def shingle_sets(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -120,26 +122,88 @@ def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.where(100 * common >= SIMILARITY_PERCENT * (F.size("set_a") + F.size("set_b") - common)).drop("set_a", "set_b")
 
 
+def block_links(rows: pa.Table) -> pa.Table:
+    """Similar pairs that join the groups (``label``) of two blocks, one for each two groups that meet.
+
+    Rows of block ``low`` are compared with all rows until one group is left.
+    """
+    label, block, low = (rows[c].to_numpy() for c in ("label", "block", "low"))
+    sets = rows["shingles"].combine_chunks()
+    sizes = sets.value_lengths().to_numpy().astype(np.int64)
+    first = np.cumsum(sizes) - sizes
+    shingles = np.unique(sets.flatten().to_numpy(), return_inverse=True)[1]
+    held = np.zeros(len(shingles), np.int64)
+    group, links = label.copy(), []
+    for row in np.flatnonzero(block == low):
+        if (group == group[0]).all():
+            break
+        own = shingles[first[row]:first[row] + sizes[row]]
+        held[own] = 1
+        common = np.add.reduceat(held[shingles], first)
+        held[own] = 0
+        near = 100 * common >= SIMILARITY_PERCENT * (sizes[row] + sizes - common)
+        met = np.unique(group[near & (group != group[row])])
+        links += [(group[row], other) for other in met]
+        group[np.isin(group, met)] = group[row]
+    return pa.table(dict(zip("ab", np.array(links, np.int64).reshape(-1, 2).T)))
+
+
+def crowded_links(nodes: DataFrame, sets: DataFrame, most: int, block_nodes: int = BLOCK_NODES) -> DataFrame:
+    """Links (``a``, ``b``) between groups (``label``) that share a region of more than ``most`` nodes.
+
+    Every two nodes of such a region that are in different groups are compared.
+    A region is dealt out as a grid of blocks. Its largest group comes last and
+    its blocks meet only those of the others.
+    """
+    ship_package(nodes.sparkSession)
+    keys = ["tree", "region"]
+    rows = nodes.select("node", "label", F.posexplode("regions").alias(*keys))
+    several = (rows.groupBy(*keys).agg(F.count("*").alias("n"), F.min("label").alias("least"), F.max("label").alias("last"))
+               .where((F.col("n") > most) & (F.col("least") < F.col("last"))).select(*keys))
+    rows = cut_lineage(rows.join(several, keys), "crowded-regions")
+    sizes = (rows.groupBy(*keys, "label").count().groupBy(*keys)
+             .agg(F.sum("count").alias("n"), F.max(F.struct("count", "label")).alias("main"))
+             .select(*keys, F.col("main.label").alias("main"), F.ceil((F.col("n") - F.col("main.count")) / block_nodes).alias("others"),
+                     F.ceil(F.col("main.count") / block_nodes).alias("mains")))
+    place, is_main = F.xxhash64("node"), F.col("label") == F.col("main")
+    dealt = rows.join(sizes, keys).select(
+        *keys, "node", "label",
+        F.when(is_main, F.col("others") + F.pmod(place, "mains")).otherwise(F.pmod(place, "others")).alias("block"),
+        F.when(is_main, F.col("others")).otherwise(F.col("others") + F.col("mains")).alias("meets"))
+    blocks = dealt.join(sets, "node").withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("meets") - 1))).select(
+        *keys, F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "label", "shingles")
+    return blocks.groupBy(*keys, "low", "high").applyInArrow(block_links, "a long, b long")
+
+
 def linked_nodes(nodes: DataFrame, hubs: DataFrame, sets: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
     """Groups (``node``, ``component``) of nodes joined by similar candidate pairs.
 
-    A pair is compared unless its nodes are connected already. To spare large
-    groups most comparisons, first each node meets one hub of its regions; then
-    its neighbours in other groups count, each two groups first through one pair.
+    All pairs that share a region are candidates. A pair is compared unless its
+    nodes are connected already. To spare large groups most comparisons, first
+    each node meets one hub of its regions; then its neighbours in other groups
+    count, each two groups first through one pair; then all that is left of
+    regions too crowded for neighbours to cover.
     """
+
+    def grouped() -> DataFrame:
+        return nodes.drop("label").join(labels, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component")
+
+    def merged() -> DataFrame:
+        fresh = joined.join(labels.select("node"), "node", "left_anti")
+        return cut_lineage(compose([labels, joined]).union(fresh.select("node", "component")), "groups")
+
     first = hubs.where("fits").groupBy("b").agg(F.min("a").alias("a"))
     labels = joined = connected_components(similar(first, sets))
-    grouped = nodes.drop("label").join(labels, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component")
-    left = cut_lineage(tree_pairs(grouped, neighbours).select(
+    left = cut_lineage(tree_pairs(grouped(), neighbours).select(
         F.least("p", "q").alias("a"), F.greatest("p", "q").alias("b"), F.struct("a", "b").alias("pair")), "open-pairs")
     for one_each in (True, False):
         chosen = left.groupBy("a", "b").agg(F.min("pair").alias("pair")) if one_each else cut_lineage(
             relabel(left, joined).where("a <> b"), "open-pairs")
         ends = chosen.select(F.col("a").alias("p"), F.col("b").alias("q"), "pair.*")
         joined = connected_components(similar(ends, sets).select(F.col("p").alias("a"), F.col("q").alias("b")))
-        fresh = joined.join(labels.select("node"), "node", "left_anti")
-        labels = cut_lineage(compose([labels, joined]).union(fresh.select("node", "component")), "groups")
-    return labels
+        labels = merged()
+    joined = connected_components(crowded_links(grouped(), sets, neighbours + 1))
+    return merged()
 
 
 def near_duplicate_groups(df: DataFrame, shingle_words: int = SHINGLE_WORDS, trees: int = TREES, prefix: int = PREFIX) -> DataFrame:

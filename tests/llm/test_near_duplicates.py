@@ -37,6 +37,20 @@ def test_groups_equal_all_pairs(spark):
         assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == groups(texts, size)
 
 
+def test_copies_edited_separately_join_their_original(spark):
+    # Each copy is similar to the original (0.82), but not to the other copies (0.68).
+    rng = random.Random(3)
+    original = [f"w{k}" for k in range(200)]
+    texts = [(5000, " ".join(original))]
+    for copy in range(1000):
+        words = list(original)
+        for place in rng.sample(range(200), 19):
+            words[place] = f"edit{copy}x{place}"
+        texts.append((copy, " ".join(words)))
+    found = near_duplicate_groups(spark.createDataFrame(texts, "doc_id long, text string"), 1).collect()
+    assert {r.component_id for r in found} == {0} and [r.doc_id for r in found if r.kept] == [0]
+
+
 def test_empty_table_and_repeated_rows(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicate_groups(empty).collect() == []
