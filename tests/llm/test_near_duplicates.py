@@ -3,7 +3,7 @@
 import random
 
 from quotelake.llm.components import connected_components
-from quotelake.llm.near_duplicates import near_duplicate_groups
+from quotelake.llm.near_duplicates import linked_nodes, near_duplicate_groups, tree_pairs
 
 
 def groups(texts, size):
@@ -51,6 +51,16 @@ def test_copies_edited_separately_join_their_original(spark):
     assert {r.component_id for r in found} == {0} and [r.doc_id for r in found if r.kept] == [0]
 
 
+def test_a_node_meets_the_first_of_each_of_its_regions(spark):
+    # Node 30 is unlike the first of region 7 and equal to the first of region 8, with six others between them.
+    rows = [(1, [7, 101], [0, 0]), (2, [102, 8], [0, 0]), *((k, [200 + k, 8], [0, k]) for k in range(10, 16)), (30, [7, 8], [1, 99])]
+    nodes = spark.createDataFrame([(n, 10, n, r, o) for n, r, o in rows],
+                                  "node long, n_shingles long, label long, regions array<long>, orders array<long>")
+    sets = spark.createDataFrame([(n, [100 * (2 if n == 30 else n) + k for k in range(10)]) for n, _, _ in rows], "node long, shingles array<long>")
+    found = linked_nodes(nodes, tree_pairs(nodes, 0), sets).where("node in (2, 30)")
+    assert {r.node: r.component for r in found.collect()} == {2: 2, 30: 2}
+
+
 def test_empty_table_and_repeated_rows(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicate_groups(empty).collect() == []
