@@ -7,6 +7,11 @@ import corpus_pipeline
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
 
+def test_equal_rows_share_their_passes_of_the_mix(spark):
+    rows = spark.createDataFrame([(1, "a b c", "x", "s", 5)] * 3, SCHEMA)
+    assert corpus_pipeline.mix_sources(spark, rows, "").count() == 3
+
+
 def test_stages_keep_clean_documents_once_and_stand_an_empty_table(spark, tmp_path):
     rng = random.Random(9)
     long, longer, unnamed = (" ".join(f"word{rng.randrange(400)}" for _ in range(n)) for n in (200, 3000, 300))
