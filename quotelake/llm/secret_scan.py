@@ -10,6 +10,7 @@ long string in every text.
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -29,7 +30,6 @@ MIN_CANDIDATE = 20
 TRAINING_FINDINGS = 3000
 MIN_RECALL = 0.95
 BEFORE, WIDTH = 16, 64  # characters of context, and of a window in all
-MIN_PROBABILITY = 0.9
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 _KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
@@ -93,6 +93,7 @@ class Network:
     slope: float = 1.0
     offset: float = 0.0
     threshold: float = 1.0
+    precision: float = 0.0  # share of secrets among the held-out windows that pass the threshold
 
     @classmethod
     def fresh(cls, width: int = 5, filters: int = 24) -> Network:
@@ -137,7 +138,8 @@ class Network:
             self.slope = max(0.01, self.slope - 0.05 * (error * margin).mean())
             self.offset -= 0.05 * error.mean()
         secrets = np.sort(self.probability(codes[labels > 0]))
-        self.threshold = max(MIN_PROBABILITY, secrets[int((1 - min_recall) * len(secrets))])
+        self.threshold = secrets[int((1 - min_recall) * len(secrets))]
+        self.precision = labels[self.probability(codes) >= self.threshold].mean()
 
 
 def labelled_windows(df: DataFrame) -> DataFrame:
@@ -172,6 +174,7 @@ def train(df: DataFrame, training_findings: int = TRAINING_FINDINGS, min_recall:
     plain[:, :BEFORE] = 0  # also learn from the string alone, since the patterns already use what stands before it
     network.fit(np.concatenate([codes[~held], plain]), np.tile(labels[~held], 2))
     network.calibrate(codes[held], labels[held], min_recall)
+    logging.getLogger(__name__).info("threshold %.3f, held-out precision %.3f", network.threshold, network.precision)
     return network
 
 

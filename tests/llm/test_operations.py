@@ -6,6 +6,7 @@ import os
 import random
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from quotelake.llm import language, mixing, neighbours, packing, private_data, quality, secret_scan, substrings, warc
@@ -106,6 +107,14 @@ def test_personal_data_and_secrets_are_masked(spark):
     assert (found[1].n_assign, found[1].n_access, found[1].n_hex) == (1, 1, 0) and found[2].text is None
 
 
+def test_threshold_keeps_the_wanted_recall():
+    rng = np.random.default_rng(1)
+    codes, labels = rng.integers(33, 127, (400, secret_scan.WIDTH)).astype(np.uint8), np.arange(400) % 2.0
+    network = secret_scan.Network.fresh()
+    network.calibrate(codes, labels, 0.95)
+    assert (network.probability(codes[labels > 0]) >= network.threshold).mean() >= 0.95 and 0.4 < network.precision < 0.7
+
+
 def test_languages_and_quality(spark):
     rows = [(k, " ".join(RNG.choices(["the", "and", "house", "with"] if k % 2 else ["der", "und", "haus", "mit"], k=40)), "en" if k % 2 else "de")
             for k in range(40)] + [(90, None, "en"), (91, "12 3", None)]
