@@ -10,6 +10,8 @@ over by best fit.
 from __future__ import annotations
 
 import base64
+import json
+import os
 from collections.abc import Iterator
 from functools import cache
 
@@ -32,12 +34,17 @@ TOKENS_PER_TASK = 1 << 26
 
 @cache
 def tokenizer(rank_file: str):
-    """The byte-level BPE of a rank file; a Python worker keeps it for its later tasks."""
+    """The byte-level BPE of a rank file; a Python worker keeps it for its later tasks.
+
+    Special tokens are those of the ``.json`` vocabulary beside the rank file.
+    """
     import tiktoken
 
     with open(rank_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("packing", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    with open(os.path.splitext(rank_file)[0] + ".json", encoding="utf-8") as vocabulary:
+        special = {token["content"]: token["id"] for token in json.load(vocabulary)["added_tokens"]}
+    return tiktoken.Encoding("packing", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 def token_pieces(df: DataFrame, rank_file: str, capacity: int = CAPACITY) -> DataFrame:
@@ -54,7 +61,7 @@ def token_pieces(df: DataFrame, rank_file: str, capacity: int = CAPACITY) -> Dat
         for batch in slices(batches):
             rows: list[tuple] = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = np.append(bpe.encode_to_numpy(text or ""), SEPARATOR_ID).astype("<u4")
+                ids = np.append(bpe.encode_to_numpy(text or "", allowed_special="all"), SEPARATOR_ID).astype("<u4")
                 edges = [0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
                 rows += [(doc_id, k, a, b - a, ids[a:b].tobytes()) for k, (a, b) in enumerate(zip(edges, edges[1:]))]
             yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()))],

@@ -62,6 +62,12 @@ def test_packing_keeps_every_token_once(spark):
     assert len(filled) <= -(-sum(filled.values()) // 2048) + 1
 
 
+def test_special_tokens_in_texts_are_one_token(spark):
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    piece = packing.token_pieces(documents(spark, [(1, "x<|endoftext|>y")]), ranks).first()
+    assert np.frombuffer(piece.ids, "<u4").tolist()[1::2] == [50256, 0] and piece.length == 4
+
+
 def test_mix_takes_each_sources_target(spark):
     rows = mixing.mixed_schedule(documents(spark)).groupBy("doc_id", "source", "size", "target").agg(F.sum("words").alias("taken")).collect()
     assert {r.doc_id: r["size"] for r in rows} == {i: len(words(t)) for i, t in TEXTS}
