@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm.tables import arrow_stage, distributed
+from quotelake.llm.tables import arrow_stage, distributed, row_schema
 from quotelake.llm.words import _LOWER, slices, text_bytes
 
 BUCKETS = 8192
@@ -90,8 +90,8 @@ def identify_languages(df: DataFrame, training: DataFrame) -> DataFrame:
     """
     model = distributed(df, train(training))
     rest = df.drop("lang_pred", "score", "ambiguous")
-    others = [f for f in rest.schema if f.name != "text"]
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in others] + ["lang_pred string, score double, ambiguous boolean"])
+    others = [c for c in rest.columns if c != "text"]
+    schema = row_schema(rest, others, {"lang_pred": "string", "score": "double", "ambiguous": "boolean"})
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         langs, codes, weights = model.value
@@ -108,7 +108,7 @@ def identify_languages(df: DataFrame, training: DataFrame) -> DataFrame:
             best, score = decode(margins, codes) if langs else (np.zeros(len(texts), int), np.zeros(len(texts)))
             found = [langs[k] if known else UNKNOWN for k, known in zip(best, named)]
             score = np.where(named, score, 0.0)
-            yield pa.record_batch([*(batch.column(f.name) for f in others), pa.array(found, pa.string()), pa.array(score),
-                                   pa.array(named & (score < AMBIGUOUS))], [*(f.name for f in others), "lang_pred", "score", "ambiguous"])
+            yield pa.record_batch([*(batch.column(c) for c in others), pa.array(found, pa.string()), pa.array(score),
+                                   pa.array(named & (score < AMBIGUOUS))], [*others, "lang_pred", "score", "ambiguous"])
 
     return arrow_stage(rest, predict, schema)

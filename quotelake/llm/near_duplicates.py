@@ -84,6 +84,8 @@ def tree_pairs(nodes: DataFrame, neighbours: int) -> DataFrame:
     names = ["tree", "region", "node", "n_shingles", "label"]
     rows = nodes.select("node", "n_shingles", "label", F.posexplode(F.arrays_zip("regions", "orders")).alias("tree", "at")).select(
         "tree", F.col("at.regions").alias("region"), F.col("at.orders").alias("order"), *names[2:])
+    crowded = rows.groupBy("tree", "region").count().where(F.col("count") > NEIGHBOURS + 1).select("tree", "region", F.lit(True).alias("crowded"))
+    rows = rows.join(crowded, ["tree", "region"], "left")
     keys = ["tree", "region", "order", "node"]
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,7 +97,7 @@ def tree_pairs(nodes: DataFrame, neighbours: int) -> DataFrame:
             if neighbours:
                 rows = np.concatenate([before, new], axis=1)
                 first = before.shape[1]
-                found = [(rows[:, max(first, k) - k:rows.shape[1] - k], rows[:, max(first, k):]) for k in range(1, neighbours + 1)]
+                found = [(rows[:, max(first, k) - k:rows.shape[1] - k], rows[:, max(first, k):]) for k in range(1, min(neighbours, rows.shape[1] - 1) + 1)]
                 before = rows[:, -neighbours:]
             else:
                 starts = (new[:2] != np.concatenate([hub, new[:, :-1]], axis=1)[:2]).any(axis=0)
@@ -110,8 +112,9 @@ def tree_pairs(nodes: DataFrame, neighbours: int) -> DataFrame:
                 a, b = left[:, wanted], right[:, wanted]
                 yield pa.record_batch({"a": a[2], "b": b[2], "p": a[4], "q": b[4], "fits": fits[wanted]})
 
-    ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    return arrow_stage(ordered, pair, "a long, b long, p long, q long, fits boolean").distinct()
+    # Only crowded regions, whose groups meet again later, may be cut where one task's rows end.
+    dealt = rows.repartitionByRange("tree", "region", *(F.when(F.col("crowded"), F.col(c)) for c in keys[2:]))
+    return arrow_stage(dealt.sortWithinPartitions(*keys), pair, "a long, b long, p long, q long, fits boolean").distinct()
 
 
 def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:

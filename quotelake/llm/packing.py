@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm.tables import arrow_stage, distributed, stored
+from quotelake.llm.tables import arrow_stage, distributed, row_schema, stored
 from quotelake.llm.words import slices
 
 CAPACITY = 2048
@@ -47,6 +47,22 @@ def tokenizer(rank_file: str):
     return tiktoken.Encoding("packing", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+@cache
+def vocabulary(rank_file: str):
+    """The same vocabulary in a slower tokeniser that takes texts of any kind."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(os.path.splitext(rank_file)[0] + ".json")
+
+
+def token_ids(text: str, rank_file: str) -> np.ndarray:
+    """The ids of a text. The fast tokeniser refuses some texts, such as a million spaces."""
+    try:
+        return tokenizer(rank_file).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.array(vocabulary(rank_file).encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def token_pieces(df: DataFrame, rank_file: str, capacity: int = CAPACITY) -> DataFrame:
     """Tokenise documents by a byte-level BPE rank file and cut those longer than ``capacity``.
 
@@ -57,11 +73,10 @@ def token_pieces(df: DataFrame, rank_file: str, capacity: int = CAPACITY) -> Dat
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = tokenizer(rank_file)
         for batch in slices(batches):
             rows: list[tuple] = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = np.append(bpe.encode_to_numpy(text or "", allowed_special="all"), SEPARATOR_ID).astype("<u4")
+                ids = np.append(token_ids(text or "", rank_file), SEPARATOR_ID).astype("<u4")
                 edges = [0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
                 rows += [(doc_id, k, a, b - a, ids[a:b].tobytes()) for k, (a, b) in enumerate(zip(edges, edges[1:]))]
             yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()))],
@@ -177,7 +192,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, tokens_per_task: in
         sequence += TaskContext.get().partitionId() << 32
         yield from table.append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset)).to_batches(10_000)
 
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema] + ["sequence_id long", "offset long"])
+    schema = row_schema(rest, rest.columns, {"sequence_id": "long", "offset": "long"})
     dealt = rest.repartition(max(1, round(total / tokens_per_task)), *keys[1:] or keys).sortWithinPartitions(*keys)
     return arrow_stage(dealt, pack, schema)
 

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.llm.spans import Span, apart, masked, span_list
-from quotelake.llm.tables import arrow_stage, distributed, key_filter, may_hold
-from quotelake.llm.words import character_places, mix, slices, spans_hash, split_words, text_bytes
+from quotelake.llm.tables import arrow_stage, distributed, key_filter, may_hold, row_schema
+from quotelake.llm.words import character_places, covered_words, mix, slices, spans_hash, split_words, text_bytes
 from quotelake.session import cut_lineage
 
 KINDS = ["email", "ip", "card", "phone", "term"]
@@ -135,11 +135,6 @@ def revealing_terms(df: DataFrame) -> DataFrame:
     return cut_lineage(revealing.groupBy("term").agg(F.max("share").alias("share")), "revealing-terms")
 
 
-def covered_words(begins: np.ndarray, ends: np.ndarray, n: int) -> np.ndarray:
-    """Which of ``n`` words lie in one of the ranges ``begin .. end-1``."""
-    return np.cumsum(np.bincount(begins, minlength=n + 1) - np.bincount(ends, minlength=n + 1))[:n] > 0
-
-
 def sanitised(df: DataFrame) -> DataFrame:
     """Replace ``text`` by its masked form and add ``n_email``, ``n_ip``, ``n_card``, ``n_phone``, ``base_spans`` and ``spans``.
 
@@ -155,8 +150,7 @@ def sanitised(df: DataFrame) -> DataFrame:
     filters = distributed(df, (low, high) if low.any() else None)
     added = [*(f"n_{kind}" for kind in KINDS[:4]), "base_spans", "spans"]
     rest = df.drop(*added)
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema]
-                       + [f"{c} long" for c in added[:4]] + ["base_spans string, spans string"])
+    schema = row_schema(rest, rest.columns, dict.fromkeys(added[:4], "long") | dict.fromkeys(added[4:], "string"))
 
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.catalog import read_table
-from quotelake.llm import language, mixing, near_duplicates, neighbours, packing, private_data, quality, secret_scan, substrings, warc
+from quotelake.llm import (benchmark_overlap, language, mixing, near_duplicates, neighbours, packing, phrases, private_data, quality, secret_scan,
+                           substrings, warc)
 from quotelake.llm.tables import text_digest
 
 TOKENIZER = "byte_bpe_50k.tiktoken"
@@ -75,3 +76,16 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     return neighbours.nearest_neighbours(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def word_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 strongest phrases of each language among all documents."""
+    return phrases.collocations(read_table(spark, root, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents hold passages of benchmark items, and of which."""
+    found = benchmark_overlap.benchmark_overlaps(read_table(spark, root, "documents").select("doc_id", "text"), read_table(spark, root, "benchmark"))
+    return found.withColumn("item_ids", F.array_join("items", ",")).select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), text_digest("item_ids").alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"), "hit_spans")

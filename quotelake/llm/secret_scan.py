@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.llm.spans import Span, apart, masked, span_list
-from quotelake.llm.tables import arrow_stage, distributed
+from quotelake.llm.tables import arrow_stage, distributed, row_schema
 from quotelake.llm.words import character_places, slices, text_bytes
 from quotelake.session import cut_lineage
 
@@ -189,8 +189,7 @@ def without_secrets(df: DataFrame, training_findings: int = TRAINING_FINDINGS, m
     model = distributed(df, train(df, training_findings, min_recall))
     added = ["n_assign", "n_access", "n_hex", "base_spans", "spans"]
     rest = df.drop(*added)
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema]
-                       + ["n_assign long, n_access long, n_hex long, base_spans string, spans string"])
+    schema = row_schema(rest, rest.columns, dict.fromkeys(added[:3], "long") | dict.fromkeys(added[3:], "string"))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

@@ -16,9 +16,22 @@ FILTER_BITS = 1 << 27
 
 def arrow_stage(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
                 schema: str) -> DataFrame:
-    """``mapInArrow`` with this package importable on every executor."""
+    """``mapInArrow`` with this package importable on every executor, for columns of any name."""
     ship_package(df.sparkSession)
-    return df.mapInArrow(function, schema)
+    names = df.columns
+    if not any(set(name) & set("`.") for name in names):
+        return df.mapInArrow(function, schema)
+
+    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return function(batch.rename_columns(names) for batch in batches)
+
+    return df.toDF(*(f"column{k}" for k in range(len(names)))).mapInArrow(named, schema)
+
+
+def row_schema(df: DataFrame, columns: list[str], added: dict[str, str]) -> str:
+    """The schema of rows that hold ``columns`` of ``df`` and then the ``added`` ones; names may hold any character."""
+    types = {c: df.schema[c].dataType.simpleString() for c in columns} | added
+    return ", ".join(f"`{name.replace('`', '``')}` {kind}" for name, kind in types.items())
 
 
 def key_filter(keys: DataFrame, column: str, bits: int = FILTER_BITS) -> np.ndarray:

@@ -19,7 +19,6 @@ from quotelake.session import cut_lineage, run_dir, ship_package
 
 END = "\r\n\r\n"
 MAGIC = "WARC/1."
-BOUNDARY = END + MAGIC
 RECORDS_PER_FILE = 20_000
 
 
@@ -63,8 +62,13 @@ def header_field(name: str) -> Column:
 
 
 def record_candidates(spark: SparkSession, path: str) -> DataFrame:
-    """Everything between two record starts, real or not, with the length that it claims for a record."""
-    text = spark.read.option("lineSep", BOUNDARY).text(path).select(
+    """Everything between two record starts, real or not, with the length that it claims for a record.
+
+    The text that separates them cannot begin inside itself, so that a reader
+    finds it wherever its buffer ends. Values lack it; the first of a file is
+    what stands before its first record.
+    """
+    text = spark.read.option("lineSep", MAGIC).text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("seq"), "value")
     header = F.substring_index("value", END, 1)
@@ -74,15 +78,19 @@ def record_candidates(spark: SparkSession, path: str) -> DataFrame:
 
 
 def chain(candidates: pd.DataFrame) -> pd.DataFrame:
-    """Which record each candidate of one file belongs to, for those that are not a whole record of their own."""
+    """Which record each candidate of one file belongs to, for those that are not a whole record of their own.
+
+    A file whose records do not lead from its start to its end is an error.
+    """
     c = candidates.sort_values(["block", "seq"])
     size, n = c["size"].to_numpy(), len(c)
-    start = np.concatenate([[0], np.cumsum(size + len(BOUNDARY))])
+    start = np.concatenate([[0], np.cumsum(size + len(MAGIC))])
     claim = c["claim"].fillna(-1).to_numpy(np.int64)
-    after = start[:-1] + claim + len(BOUNDARY)
+    after = start[:-1] + claim + len(END) + len(MAGIC)
     at = np.searchsorted(start, after)
     linked = (claim >= 0) & (start[np.minimum(at, n)] == after)
-    jump = np.append(np.where(linked, at, n), n)
+    linked[0], at[0] = size[0] == 0, 1  # nothing may stand before the first record
+    jump = np.append(np.where(linked, at, np.arange(n)), n)
     reached = np.zeros(n + 1, bool)
     reached[0] = True
     while True:
@@ -91,20 +99,21 @@ def chain(candidates: pd.DataFrame) -> pd.DataFrame:
         if (more == reached).all() and (jump[jump] == jump).all():
             break
         reached, jump = more, jump[jump]
-    reached = reached[:n]
+    if not reached[n]:
+        raise ValueError(f"{c['file'].iloc[0]}: a record's length leads to no record after byte {start[np.flatnonzero(reached)[-1]]}")
+    reached, ids = reached[:n], c["seq"].to_numpy()
     owner = np.maximum.accumulate(np.where(reached, np.arange(n), 0))
-    inside = (start[:-1] == start[owner]) | (start[:-1] <= start[owner] + claim[owner])
-    alone = reached & (np.bincount(owner, weights=inside, minlength=n) == 1)
-    ids = c["seq"].to_numpy()
-    return pd.DataFrame({"seq": ids, "owner": pd.array(np.where(inside, ids[owner], -1))})[~alone]
+    alone = reached & (np.bincount(owner, minlength=n) == 1)
+    alone[0] = False
+    return pd.DataFrame({"seq": ids, "owner": np.where(owner > 0, ids[owner], -1)})[~alone]
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Records of WARC files: ``file``, ``header``, ``payload`` (binary) and common header fields.
 
-    A file whose chain breaks, because a length leads to no record, gives the
-    records up to there. An archive holds at most as many record starts as one
-    task can sort (24 bytes each).
+    A file whose chain breaks, because a length leads to no record, is an error.
+    An archive holds at most as many record starts as one task can sort (24
+    bytes each).
     """
     ship_package(spark)
     candidates = stored(record_candidates(spark, path), "record-candidates")
@@ -113,7 +122,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     whole = candidates.join(parts, "seq", "left_anti").select("file", "value")
     pieces = candidates.join(parts.where("owner >= 0"), "seq").groupBy("file", "owner").agg(
         F.array_sort(F.collect_list(F.struct("block", "seq", "value"))).alias("parts"))
-    records = whole.union(pieces.select("file", F.array_join("parts.value", BOUNDARY).alias("value")))
+    records = whole.union(pieces.select("file", F.array_join("parts.value", MAGIC).alias("value")))
     header = F.substring_index("value", END, 1)
     found = records.withColumn("header", header).withColumn("length", header_field("Content-Length").cast("int"))
     payload = F.substring(F.col("value").cast("binary"), F.octet_length("header") + len(END) + 1, F.col("length"))

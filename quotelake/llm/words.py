@@ -94,13 +94,29 @@ def character_places(data: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Words of a string column; ``lower`` folds A-Z to a-z first."""
+def text_hashes(texts: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each text; null counts as empty."""
+    data, offsets = text_bytes(texts)
+    return spans_hash(_BYTE_VALUES[data], offsets[:-1], offsets[1:])
+
+
+def byte_table(members: list[int] | range) -> np.ndarray:
+    """Which of the 256 bytes are ``members``."""
+    table = np.zeros(256, bool)
+    table[members] = True
+    return table
+
+
+def split_words(texts: pa.Array, lower: bool = False, separator: np.ndarray = _SEPARATOR) -> Words:
+    """Words of a string column; ``lower`` folds A-Z to a-z first.
+
+    ``separator`` tells which bytes stand between words.
+    """
     data, offsets = text_bytes(texts)
     if lower:
         data = _LOWER[data]
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~_SEPARATOR[data]
+    inside[1:-1] = ~separator[data]
     begins = inside[1:] & ~inside[:-1]
     begins[offsets] |= inside[1:][offsets]
     ends = inside[:-1] & ~inside[1:]
@@ -135,3 +151,8 @@ def covered(starts: np.ndarray, width: int, n: int) -> np.ndarray:
     """Which of ``n`` places lie in one of the ranges ``start .. start+width-1``."""
     depth = np.bincount(starts, minlength=n + 1)[:n + 1] - np.bincount(starts + width, minlength=n + 1)[:n + 1]
     return np.cumsum(depth)[:n] > 0
+
+
+def covered_words(begins: np.ndarray, ends: np.ndarray, n: int) -> np.ndarray:
+    """Which of ``n`` words lie in one of the ranges ``begin .. end-1``."""
+    return np.cumsum(np.bincount(begins, minlength=n + 1) - np.bincount(ends, minlength=n + 1))[:n] > 0

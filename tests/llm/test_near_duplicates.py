@@ -73,3 +73,19 @@ def test_components_of_a_path(spark):
     random.Random(2).shuffle(ids)
     found = connected_components(spark.createDataFrame(list(zip(ids, ids[1:])), "a long, b long"))
     assert {r.component for r in found.collect()} == {0} and found.count() == 20
+
+
+def test_more_partitions_than_rows(spark):
+    # Without adaptive execution every partition stays, most with one row or none.
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "60"}
+    before = {name: spark.conf.get(name) for name in settings}
+    base = [f"w{k}" for k in range(100)]
+    texts = [(k, " ".join([*base[:96], *(f"x{k}y{j}" for j in range(4))])) for k in range(4)]
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = near_duplicate_groups(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert {r.component_id for r in found} == {0} and len(found) == 4

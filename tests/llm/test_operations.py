@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from quotelake.llm import language, mixing, neighbours, packing, private_data, quality, secret_scan, substrings, warc
@@ -51,6 +52,26 @@ def test_archives_round_trip_with_record_starts_inside_payloads(spark):
         assert found[i].refers_to == {3: 2, 4: 1}.get(i)
 
 
+def test_no_page_is_lost_where_line_breaks_meet_a_read_buffer(spark):
+    pages = spark.range(60_000).select(F.col("id").alias("page_id"), F.lit("u").alias("url"), F.when(
+        F.col("id") % 2 == 0, F.concat(F.lit("page "), "id", F.repeat(F.lit("\r\n"), (F.col("id") % 5 + 1).cast("int")))).alias("html"))
+    expected = pages.select("page_id", F.coalesce(F.length("html"), F.lit(0)).cast("long").alias("payload_bytes"),
+                            F.when((F.col("page_id") % 2 == 0) | (F.col("page_id") == 1), "response").otherwise("revisit").alias("record_type"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for size in (before, "300000b"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        found = warc.archived_pages(pages).select(expected.columns)
+        assert found.count() == 60_000 and found.exceptAll(expected).isEmpty()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_a_broken_archive_is_an_error(spark, tmp_path):
+    record = "WARC/1.1\r\nWARC-Type: response\r\nContent-Length: {}\r\n\r\nabc\r\n\r\n"
+    (tmp_path / "cut.warc").write_bytes((record.format(3) + record.format(2) + record.format(3)).encode())
+    with pytest.raises(Exception, match="leads to no record"):
+        warc.read_records(spark, str(tmp_path)).collect()
+
+
 def test_packing_keeps_every_token_once(spark):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     rows = packing.packed_documents(documents(spark), ranks).collect()
@@ -68,6 +89,16 @@ def test_special_tokens_in_texts_are_one_token(spark):
     assert np.frombuffer(piece.ids, "<u4").tolist()[1::2] == [50256, 0] and piece.length == 4
 
 
+def test_ids_equal_the_vocabularys_tokenizer(spark):
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    texts = [*TEXTS, (50, " " * 1_000_000), (51, "it's  12 + x\n\n\u2028é\t\t ok")]
+    found = {}
+    for r in packing.token_pieces(documents(spark, texts), ranks).orderBy("doc_id", "piece").collect():
+        found[r.doc_id] = found.get(r.doc_id, []) + np.frombuffer(r.ids, "<u4").tolist()
+    for i, text in texts:
+        assert found[i] == packing.vocabulary(ranks).encode(text or "", add_special_tokens=False).ids + [0]
+
+
 def test_mix_takes_each_sources_target(spark):
     rows = mixing.mixed_schedule(documents(spark)).groupBy("doc_id", "source", "size", "target").agg(F.sum("words").alias("taken")).collect()
     assert {r.doc_id: r["size"] for r in rows} == {i: len(words(t)) for i, t in TEXTS}
