@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quotelake.catalog import read_table
 from quotelake.functions.clock import EXCHANGE_TZ, exchange_day
-from quotelake.operators import market
+from quotelake.operators import backtest, market
 from quotelake.operators import ticks as T
 from quotelake.operators import turnover as TO
 from quotelake.operators import windows as W
@@ -216,6 +216,17 @@ def daily_signal_digest(spark: SparkSession, root: str, tz: str = EXCHANGE_TZ) -
                  F.count_if(kind == "turnover").alias("turnover_signals")))
 
 
+def alert_backtest(spark: SparkSession, root: str, horizon: int = backtest.HORIZON_SECONDS) -> DataFrame:
+    """Per day, kind of alert and direction: how often the price went on that way within ``horizon`` seconds."""
+    valid = cut_lineage(_window_ticks(spark, root), "window-ticks")
+    changes = W.fast_change_alerts(W.sliding_extremes(valid), "epoch_s").select(
+        F.lit("fast_change").alias("kind"), "name", "state", F.col("window_end").alias("raised"))
+    direction = F.when(F.col("direction") == 1, "rise").otherwise("fall")
+    streaks = T.streak_alerts(T.price_streaks(valid.select("partition", "offset", "name", "code", "epoch_s", "price"))).select(
+        F.lit("streak").alias("kind"), "name", direction.alias("state"), F.col("epoch_s").alias("raised"))
+    return backtest.judged_alerts(changes.union(streaks), valid, horizon)
+
+
 def late_tick_share(spark: SparkSession, root: str, tz: str = EXCHANGE_TZ) -> DataFrame:
     """Per trading day: valid ticks, ticks too late for all their windows under
     the 2-second watermark, and the late share, for tuning the allowed disorder."""

@@ -277,3 +277,27 @@ FROM dated
 WINDOW now AS (PARTITION BY code, day ORDER BY bar_start ROWS UNBOUNDED PRECEDING),
   earlier AS (PARTITION BY code, day ORDER BY bar_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 """
+
+ALERT_BACKTEST = FAST_CHANGE_ALERTS_BY_TIME.replace(
+    "SELECT * FROM rated WHERE state IS NOT NULL AND rate > 0.25", """
+, alerts AS (
+  SELECT 'fast_change' AS kind, name, state, window_start + 30 AS raised FROM rated WHERE state IS NOT NULL AND rate > 0.25
+  UNION ALL
+  SELECT 'streak', name, CASE WHEN direction = 1 THEN 'rise' ELSE 'fall' END, epoch_s FROM streak_alerts WHERE count > 4 AND rate > 0.3
+), moments AS (
+  SELECT DISTINCT name, raised FROM alerts
+), before AS (
+  SELECT name, raised, arg_max(price, (epoch_s, partition, "offset")) AS entry
+  FROM moments JOIN valid USING (name) WHERE epoch_s <= raised GROUP BY ALL
+), later AS (
+  SELECT name, raised, arg_max(price, (epoch_s, partition, "offset")) AS exit
+  FROM moments JOIN valid USING (name) WHERE epoch_s > raised AND epoch_s <= raised + 300 GROUP BY ALL
+), changes AS (
+  SELECT a.*, CASE WHEN entry <> 0 THEN (exit - entry) / entry * 100 END AS change
+  FROM alerts a LEFT JOIN before USING (name, raised) LEFT JOIN later USING (name, raised)
+)
+SELECT DATE '1970-01-01' + CAST(floor((raised + 28800) / 86400.0) AS INTEGER) AS day, kind, state,
+  count(*) AS alerts, count(change) AS judged,
+  count(*) FILTER (WHERE CASE WHEN state = 'rise' THEN change > 0 ELSE change < 0 END) AS hits, avg(change) AS mean_change
+FROM changes GROUP BY ALL
+""")

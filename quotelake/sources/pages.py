@@ -41,8 +41,10 @@ _ITEM_SCHEMA = "struct<" + ", ".join(
 
 
 def page_list(body: str = "body"):
-    """The raw element texts of ``data.list``, or null when there is none."""
-    return F.from_json(F.col(body), _BODY_SCHEMA)["data"]["list"]
+    """The raw element texts of ``data.list``, or null when there is none or the body holds more than one JSON value."""
+    # The parser stops after the first value; a second element shows whether other text follows.
+    values = F.from_json(F.concat(F.lit("["), F.col(body), F.lit(",true]")), "array<string>")
+    return F.when(F.size(values) == 2, F.from_json(F.col(body), _BODY_SCHEMA)["data"]["list"])
 
 
 def has_data(body: str = "body"):

@@ -1,11 +1,11 @@
 """Per-stock folds over a tick stream, in arrival order.
 
-Each stock's state is kept by ``applyInPandasWithState`` in the checkpointed
-state store. A micro-batch hands the function all of one stock's new ticks;
-they are sorted into arrival order ``(timestamp, partition, offset)`` and
-folded with NumPy in one vectorised pass that starts from the stored state.
-A micro-batch is bounded by the source's trigger limits, so a group is
-never more than one batch of one stock.
+A micro-batch hands the fold all of one stock's new ticks together with the
+stock's state; they are sorted into arrival order ``(timestamp, partition,
+offset)`` and folded with NumPy in one vectorised pass that starts from that
+state. A micro-batch is bounded by the source's trigger limits, so a group is
+never more than one batch of one stock. The new state is stored with the rows,
+in the folder of the batch (see ``runtime``).
 """
 
 from __future__ import annotations
@@ -14,11 +14,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotelake.functions.numbers import round_half_even_array
 from quotelake.session import ship_package
+from quotelake.streaming import runtime
 
 ARRIVAL = ["timestamp", "partition", "offset"]
 
@@ -32,6 +33,16 @@ TURNOVER_SCHEMA = ("partition int, offset long, name string, code string, price
 TURNOVER_STATE = "k long, shares double, first_volume double, prev_volume double"
 
 
+class State:
+    """A stock's state: what the last fold left (``get``) and what this one leaves."""
+
+    def __init__(self, stored: tuple | None):
+        self.get, self.exists = stored, stored is not None
+
+    def update(self, value: tuple) -> None:
+        self.get = value
+
+
 def _ordered(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
     rows = pd.concat(list(pdfs), ignore_index=True)
     return rows.sort_values(ARRIVAL, kind="stable").reset_index(drop=True)
@@ -43,7 +54,7 @@ def _last_at_or_before(mask: np.ndarray) -> np.ndarray:
     return np.maximum.accumulate(idx) if len(idx) else idx
 
 
-def fold_streaks(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def fold_streaks(key, pdfs: Iterator[pd.DataFrame], state: State) -> Iterator[pd.DataFrame]:
     """Rising/falling runs: direction, moves since the run began, start price."""
     rows = _ordered(pdfs)
     p = rows["price"].to_numpy(dtype="float64")
@@ -75,7 +86,7 @@ def fold_streaks(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterat
         "run_start_price"]].iloc[:n]
 
 
-def fold_turnover(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def fold_turnover(key, pdfs: Iterator[pd.DataFrame], state: State) -> Iterator[pd.DataFrame]:
     """The original turnover fold: tick 1 passes through, tick 2 is -1, tick 3
     differences against tick 1, later ticks against the previous tick."""
     rows = _ordered(pdfs)
@@ -107,18 +118,57 @@ def fold_turnover(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Itera
     yield out
 
 
-def stream_price_streaks(ticks: DataFrame) -> DataFrame:
-    """Runs per stock over a stream of valid ticks (append mode)."""
-    ship_package(ticks.sparkSession)
-    cols = ticks.select("partition", "offset", "timestamp", "name", "code", "epoch_s", "price")
-    return cols.groupBy("name").applyInPandasWithState(
-        fold_streaks, STREAK_SCHEMA, STREAK_STATE, "append", GroupStateTimeout.NoTimeout)
-
-
-def stream_turnover_increments(inputs: DataFrame) -> DataFrame:
-    """Turnover increments per stock over a stream of turnover inputs."""
-    ship_package(inputs.sparkSession)
-    cols = inputs.select("partition", "offset", "timestamp", "name", "code", "price",
-                         "volume", "amount", "turnover_rate", "epoch_s")
-    return cols.groupBy("name").applyInPandasWithState(
-        fold_turnover, TURNOVER_SCHEMA, TURNOVER_STATE, "append", GroupStateTimeout.NoTimeout)
+class KeyedFold:
+    """A fold whose state goes on from micro-batch to micro-batch, per stock (``keys``).
+
+    With ``all_rows`` the rows of every batch stay, else only those of the last few.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, fold, schema: str, state: str, keys: tuple[str, ...] = ("name",),
+                 all_rows: bool = False):
+        self.spark, self.folder, self.fold, self.keys, self.all_rows = spark, folder, fold, list(keys), all_rows
+        self.columns = [part.split()[0] for part in schema.split(", ")]
+        carried = [f"next_{part}" for part in state.split(", ")]
+        self.carried = [part.split()[0] for part in carried]
+        self.schema = ", ".join([schema, *carried])
+        self.versions = runtime.StateVersions(spark)
+        ship_package(spark)
+
+    def __call__(self, ticks: DataFrame, batch_id: int) -> DataFrame:
+        """Fold the ticks of one micro-batch and return its rows."""
+        fold, keys, columns, carried = self.fold, self.keys, self.columns, self.carried
+
+        def step(key: tuple, rows: pd.DataFrame, before: pd.DataFrame) -> pd.DataFrame:
+            state = State(tuple(before[carried].iloc[0]) if len(before) else None)
+            out = pd.concat(fold(key[-1:], iter([rows]), state)) if len(rows) else pd.DataFrame(columns=columns)
+            n = len(out)  # the row after the last holds the state
+            out = out.convert_dtypes(convert_string=False, convert_floating=False).reset_index(drop=True).reindex(range(n + 1))
+            for name, value in [*zip(keys, key), *zip(carried, state.get)]:
+                out.loc[n, name] = value
+            return out[[*columns, *carried]]
+
+        previous = runtime.latest_before(self.spark, self.folder, batch_id)
+        states = runtime.read_version(self.spark, self.folder, previous, self.schema).where("offset is null").select(*keys, *carried)
+        folded = ticks.groupBy(*keys).cogroup(states.groupBy(*keys)).applyInPandas(step, self.schema)
+        if self.all_rows:
+            runtime.write_version(folded, self.folder, batch_id)
+        else:
+            self.versions.write(folded, self.folder, batch_id)
+        return self._rows(runtime.read_version(self.spark, self.folder, batch_id, self.schema))
+
+    def _rows(self, folded: DataFrame) -> DataFrame:
+        return folded.where(F.col("offset").isNotNull()).select(self.columns)
+
+    def rows(self) -> DataFrame:
+        """The rows of all micro-batches (``all_rows``)."""
+        return self._rows(runtime.read_all_versions(self.spark, self.folder, self.schema))
+
+
+def streak_fold(spark: SparkSession, folder: str, **options) -> KeyedFold:
+    """Runs per stock over valid ticks."""
+    return KeyedFold(spark, folder, fold_streaks, STREAK_SCHEMA, STREAK_STATE, **options)
+
+
+def turnover_fold(spark: SparkSession, folder: str, **options) -> KeyedFold:
+    """Turnover increments per stock over turnover inputs."""
+    return KeyedFold(spark, folder, fold_turnover, TURNOVER_SCHEMA, TURNOVER_STATE, **options)

@@ -18,8 +18,8 @@ Each micro-batch (in ``foreachBatch``):
    stores the still-open windows and the new mark.
 
 All stored state is one folder per batch id (see ``runtime``), so a
-retried batch rewrites the same folders. When the input has ended for good,
-``finish`` emits the windows that are still open.
+retried batch rewrites the same folders. When the input has ended for good, the
+last call (``ended``) emits the windows that are still open.
 """
 
 from __future__ import annotations
@@ -92,7 +92,7 @@ class WindowAlertJob:
         return W.fast_change_alerts(_extremes(windows, self.size), self.direction_by,
                                     self.threshold)
 
-    def __call__(self, ticks: DataFrame, batch_id: int) -> None:
+    def __call__(self, ticks: DataFrame, batch_id: int, ended: bool = False) -> None:
         spark = self.spark
         prev = runtime.latest_before(spark, self._path("open"), batch_id)
         opened = runtime.read_version(spark, self._path("open"), prev, OPEN_SCHEMA)
@@ -120,7 +120,9 @@ class WindowAlertJob:
                  .where(~W.window_closed(F.col("window_start"), F.col("watermark"), self.size)))
         merged = _merge(opened.unionByName(_partials(pairs))).cache()
 
-        if newest is None or newest.prior is None:
+        if ended:
+            closed_now = F.lit(True)
+        elif newest is None or newest.prior is None:
             closed_now = F.lit(False)
         else:
             closed_now = F.col("window_start") + self.size <= F.lit(newest.prior - self.disorder)
@@ -134,17 +136,11 @@ class WindowAlertJob:
         merged.unpersist()
         marked.unpersist()
 
-    def finish(self) -> None:
-        """End of input: emit every window still open."""
-        last = (runtime.batch_versions(self.spark, self._path("open")) or [None])[-1]
-        opened = runtime.read_version(self.spark, self._path("open"), last, OPEN_SCHEMA)
-        self._alerts(opened).write.mode("overwrite").parquet(self._path("final_alerts"))
-
     def alerts(self) -> DataFrame:
-        emitted = runtime.read_all_versions(self.spark, self._path("alerts"), ALERT_SCHEMA)
-        if not runtime.exists(self.spark, self._path("final_alerts")):
-            return emitted
-        return emitted.unionByName(self.spark.read.schema(ALERT_SCHEMA).parquet(self._path("final_alerts")))
+        return runtime.read_all_versions(self.spark, self._path("alerts"), ALERT_SCHEMA)
+
+    def new_alerts(self, batch_id: int) -> DataFrame:
+        return runtime.read_version(self.spark, self._path("alerts"), batch_id, ALERT_SCHEMA)
 
     def late_ticks(self) -> DataFrame:
         return runtime.read_all_versions(self.spark, self._path("late"), LATE_SCHEMA)

@@ -6,6 +6,7 @@ import json
 import os
 
 from quotelake.operators.ingest import crawl_audit, dedup_crawl_quotes
+from quotelake.plans import ingest
 from quotelake.plans.ingest import land_snapshot_files
 from quotelake.sources.pages import flatten_pages
 from quotelake.sources.snapshots import parse_snapshot_lines, read_snapshot_files
@@ -105,3 +106,15 @@ def test_daily_report_from_landed_folders(spark, tmp_path):
     assert sorted(report.collect()) == sorted(expected.collect())
     returns = spark.read.parquet(str(tmp_path / "report" / "returns"))
     assert returns.count() == kept.where("price IS NOT NULL").select("name").distinct().count()
+
+
+def test_text_after_the_json_voids_a_page(spark, tmp_path):
+    """All jobs on pages agree: such a page is an error page without quotes."""
+    good = '{"data": {"list": [{"symbol": "SH600001", "name": "甲", "current": 10}], "list2": 1}}'
+    pages = [(1, 0, 1710120600, good + " \n"), (2, 0, 1710120700, good + " oops"), (2, 1, 1710120700, good + "," + good), (3, 0, 1710120800, good + "]")]
+    spark.createDataFrame(pages, "crawl_no int, page int, epoch_s long, body string").write.parquet(f"{tmp_path}/quote_pages.parquet")
+    root = str(tmp_path)
+    for job in (ingest.flatten_quote_pages, ingest.dedup_snapshot, ingest.land_crawl_pages):
+        assert [r.crawl_no for r in job(spark, root).collect()] == [1]
+    assert {r.crawl_no: r.stocks for r in ingest.crawl_coverage(spark, root).collect()} == {1: 1, 2: 0, 3: 0}
+    assert len(ingest.ingest_audit(spark, root).collect()) == 3

@@ -45,15 +45,13 @@ def test_stream_folds_equal_arrival_order_models(spark, tmp_path):
     stream = stream_table(spark, root, "tick_feed", max_files_per_trigger=1)
     rows = _valid_rows(spark, records)
 
-    out = jobs.run_price_streaks(stream, str(tmp_path / "streaks"))
-    got = {(r.partition, r.offset): (r.direction, r["count"], r.run_start_price, r.code)
-           for r in spark.read.parquet(out).collect()}
+    found = jobs.run_price_streaks(stream, str(tmp_path / "streaks"))
+    got = {(r.partition, r.offset): (r.direction, r["count"], r.run_start_price, r.code) for r in found.collect()}
     assert got == M.streaks(rows, M.arrival_order)
 
-    out = jobs.run_turnover_increments(stream, str(tmp_path / "turnover"))
+    found = jobs.run_turnover_increments(stream, str(tmp_path / "turnover"))
     inputs = [r.asDict() for r in TO.turnover_inputs(spark.createDataFrame(rows)).collect()]
-    got = {(r.partition, r.offset): (r.k, r.volume_delta, r.shares, r.score)
-           for r in spark.read.parquet(out).collect()}
+    got = {(r.partition, r.offset): (r.k, r.volume_delta, r.shares, r.score) for r in found.collect()}
     assert got == M.turnover(inputs, M.arrival_order)
 
 

@@ -41,6 +41,7 @@ CASES = {
     "code_name_history": (daily.code_name_history, daily_sql.CODE_NAME_HISTORY),
     "code_daily_summary": (daily.code_daily_summary, daily_sql.CODE_DAILY_SUMMARY),
     "intraday_bars": (ticks.intraday_bars, ticks_sql.MINUTE_BARS),
+    "alert_backtest": (ticks.alert_backtest, ticks_sql.ALERT_BACKTEST),
     "late_tick_share": (ticks.late_tick_share, ticks_sql.LATE_TICK_SHARE),
 }
 
