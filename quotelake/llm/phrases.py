@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +29,7 @@ TOP = 2000
 _BREAK = byte_table([*b".,;:!?", *range(0x0A, 0x0E)])
 _SEPARATOR = _BREAK | byte_table([9, 32])
 LEAF_KEYS, TRIE_KEYS = 1 << 16, 1 << 22
+TASK_STEP = 40_503  # tells the same key of different tasks apart
 
 
 class PhraseTrie:
@@ -120,13 +122,13 @@ class Phrases:
 
 
 def phrase_counts(texts: DataFrame, emitted: Callable[[Phrases], Iterator[np.ndarray]], min_count: int) -> DataFrame:
-    """``key`` and ``n`` of the phrases that ``emitted`` names in each slice, if they are frequent."""
+    """``key`` and count ``n`` of the phrases that ``emitted`` names in each slice, if they are frequent, and one ``task`` that met each."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = PhraseTrie()
 
         def run(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-            return pa.record_batch({"key": keys.view(np.int64), "n": counts})
+            return pa.record_batch({"key": keys.view(np.int64), "n": counts, "task": np.full(len(keys), TaskContext.get().partitionId())})
 
         for batch in slices(batches):
             for keys in emitted(Phrases(batch)):
@@ -134,8 +136,8 @@ def phrase_counts(texts: DataFrame, emitted: Callable[[Phrases], Iterator[np.nda
                 yield from (run(*part) for part in trie.spilled())
         yield from (run(*part) for part in trie.rest())
 
-    runs = arrow_stage(texts, count, "key long, n long")
-    return cut_lineage(runs.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count), "phrase-counts")
+    runs = arrow_stage(texts, count, "key long, n long, task long")
+    return cut_lineage(runs.groupBy("key").agg(F.sum("n").alias("n"), F.min("task").alias("task")).where(F.col("n") >= min_count), "phrase-counts")
 
 
 def frequent_phrases(df: DataFrame, min_count: int = MIN_COUNT, max_words: int = MAX_WORDS) -> tuple[DataFrame, DataFrame]:
@@ -170,33 +172,42 @@ def frequent_phrases(df: DataFrame, min_count: int = MIN_COUNT, max_words: int =
 
     long_counts = phrase_counts(texts, longer, min_count)
     counts = single_counts.union(pair_counts).union(long_counts)
-    wanted = distributed(df, key_filter(counts, "key"))
 
-    def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The texts of phrases that may be frequent, once for each task as far as memory allows."""
-        told = np.zeros(0, np.uint64)
-        for batch in slices(batches):
-            phrases = Phrases(batch)
-            words, linked = phrases.words, linked_pairs(phrases)
-            keys, spans = [], []
-            for n in range(1, max_words + 1):
-                starts = np.arange(len(words.hash)) if n == 1 else phrases.chains(linked, n)
-                own = phrases.keys(starts, n)
-                new = may_hold(wanted.value, own)
-                keys.append(own[new])
-                spans.append(np.stack([starts[new], starts[new] + n - 1]))
-            keys, at = np.unique(np.concatenate(keys), return_index=True)
-            new = told[np.minimum(np.searchsorted(told, keys), len(told) - 1)] != keys if len(told) else np.ones(len(keys), bool)
-            keys, (first, last) = keys[new], np.concatenate(spans, axis=1)[:, at[new]]
-            told = np.union1d(told, keys) if len(told) < TRIE_KEYS else keys
-            data = words.data.tobytes()
-            texts = [b" ".join(data[a:b].split()) for a, b in zip(words.start[first].tolist(), words.end[last].tolist())]
-            yield pa.record_batch({"key": keys.view(np.int64), "lang": batch.column("lang").take(pa.array(words.text[first])),
-                                   "phrase": pa.array(texts, pa.binary()).cast(pa.string())})
-
-    names = arrow_stage(texts, spelled, "key long, lang string, phrase string").dropDuplicates(["key"])
+    def spelled(keys: DataFrame, everywhere: bool) -> DataFrame:
+        """``lang`` and ``phrase`` of ``keys``, as found by the task of each or ``everywhere``."""
+        place = F.col("key") if everywhere else F.col("key").bitwiseXOR(F.col("task") * TASK_STEP)
+        wanted = distributed(df, key_filter(keys.select(place.alias("key")), "key"))
+
+        def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            told, mask = np.zeros(0, np.uint64), np.uint64(0 if everywhere else TaskContext.get().partitionId() * TASK_STEP)
+            for batch in slices(batches):
+                phrases = Phrases(batch)
+                words, linked = phrases.words, linked_pairs(phrases)
+                keys, spans = [], []
+                for n in range(1, max_words + 1):
+                    starts = np.arange(len(words.hash)) if n == 1 else phrases.chains(linked, n)
+                    own = phrases.keys(starts, n)
+                    new = may_hold(wanted.value, own ^ mask)
+                    keys.append(own[new])
+                    spans.append(np.stack([starts[new], starts[new] + n - 1]))
+                keys, at = np.unique(np.concatenate(keys), return_index=True)
+                new = ~np.isin(keys, told, assume_unique=True)
+                keys, (first, last) = keys[new], np.concatenate(spans, axis=1)[:, at[new]]
+                told = np.concatenate([told if len(told) < TRIE_KEYS else told[:0], keys])
+                data = words.data.tobytes()
+                texts = [b" ".join(data[a:b].split()) for a, b in zip(words.start[first].tolist(), words.end[last].tolist())]
+                yield pa.record_batch({"key": keys.view(np.int64), "lang": batch.column("lang").take(pa.array(words.text[first])),
+                                       "phrase": pa.array(texts, pa.binary()).cast(pa.string())})
+
+        found = arrow_stage(texts, spell, "key long, lang string, phrase string").dropDuplicates(["key"])
+        return cut_lineage(keys.join(found, "key").select("key", "lang", "phrase", F.col("n").alias("f")), "phrases")
+
+    names = spelled(counts, everywhere=False)
+    missing = cut_lineage(counts.join(names, "key", "left_anti"), "phrases-to-spell")
+    if not missing.isEmpty():  # texts were dealt to other tasks than before
+        names = names.union(spelled(missing, everywhere=True))
     totals = cut_lineage(texts.groupBy("lang").agg(F.sum(word_count()).alias("n")), "language-words")
-    return cut_lineage(names.join(counts, "key").select("lang", "phrase", F.col("n").alias("f")), "phrases"), totals
+    return names.drop("key"), totals
 
 
 def word_count() -> Column:

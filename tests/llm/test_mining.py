@@ -84,6 +84,8 @@ def test_collocations_equal_a_full_count(spark):
     for top in (2000, 7):
         found = phrases.collocations(table, min_count=6, top=top).collect()
         assert {tuple(r) for r in found} == strongest(rows, 6, top)
+    moved = table.repartition(F.when(F.rand() < 0.5, 1).otherwise(2))  # dealt out anew each time that it is read
+    assert {tuple(r) for r in phrases.collocations(moved, min_count=6).collect()} == strongest(rows, 6, 2000)
     assert phrases.collocations(table.limit(0)).collect() == []
 
 
