@@ -40,12 +40,19 @@ def trigram_counts(texts: pa.Array) -> np.ndarray:
 
 
 def codewords(n: int) -> np.ndarray:
-    """``n`` codewords of -1 and 1, rows of a Hadamard matrix without constant or repeated columns."""
+    """``n`` codewords of -1 and 1 that differ in so many bits that single wrong ones are outvoted.
+
+    Few languages get every way to split them in two, more get rows of a
+    Hadamard matrix of at least twice their number. Any two codewords differ in
+    half of the bits or more; from four languages on these are four at least.
+    """
+    if n <= 7:
+        splits = np.arange(1, 2 ** max(n - 1, 0))
+        return 1.0 - 2 * (splits >> np.arange(n)[:, None] & 1)
     matrix = np.ones((1, 1))
-    while len(matrix) < n:
+    while len(matrix) < 2 * n:
         matrix = np.block([[matrix, matrix], [matrix, -matrix]])
-    bits = matrix[:n] * matrix[:1]
-    return np.unique(bits[:, np.abs(bits.sum(axis=0)) < n] * 1.0, axis=1)
+    return np.unique(matrix[1:n + 1], axis=1)
 
 
 def train(df: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from quotelake.llm.tables import arrow_stage, distributed
 from quotelake.session import cut_lineage, ship_package
 
-TABLES = 12
-PROBES = 4
-AXES = 16
+# A query meets about TABLES * PROBES / (2 * AXES) of all rows, 62 %; vectors of fewer dimensions have fewer axes.
+TABLES = 16
+PROBES = 5
+AXES = 64
 BLOCK_ROWS = 8192
 BLOCK_QUERIES = 1024
 

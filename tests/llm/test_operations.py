@@ -123,6 +123,29 @@ def test_queries_find_all_candidates_if_these_are_few(spark):
     assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"])] == sorted(score, key=lambda k: -score[k])
 
 
+def test_hash_tables_find_most_neighbours_with_fewer_comparisons_than_a_scan(spark):
+    rng = np.random.default_rng(12)
+    vectors = rng.normal(0, 1, (3000, 64))
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, F.col("vec_id") % 20 == 0).collect()
+    score = vectors[::20] @ vectors.T
+    score[np.arange(150), np.arange(0, 3000, 20)] = -np.inf
+    best = np.argsort(-score, axis=1)[:, :20]
+    assert len(found) == 3000 and sum(r.vec_id in best[r.query_id // 20] for r in found) >= 0.9 * 3000
+    unit, met = vectors / np.linalg.norm(vectors, axis=1, keepdims=True), 0
+    for t in range(neighbours.TABLES):
+        filed = np.bincount(neighbours.nearest_axes(unit, t, 1, neighbours.AXES)[:, 0], minlength=128)
+        met += filed[neighbours.nearest_axes(unit[::20], t, neighbours.PROBES, neighbours.AXES)].sum()
+    assert met < 0.7 * 150 * 3000
+
+
+def test_codewords_outvote_a_wrong_bit():
+    for n in range(4, 20):
+        codes = language.codewords(n)
+        apart = [(codes[a] != codes[b]).sum() for a in range(n) for b in range(a)]
+        assert codes.shape[0] == n and min(apart) >= 4
+
+
 def test_words_that_stand_beside_one_person_are_masked(spark):
     # Made-up names and addresses. One address stands in every text, so nothing gives it away.
     rows = [(k, " ".join(RNG.choices(WORDS, k=30)) + (" Zorblatt ann@example.com " if k % 10 == 0 else " ") + " ".join(RNG.choices(WORDS, k=30))
