@@ -38,14 +38,14 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat or leave out documents so that sources approach their target weights.
 
-    A document is taken once for each pass of the mix that holds its first word;
-    equal rows share the passes of them all.
+    A document is taken once for each pass of the mix that holds its first word,
+    and the rows are in the order of the schedule. Equal rows share the passes of
+    them all.
     """
     keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "source", "text"))
-    taken = (mixing.mixed_schedule(keyed.select(F.col("row_key").alias("doc_id"), "source", "text")).where("start = 0 and words > 0")
-             .groupBy(F.col("doc_id").alias("row_key")).agg(F.count("*").alias("times")))
-    repeated = keyed.dropDuplicates(["row_key"]).join(taken, "row_key").withColumn("time", F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))))
-    return repeated.select(docs.columns)
+    taken = mixing.mixed_schedule(keyed.select(F.col("row_key").alias("doc_id"), "source", "text")).where("start = 0 and words > 0")
+    mixed = keyed.dropDuplicates(["row_key"]).join(taken.select(F.col("doc_id").alias("row_key"), "position"), "row_key")
+    return mixed.repartitionByRange("position", "row_key").sortWithinPartitions("position", "row_key").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
