@@ -16,8 +16,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Stream state (per-stock folds, copy removal) in RocksDB with changelog
-    # checkpoints: state larger than memory, incremental checkpoint uploads.
+    # State of windowed streams in RocksDB with changelog checkpoints: state
+    # larger than memory, incremental checkpoint uploads.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
