@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quotelake.catalog import read_table
 from quotelake.functions.clock import EXCHANGE_TZ
-from quotelake.operators import daily, market
+from quotelake.operators import daily, market, peers, volume
 from quotelake.session import cut_lineage, run_dir
 from quotelake.sources.snapshots import (
     order_snapshot_files,
@@ -95,6 +95,38 @@ def stock_risk_report(spark: SparkSession, root: str) -> DataFrame:
     return market.stock_risk(cut_lineage(market.crawl_changes(_quotes(spark, root)), "changes"))
 
 
+def turnover_strategy(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """What holding the ``n`` stocks with the strongest turnover growth would have earned, crawl after crawl."""
+    return market.turnover_strategy(cut_lineage(market.crawl_changes(_quotes(spark, root)), "changes"), n)
+
+
+def adjusted_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Each stock's daily prices, the close also adjusted for dividends and splits."""
+    return market.adjusted_prices(_quotes(spark, root))
+
+
+def stock_peers(spark: SparkSession, root: str, n: int = 10, min_common: int = 20) -> DataFrame:
+    """The ``n`` stocks whose price moved most like a stock's own, for each stock."""
+    return peers.stock_peers(market.crawl_changes(_quotes(spark, root)), n, min_common)
+
+
+def day_volume_forecast(spark: SparkSession, root: str, output: str | None = None, show: bool = True) -> DataFrame:
+    """At every crawl, how much of each stock will have been traded by the end of the day.
+
+    The forecasts are written to ``output``, a folder that must not exist yet (by
+    default one in the work folder). Their median error and that of the naive
+    forecast, which repeats the day before, lie in ``<output>-errors`` and are
+    printed with ``show``.
+    """
+    output = (output or run_dir(spark, "volume-forecast")).rstrip("/")
+    volume.volume_forecasts(cut_lineage(volume.day_volumes(_quotes(spark, root)), "volumes")).write.parquet(output)
+    forecasts = spark.read.parquet(output)
+    volume.forecast_errors(forecasts).write.parquet(f"{output}-errors")
+    if show:
+        spark.read.parquet(f"{output}-errors").show()
+    return forecasts.drop("naive")
+
+
 def session_daily_summary(spark: SparkSession, root: str, tz: str = EXCHANGE_TZ) -> DataFrame:
     """The daily stock summary over session ticks only (no lunch pause and
     nothing from 15:31 on), so after-close crawls do not move the return."""

@@ -193,3 +193,54 @@ SELECT code, arg_max(name, (day, crawl_no)) AS name, count(*) AS quotes,
   max((peak - price) / peak * 100) AS max_drawdown_pct
 FROM paired GROUP BY code
 """
+
+TURNOVER_STRATEGY = CRAWL_CHANGES.replace("name DESC) AS nth", "name DESC, turnover_rate DESC NULLS LAST) AS nth") + """
+, crawls AS (
+  SELECT day, crawl_no, row_number() OVER (ORDER BY day, crawl_no) AS crawl
+  FROM (SELECT DISTINCT day, crawl_no FROM ranked)
+), quoted AS (
+  SELECT crawl, code, price,
+    round(turnover_rate - lag(turnover_rate) OVER (PARTITION BY code, day ORDER BY crawl), 6) AS growth
+  FROM ranked JOIN crawls USING (day, crawl_no) WHERE nth = 1
+), moves AS (
+  SELECT b.crawl + 1 AS crawl, b.growth, coalesce((n.price - b.price) / b.price * 100, 0) AS move,
+    row_number() OVER (PARTITION BY b.crawl ORDER BY b.growth DESC NULLS LAST, b.code) AS place
+  FROM quoted b LEFT JOIN quoted n ON n.code = b.code AND n.crawl = b.crawl + 1
+), returns AS (
+  SELECT crawl, count(*) FILTER (growth > 0 AND place <= 5) AS held,
+    avg(move) FILTER (growth > 0 AND place <= 5) AS return_pct, avg(move) AS market_pct
+  FROM moves GROUP BY crawl
+), filled AS (
+  SELECT day, crawl_no, coalesce(held, 0) AS held, coalesce(return_pct, 0) AS return_pct, coalesce(market_pct, 0) AS market_pct
+  FROM crawls LEFT JOIN returns USING (crawl)
+)
+SELECT *, 1000 * product(1 + return_pct / 100) OVER so_far AS value,
+  1000 * product(1 + market_pct / 100) OVER so_far AS market_value
+FROM filled WINDOW so_far AS (ORDER BY day, crawl_no)
+"""
+
+ADJUSTED_PRICES = SNAPSHOT_QUOTES.rstrip() + """
+, days AS (
+  SELECT day, code, arg_min(price, (epoch_s, crawl_no, price, chg)) AS open, max(price) AS high, min(price) AS low,
+    arg_max(price, (epoch_s, crawl_no, price, chg)) AS close,
+    arg_max(price - chg, (epoch_s, crawl_no, price, chg)) AS prev_close
+  FROM snapshot_quotes WHERE price > 0 AND price - chg > 0 AND epoch_s <> 0 GROUP BY day, code
+), steps AS (
+  SELECT *, coalesce(lead(prev_close) OVER (PARTITION BY code ORDER BY day) / close, 1) AS step FROM days
+), factors AS (
+  SELECT * EXCLUDE (step), product(step) OVER (PARTITION BY code ORDER BY day DESC) AS factor FROM steps
+)
+SELECT *, close * factor AS adj_close FROM factors
+"""
+
+STOCK_PEERS = CRAWL_CHANGES + """
+, pairs AS (
+  SELECT a.code, b.code AS peer, count(*) AS common, round(corr(a.change, b.change), 6) AS correlation
+  FROM changes a JOIN changes b USING (day, crawl_no)
+  WHERE a.code <> b.code AND a.change IS NOT NULL AND b.change IS NOT NULL
+  GROUP BY a.code, b.code
+  HAVING count(*) >= 20 AND min(a.change) < max(a.change) AND min(b.change) < max(b.change)
+)
+SELECT code, row_number() OVER (PARTITION BY code ORDER BY correlation DESC, peer) AS rank, peer, correlation, common
+FROM pairs QUALIFY rank <= 10
+"""

@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.catalog import read_table, stream_table
+from quotelake.operators.volume import day_volumes, volume_steps
 from quotelake.operators.windows import alert_records
 from quotelake.plans.ingest import replay_records
-from quotelake.session import run_dir
+from quotelake.session import cut_lineage, run_dir
+from quotelake.sources.snapshots import parse_snapshot_lines
 from quotelake.streaming import jobs
 
 
@@ -54,6 +56,12 @@ def stream_market_breadth(spark: SparkSession, root: str, folder: str | None = N
     return jobs.run_market_breadth(_ticks(spark, root), folder or run_dir(spark, "breadth"))
 
 
+def live_volume_surge(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Stocks that trade more than usual for the time of day, measured by their earlier landed days."""
+    history = volume_steps(day_volumes(parse_snapshot_lines(read_table(spark, root, "snapshot_lines"))))
+    return jobs.run_volume_surges(_ticks(spark, root), cut_lineage(history, "volume-steps"), folder or run_dir(spark, "surges"))
+
+
 def stream_price_streaks(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Runs per stock folded in arrival order over the tick stream."""
     return jobs.run_price_streaks(_ticks(spark, root), folder or run_dir(spark, "streaks"), partitions=_partitions(spark, root))

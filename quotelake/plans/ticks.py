@@ -18,8 +18,10 @@ from quotelake.operators import backtest, market
 from quotelake.operators import ticks as T
 from quotelake.operators import turnover as TO
 from quotelake.operators import windows as W
+from quotelake.operators.history import merged_history, sourced_quotes
 from quotelake.session import cut_lineage, run_dir
 from quotelake.sources import feeds
+from quotelake.sources.snapshots import parse_snapshot_lines
 
 # The very active stock the stream job's debugging filter watches by default.
 DEFAULT_WATCHED = ("澜衡金控",)
@@ -69,6 +71,30 @@ def intraday_bars(spark: SparkSession, root: str, seconds: int = 60, output: str
     return spark.read.schema(bars.schema).parquet(output).select(bars.columns)
 
 
+def quote_history(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Landed files and the tick topic merged into one history that holds each quote once.
+
+    The history is written to ``output``, partitioned by day. A later run
+    replaces the days that it has quotes of. The rows of quotes on which values
+    differ are written to ``<output>-differences`` in the same way; ``landed``
+    tells the source.
+    """
+    output = (output or run_dir(spark, "history")).rstrip("/")
+    rows = cut_lineage(sourced_quotes(parse_snapshot_lines(read_table(spark, root, "snapshot_lines")), decode_ticks(spark, root)), "quotes")
+    merged = merged_history(rows)
+
+    def write(table: DataFrame, path: str) -> DataFrame:
+        table.repartition("day", F.pmod(F.xxhash64("code"), F.lit(16))).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+        return spark.read.schema(table.schema).parquet(path)
+
+    history = write(merged, output)
+    differing = history.where("differs").select(F.col("code").alias("of_code"), F.col("epoch_s").alias("of_time"), "day")
+    write(rows.distinct().join(differing, F.col("code").eqNullSafe(F.col("of_code")) & (F.col("epoch_s") == F.col("of_time")))
+          .drop("of_code", "of_time"), f"{output}-differences")
+    return history.select(merged.columns)
+
+
 def select_stocks(spark: SparkSession, root: str,
                   names: Sequence[str] = DEFAULT_WATCHED) -> DataFrame:
     """Valid ticks of the given stock names (exact match)."""

@@ -5,6 +5,9 @@ Rounding to 2 decimals on the exact binary value is ``printf('%.2f', x)``;
 the window alert rate rounds ``x * 100`` half to even.
 """
 
+from quotelake.plans.daily_sql import SNAPSHOT_QUOTES
+from quotelake.schema import QUOTE_FIELDS
+
 _NUM = r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?'"
 
 
@@ -301,3 +304,40 @@ SELECT DATE '1970-01-01' + CAST(floor((raised + 28800) / 86400.0) AS INTEGER) AS
   count(*) FILTER (WHERE CASE WHEN state = 'rise' THEN change > 0 ELSE change < 0 END) AS hits, avg(change) AS mean_change
 FROM changes GROUP BY ALL
 """)
+
+# Landed quotes and ticks of the topic side by side.
+BOTH_SOURCES_CTE = SNAPSHOT_QUOTES.rstrip() + VALID_TICKS_CTE.replace("WITH records", ", records", 1).rstrip()
+_VALUES = [f for f in QUOTE_FIELDS if f not in ("code", "epoch_s")]
+QUOTE_HISTORY = BOTH_SOURCES_CTE + f"""
+, both_sources AS (
+  SELECT code, epoch_s, {", ".join(_VALUES)}, 1 AS landed FROM snapshot_quotes
+  UNION ALL SELECT code, epoch_s, {", ".join(_VALUES)}, 0 FROM decoded
+), ranked_quotes AS (
+  SELECT *, row_number() OVER (PARTITION BY code, epoch_s ORDER BY landed DESC, {", ".join(f"{c} DESC NULLS LAST" for c in _VALUES)}) AS nth,
+    sum(landed) OVER same AS file_rows, sum(1 - landed) OVER same AS topic_rows,
+    {" OR ".join(f"coalesce(min({c}) OVER same < max({c}) OVER same, false)" for c in _VALUES[1:])} AS differs
+  FROM both_sources WHERE price IS NOT NULL AND epoch_s <> 0 WINDOW same AS (PARTITION BY code, epoch_s)
+)
+SELECT * EXCLUDE (nth, landed), DATE '1970-01-01' + CAST(floor((epoch_s + 28800) / 86400.0) AS INTEGER) AS day FROM ranked_quotes WHERE nth = 1
+"""
+
+VOLUME_SURGES = BOTH_SOURCES_CTE + """
+, history AS (
+  SELECT code, day AS past, (epoch_s + 28800) % 86400 AS second, volume FROM snapshot_quotes
+  WHERE volume IS NOT NULL AND day = DATE '1970-01-01' + CAST(floor((epoch_s + 28800) / 86400.0) AS INTEGER)
+), earlier AS (
+  SELECT t.code, t.day, h.past, count(*) OVER (PARTITION BY t.code, t.day) AS days
+  FROM (SELECT DISTINCT code, day FROM valid) t JOIN (SELECT DISTINCT code, past FROM history) h ON h.code = t.code AND h.past < t.day
+  QUALIFY row_number() OVER (PARTITION BY t.code, t.day ORDER BY h.past DESC) <= 5
+), reached AS (
+  SELECT t.partition, t."offset", t.code, t.day, t.epoch_s, t.volume, e.days, max(h.volume) AS volume_then
+  FROM valid t JOIN earlier e USING (code, day)
+  LEFT JOIN history h ON h.code = t.code AND h.past = e.past AND h.second <= (t.epoch_s + 28800) % 86400
+  WHERE t.volume IS NOT NULL GROUP BY t.partition, t."offset", t.code, t.day, t.epoch_s, t.volume, e.days, e.past
+), measured AS (
+  SELECT day, code, epoch_s, volume, coalesce(sum(volume_then), 0) / days AS usual
+  FROM reached GROUP BY partition, "offset", day, code, epoch_s, volume, days
+)
+SELECT *, volume / usual AS ratio FROM measured WHERE usual > 0
+QUALIFY row_number() OVER (PARTITION BY day, code ORDER BY volume / usual DESC, epoch_s, volume DESC) = 1
+"""

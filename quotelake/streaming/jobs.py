@@ -23,6 +23,7 @@ from quotelake.functions.clock import exchange_day
 from quotelake.operators import daily as D
 from quotelake.operators import turnover as TO
 from quotelake.operators.ticks import streak_alerts
+from quotelake.operators.volume import against_usual
 from quotelake.operators.windows import alert_records
 from quotelake.sources import feeds
 from quotelake.sources.snapshots import parse_snapshot_lines, path_crawl_no, path_day
@@ -230,6 +231,25 @@ def run_market_breadth(records: DataFrame, folder: str, trigger: dict | None = N
     return breadth_view(run_merged(records, state, folder, trigger))
 
 
+SURGE_STATE = "day date, code string, best struct<ratio: double, before: long, volume: double, usual: double>"
+
+
+def run_volume_surges(records: DataFrame, steps: DataFrame, folder: str, days: int = 5, trigger: dict | None = None) -> DataFrame:
+    """Per day and stock: the tick whose volume was highest against what is usual by its time of day, kept current.
+
+    ``steps`` is the history, from ``operators.volume.volume_steps``.
+    """
+
+    def highest(ticks: DataFrame) -> DataFrame:
+        best = F.max(F.struct("ratio", (-F.col("epoch_s")).alias("before"), "volume", "usual"))
+        return against_usual(ticks, steps, days).groupBy("day", "code").agg(best.alias("best"))
+
+    state = MergedState(records.sparkSession, f"{folder}/state", SURGE_STATE, highest,
+                        lambda both: both.groupBy("day", "code").agg(F.max("best").alias("best")))
+    return run_merged(records, state, folder, trigger).select(
+        "day", "code", (-F.col("best.before")).alias("epoch_s"), "best.volume", "best.usual", "best.ratio")
+
+
 # -- signals in arrival order -------------------------------------------------
 #
 # A branch is a step of ``run_in_arrival_order``: it takes the ticks of a

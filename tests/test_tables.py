@@ -13,7 +13,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from quotelake.plans import daily, daily_sql, ticks, ticks_sql
+from quotelake.plans import daily, daily_sql, live, ticks, ticks_sql
 
 CASES = {
     "read_snapshots": (daily.read_snapshots, daily_sql.READ_SNAPSHOTS),
@@ -42,6 +42,9 @@ CASES = {
     "code_daily_summary": (daily.code_daily_summary, daily_sql.CODE_DAILY_SUMMARY),
     "intraday_bars": (ticks.intraday_bars, ticks_sql.MINUTE_BARS),
     "alert_backtest": (ticks.alert_backtest, ticks_sql.ALERT_BACKTEST),
+    "quote_history": (ticks.quote_history, ticks_sql.QUOTE_HISTORY),
+    "stock_peers": (daily.stock_peers, daily_sql.STOCK_PEERS),
+    "live_volume_surge": (live.live_volume_surge, ticks_sql.VOLUME_SURGES),
     "late_tick_share": (ticks.late_tick_share, ticks_sql.LATE_TICK_SHARE),
 }
 
@@ -89,7 +92,9 @@ def test_job_matches_reference_sql(spark, data_dir, folder, name):
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job, sql, key", [
     (daily.market_index, daily_sql.MARKET_INDEX, ["day", "crawl_no", "market"]),
-    (daily.stock_risk_report, daily_sql.STOCK_RISK, ["code"])])
+    (daily.stock_risk_report, daily_sql.STOCK_RISK, ["code"]),
+    (daily.turnover_strategy, daily_sql.TURNOVER_STRATEGY, ["day", "crawl_no"]),
+    (daily.adjusted_prices, daily_sql.ADJUSTED_PRICES, ["day", "code"])])
 def test_running_products_and_moments_match_reference_sql(spark, data_dir, folder, job, sql, key):
     """Row by row, with room only for the order in which doubles are added or multiplied."""
     root = os.path.join(data_dir, folder)
