@@ -1,11 +1,13 @@
 """Mixing sources to target weights by a low-discrepancy schedule.
 
 Each source's documents, shuffled and laid end to end, are cut into blocks of
-equally many words. Multiples of the golden ratio, taken modulo 1, fall into the
-sources' ranges of cumulative weight and so deal the places of the schedule to
-the sources as evenly as their weights ask, at any length; a source's n-th place
-gets its n-th block. Everything is DataFrame operations. Running sums go over
-small groups first, so that no source has to fit one task.
+equally many words. The places of the schedule are dealt to the sources by the
+van der Corput sequence, whose points fall into the sources' ranges of
+cumulative weight as evenly as these ask, at any length. A source's n-th place
+takes its n-th block, so the places decide both the order and the amounts. How
+many earlier places a source has follows from the binary digits of its range,
+so that places are ranked one by one, without a sort or a running count. Everything is
+DataFrame operations.
 """
 
 from __future__ import annotations
@@ -18,10 +20,10 @@ from quotelake.session import cut_lineage
 BLOCK_WORDS = 256
 MAX_REPEATS = 3
 WORD = r"[^\x20\x09-\x0D]+"
-# The golden ratio's fraction as a share of 2**31; places repeat their pattern after that many.
-_STEP, _PERIOD = 1327217885, 1 << 31
-_CELLS = 1024
-_PLACES = 4096
+MIN_PLACES = 1 << 18  # blocks are shortened, down to one word, until a schedule has this many
+# The sequence as integers of this many bits; ranges of weight are cut at its points.
+_BITS = 30
+_CELL_BITS = 10
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
@@ -29,7 +31,7 @@ def source_targets(sizes: DataFrame) -> DataFrame:
 
     Sources in code point order, null last, weigh 1, 2, 3, 1, ... and share the
     size of all; no target exceeds three times its source's size, and what is
-    cut off goes to the others by weight.
+    cut off goes to the others by weight. ``upper`` is the running sum of targets.
     """
     everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     before = Window.orderBy(F.col("most") / F.col("weight"), "place").rowsBetween(Window.unboundedPreceding, -1)
@@ -41,8 +43,8 @@ def source_targets(sizes: DataFrame) -> DataFrame:
              / (F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(before), F.lit(0))))
     return (sources.withColumn("level", level).withColumn("level", F.max("level").over(everything))
             .withColumn("target", F.least(F.col("most").cast("double"), F.col("level") * F.col("weight")))
-            .withColumn("upper", F.sum("target").over(Window.orderBy("place"))).withColumn("lower", F.col("upper") - F.col("target"))
-            .select("source", "place", "source_size", "target", "lower", "upper"))
+            .withColumn("upper", F.sum("target").over(Window.orderBy("place")))
+            .select("source", "place", "source_size", "target", "upper"))
 
 
 def running(rows: DataFrame, group: str, part: str, order: list[str], value: Column) -> DataFrame:
@@ -56,18 +58,41 @@ def running(rows: DataFrame, group: str, part: str, order: list[str], value: Col
             .withColumn("at", F.col("at") + F.col("base")).drop("base"))
 
 
-def source_places(sources: DataFrame, places: int) -> DataFrame:
+def mirrored(number: Column) -> Column:
+    """The lowest bits of a number in reverse: element ``number`` of the van der Corput sequence."""
+    return F.conv(F.reverse(F.lpad(F.bin(number.bitwiseAND((1 << _BITS) - 1)), _BITS, "0")), 2, 10).cast("long")
+
+
+def points_below(limit: str, n: Column) -> Column:
+    """How many of the first ``n`` points lie below the column ``limit``.
+
+    Numbers below a limit fall into one range for each of its 1 bits, and the
+    points in such a range come at regular distances.
+    """
+    bits, count = mirrored(F.col(limit)), F.shiftright(limit, _BITS) * n
+    for k in range(_BITS):
+        first = bits.bitwiseAND((1 << k) - 1)
+        count += F.shiftright(bits, k).bitwiseAND(1) * F.shiftright(n + (2 << k) - 1 - first, k + 1)
+    return count
+
+
+def weight_ranges(sources: DataFrame) -> DataFrame:
+    """Sources with their range of points, from ``low`` to before ``high``."""
+    every = F.greatest(F.max("upper").over(Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)), F.lit(1e-9))
+    high = F.round(F.col("upper") / every * (1 << _BITS)).cast("long")
+    return (sources.select("source", "place", "source_size", "target", high.alias("high"))
+            .withColumn("low", F.lag("high", 1, 0).over(Window.orderBy("place"))))
+
+
+def source_places(ranges: DataFrame, places: int) -> DataFrame:
     """``position`` of a schedule and the ``block`` of the source (by ``place``) that goes there."""
-    share = [F.col(c) / F.greatest(F.max("upper").over(Window.rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing)), F.lit(1e-9)) for c in ("lower", "upper")]
-    ranges = sources.where("target > 0").select("place", share[0].alias("lower"), share[1].alias("upper"))
-    ranges = ranges.withColumn("cell", F.explode(F.sequence(F.floor(F.col("lower") * _CELLS), F.floor(F.col("upper") * _CELLS))))
-    point = F.col("id") % _PERIOD * _STEP % _PERIOD / _PERIOD
-    points = sources.sparkSession.range(places).select(
-        F.col("id").alias("position"), F.floor(F.col("id") / _PLACES).alias("part"), point.alias("point"),
-        F.floor(point * _CELLS).alias("cell"))
-    dealt = points.join(ranges, "cell").where("point >= lower and point < upper").select("place", "part", "position")
-    return running(dealt, "place", "part", ["position"], F.lit(1)).select("place", "position", F.col("at").alias("block"))
+    cells = F.sequence(F.shiftright("low", _BITS - _CELL_BITS), F.shiftright(F.col("high") - 1, _BITS - _CELL_BITS))
+    owners = ranges.where("low < high").select("place", "low", "high", F.explode(cells).alias("cell"))
+    points = ranges.sparkSession.range(places).select(F.col("id").alias("position"), mirrored(F.col("id")).alias("point"))
+    dealt = (points.withColumn("cell", F.shiftright("point", _BITS - _CELL_BITS)).join(owners, "cell")
+             .where("low <= point and point < high"))
+    rank = points_below("high", F.col("position")) - points_below("low", F.col("position"))
+    return dealt.select("place", "position", rank.alias("block"))
 
 
 def mixed_schedule(df: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
@@ -77,32 +102,37 @@ def mixed_schedule(df: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     ``target``, ``row_id`` (one for each input row), ``position``, ``pass`` (0
     to 2), ``start`` and ``words`` (a range of the document's words). A document
     that the mix does not take has one row without a position and 0 words, as
-    have null and empty texts. A source's words add up to its target, rounded.
-    Repeated rows count as documents of their own.
+    have null and empty texts. A source's words are those of its places, which
+    differ from its target by a few blocks, and end after MAX_REPEATS passes.
+    Blocks are shorter than ``block_words`` in a corpus of less than MIN_PLACES
+    of them. Repeated rows count as documents of their own.
     """
     sizes = cut_lineage(df.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")),
                         "sizes")
-    sources = cut_lineage(source_targets(sizes), "sources")
-    total = sources.agg(F.coalesce(F.sum("source_size"), F.lit(0))).first()[0]
+    targets = cut_lineage(source_targets(sizes), "targets")
+    total = targets.agg(F.coalesce(F.sum("source_size"), F.lit(0))).first()[0]
+    block_words = max(1, min(block_words, total // MIN_PLACES))
+    places = -(-total // block_words)
+    dealt = points_below("high", F.lit(places)) - points_below("low", F.lit(places))
+    ranges = weight_ranges(targets)
+    sources = cut_lineage(ranges.withColumn("taken", F.least(dealt * block_words, MAX_REPEATS * F.col("source_size"))), "sources")
     shuffled = F.xxhash64("doc_id", "size")
     documents = (sizes.withColumnRenamed("source", "name").join(sources, F.col("name").eqNullSafe(F.col("source"))).drop("name")
                  .withColumn("shuffled", shuffled).withColumn("part", F.shiftright("shuffled", 48)))
     placed = running(documents, "place", "part", ["shuffled", "doc_id", "size"], F.col("size"))
-    taken = F.round("target").cast("long")
-    passes = F.when((F.col("size") > 0) & (F.col("at") < taken),
-                    F.sequence(F.lit(0).cast("long"), F.floor((taken - 1 - F.col("at")) / F.greatest("source_size", F.lit(1)))))
+    passes = F.when((F.col("size") > 0) & (F.col("at") < F.col("taken")),
+                    F.sequence(F.lit(0).cast("long"), F.floor((F.col("taken") - 1 - F.col("at")) / F.greatest("source_size", F.lit(1)))))
     row_id = F.concat_ws("-", "place", "part", "row")
-    repeated = placed.select("doc_id", "source", "size", "source_size", "target", "place", row_id.alias("row_id"), "at",
+    repeated = placed.select("doc_id", "source", "size", "source_size", "target", "place", row_id.alias("row_id"), "at", "taken",
                              F.explode_outer(passes).alias("pass"))
     begin = F.col("at") + F.col("pass") * F.col("source_size")
-    repeated = repeated.withColumn("begin", begin).withColumn("end", F.least(begin + F.col("size"), taken))
+    repeated = repeated.withColumn("begin", begin).withColumn("end", F.least(begin + F.col("size"), "taken"))
     blocks = repeated.withColumn("block", F.explode_outer(F.sequence(
         F.floor(F.col("begin") / block_words), F.floor((F.col("end") - 1) / block_words))))
     first = F.greatest("begin", F.col("block") * block_words)
     last = F.least("end", (F.col("block") + 1) * block_words)
-    places = int(total // block_words) + 1
     found = blocks.join(source_places(sources, places), ["place", "block"], "left")
     return found.select(
         "doc_id", "source", "size", "source_size", "target", "row_id",
-        F.coalesce("position", places + F.col("block")).alias("position"), F.col("pass").cast("int").alias("pass"),
+        "position", F.col("pass").cast("int").alias("pass"),
         (first - F.col("begin")).alias("start"), F.coalesce(last - first, F.lit(0)).alias("words"))

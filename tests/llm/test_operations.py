@@ -99,13 +99,42 @@ def test_ids_equal_the_vocabularys_tokenizer(spark):
         assert found[i] == packing.vocabulary(ranks).encode(text or "", add_special_tokens=False).ids + [0]
 
 
-def test_mix_takes_each_sources_target(spark):
-    rows = mixing.mixed_schedule(documents(spark)).groupBy("doc_id", "source", "size", "target").agg(F.sum("words").alias("taken")).collect()
-    assert {r.doc_id: r["size"] for r in rows} == {i: len(words(t)) for i, t in TEXTS}
-    assert all(r.taken <= 3 * r["size"] for r in rows)
-    for source in {r.source for r in rows}:
-        own = [r for r in rows if r.source == source]
-        assert abs(sum(r.taken for r in own) - own[0].target) <= 1
+def test_mix_takes_what_the_schedule_deals(spark):
+    """Targets by filling up sources in turn, places by the sequence one by one."""
+    rows = mixing.mixed_schedule(documents(spark)).collect()
+    size = {i: len(words(t)) for i, t in TEXTS}
+    assert {r.doc_id: r["size"] for r in rows} == size
+    sources = sorted({r.source for r in rows}, key=lambda s: (s is None, s))
+    total, own = sum(size.values()), {s: sum(size[i] for i in {r.doc_id for r in rows if r.source == s}) for s in sources}
+    target, free = {}, {s: k % 3 + 1 for k, s in enumerate(sources)}
+    while free:
+        left, weight = total - sum(target.values()), sum(free.values())
+        full = {s: 3 * own[s] for s, w in free.items() if left * w / weight > 3 * own[s]}
+        target |= full or {s: left * w / weight for s, w in free.items()}
+        free = {s: w for s, w in free.items() if s not in target}
+    assert all(r.target == pytest.approx(target[r.source]) for r in rows)
+    dealt, free = [], {s: 3 * n for s, n in own.items()}
+    for place in range(total):  # a corpus this small has blocks of one word
+        point, at = int(f"{place:030b}"[::-1], 2) / 2**30 * total, 0
+        source = next(s for s in sources if point < (at := at + target[s]) or s == sources[-1])
+        free[source] -= 1
+        if free[source] >= 0:
+            dealt.append((place, source))
+    assert sorted((r.position, r.source) for r in rows if r.words) == dealt
+    for s in sources:
+        assert abs(sum(r.words for r in rows if r.source == s) - target[s]) <= 6
+    for i, n in size.items():
+        assert sum(r.words for r in rows if r.doc_id == i) <= 3 * n
+
+
+def test_long_blocks_and_empty_tables_mix(spark):
+    table = spark.range(3000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("a "), (F.col("id") % 400).cast("int")).alias("text"),
+                                     F.when(F.col("id") % 3 > 0, F.lit("web")).alias("source"))
+    rows = mixing.mixed_schedule(table)
+    for r in rows.groupBy("source", "target").agg(F.sum("words").alias("taken"), F.count_distinct("position").alias("places"),
+                                                  F.count_if(F.expr("words > 0 and position is null")).alias("lost")).collect():
+        assert abs(r.taken - r.target) <= 30 and r.lost == 0 and r.places >= r.taken // 2
+    assert mixing.mixed_schedule(table.limit(0)).isEmpty()
 
 
 def test_neighbours_skip_unusable_vectors_and_break_ties_by_id(spark):
