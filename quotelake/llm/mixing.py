@@ -64,12 +64,12 @@ def mirrored(number: Column) -> Column:
 
 
 def points_below(limit: str, n: Column) -> Column:
-    """How many of the first ``n`` points lie below the column ``limit``.
+    """How many of the first ``n`` points lie below the column ``limit``, whose mirror is ``<limit>_bits``.
 
     Numbers below a limit fall into one range for each of its 1 bits, and the
     points in such a range come at regular distances.
     """
-    bits, count = mirrored(F.col(limit)), F.shiftright(limit, _BITS) * n
+    bits, count = F.col(f"{limit}_bits"), F.shiftright(limit, _BITS) * n
     for k in range(_BITS):
         first = bits.bitwiseAND((1 << k) - 1)
         count += F.shiftright(bits, k).bitwiseAND(1) * F.shiftright(n + (2 << k) - 1 - first, k + 1)
@@ -81,13 +81,14 @@ def weight_ranges(sources: DataFrame) -> DataFrame:
     every = F.greatest(F.max("upper").over(Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)), F.lit(1e-9))
     high = F.round(F.col("upper") / every * (1 << _BITS)).cast("long")
     return (sources.select("source", "place", "source_size", "target", high.alias("high"))
-            .withColumn("low", F.lag("high", 1, 0).over(Window.orderBy("place"))))
+            .withColumn("low", F.lag("high", 1, 0).over(Window.orderBy("place")))
+            .withColumns({f"{side}_bits": mirrored(F.col(side)) for side in ("low", "high")}))
 
 
 def source_places(ranges: DataFrame, places: int) -> DataFrame:
     """``position`` of a schedule and the ``block`` of the source (by ``place``) that goes there."""
     cells = F.sequence(F.shiftright("low", _BITS - _CELL_BITS), F.shiftright(F.col("high") - 1, _BITS - _CELL_BITS))
-    owners = ranges.where("low < high").select("place", "low", "high", F.explode(cells).alias("cell"))
+    owners = ranges.where("low < high").select("place", "low", "high", "low_bits", "high_bits", F.explode(cells).alias("cell"))
     points = ranges.sparkSession.range(places).select(F.col("id").alias("position"), mirrored(F.col("id")).alias("point"))
     dealt = (points.withColumn("cell", F.shiftright("point", _BITS - _CELL_BITS)).join(owners, "cell")
              .where("low <= point and point < high"))
@@ -114,7 +115,7 @@ def mixed_schedule(df: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     block_words = max(1, min(block_words, total // MIN_PLACES))
     places = -(-total // block_words)
     dealt = points_below("high", F.lit(places)) - points_below("low", F.lit(places))
-    ranges = weight_ranges(targets)
+    ranges = cut_lineage(weight_ranges(targets), "weight-ranges")
     sources = cut_lineage(ranges.withColumn("taken", F.least(dealt * block_words, MAX_REPEATS * F.col("source_size"))), "sources")
     shuffled = F.xxhash64("doc_id", "size")
     documents = (sizes.withColumnRenamed("source", "name").join(sources, F.col("name").eqNullSafe(F.col("source"))).drop("name")
