@@ -25,6 +25,7 @@ from quotelake.operators import turnover as TO
 from quotelake.operators.ticks import streak_alerts
 from quotelake.operators.volume import against_usual
 from quotelake.operators.windows import alert_records
+from quotelake.session import cut_lineage
 from quotelake.sources import feeds
 from quotelake.sources.snapshots import parse_snapshot_lines, path_crawl_no, path_day
 from quotelake.streaming import folds, runtime
@@ -241,6 +242,7 @@ def run_volume_surges(records: DataFrame, steps: DataFrame, folder: str, days: i
     """
 
     def highest(ticks: DataFrame) -> DataFrame:
+        ticks = cut_lineage(ticks.select("day", "code", "epoch_s", "partition", "offset", "volume"), "surge-ticks")
         best = F.max(F.struct("ratio", (-F.col("epoch_s")).alias("before"), "volume", "usual"))
         return against_usual(ticks, steps, days).groupBy("day", "code").agg(best.alias("best"))
 
