@@ -1,11 +1,15 @@
 """Secrets in texts: patterns, and a character network for what they miss.
 
 Patterns find assigned passwords and tokens, access keys and long hex strings.
-These labelled findings and other long strings of the corpus train a small
-convolutional network, which reads a candidate's characters and its surrounding
-context. On a held-out part its scores are calibrated, and the threshold is set
-so that the wanted share of known secrets passes. The network then judges every
-long string in every text.
+These labelled findings and other strings of the corpus train a small
+convolutional network, which reads a candidate's characters and the shape of its
+surrounding context: letters there all look alike, so that the network cannot
+lean on the keywords that the patterns already know. Each labelled string is
+also spelled anew, findings as random keys and the others as words with numbers,
+and moved to other contexts. On a held-out part the scores are calibrated, and
+the threshold is set so that the wanted share of secrets passes. The network
+then judges every candidate in every text: runs of key characters that mix
+letters and digits, from 8 characters, and all runs from 20.
 """
 
 from __future__ import annotations
@@ -22,12 +26,13 @@ from pyspark.sql import functions as F
 
 from quotelake.llm.spans import Span, apart, masked, span_list
 from quotelake.llm.tables import arrow_stage, distributed, row_schema
-from quotelake.llm.words import character_places, slices, text_bytes
+from quotelake.llm.words import byte_table, character_places, slices, spans_hash, text_bytes
 from quotelake.session import cut_lineage
 
 KINDS = ["assign", "access", "hex", "learned"]
-MIN_CANDIDATE = 20
-TRAINING_FINDINGS = 3000
+MIN_MIXED, MIN_CANDIDATE = 8, 20
+PLAIN_SHARE = 1 / 64  # of the strings that are no candidates, as further examples to train on
+TRAINING_FINDINGS = 1500
 MIN_RECALL = 0.95
 BEFORE, WIDTH = 16, 64  # characters of context, and of a window in all
 
@@ -36,7 +41,9 @@ _KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _STRING = np.zeros(256, bool)
-_STRING[[ord(c) for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"]] = True
+_STRING[[ord(c) for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"]] = True
+_DIGIT, _LETTER = byte_table(range(48, 58)), byte_table([*range(65, 91), *range(97, 123)])
+_KEY_CHARACTERS = np.array(list("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"))
 
 # Characters as the network sees them: each ASCII character, others as 1, none as 0.
 SYMBOLS = 128
@@ -52,8 +59,8 @@ def known_secrets(text: str) -> list[Span]:
     return found + [Span(*m.span(), "hex") for m in _HEX.finditer(text)]
 
 
-def long_strings(texts: pa.Array) -> dict[int, list[Span]]:
-    """The candidates of each text that has any: runs of key characters."""
+def candidates(texts: pa.Array, plain_share: float = 0.0) -> dict[int, list[Span]]:
+    """The candidates of each text that has any, and a share of its other strings from 8 characters."""
     data, offsets = text_bytes(texts)
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = _STRING[data]
@@ -61,8 +68,13 @@ def long_strings(texts: pa.Array) -> dict[int, list[Span]]:
     begins[offsets] |= inside[1:][offsets]
     ends[offsets] |= inside[:-1][offsets]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends)
-    long = end - start >= MIN_CANDIDATE
-    start, end = start[long], end[long]
+    some = end - start >= MIN_MIXED
+    start, end = start[some], end[some]
+    digits, letters = (np.concatenate([[0], np.cumsum(kind[data])]) for kind in (_DIGIT, _LETTER))
+    chosen = (end - start >= MIN_CANDIDATE) | (digits[end] > digits[start]) & (letters[end] > letters[start])
+    if plain_share:
+        chosen |= spans_hash(data.astype(np.uint64) + np.uint64(1), start, end) < np.uint64(plain_share * 2**64)
+    start, end = start[chosen], end[chosen]
     rows, places = np.searchsorted(offsets, start, "right") - 1, character_places(data)
     first = np.searchsorted(places, offsets[rows])
     found: dict[int, list[Span]] = {}
@@ -71,17 +83,28 @@ def long_strings(texts: pa.Array) -> dict[int, list[Span]]:
     return found
 
 
-def windows(text: str, start: int, end: int) -> list[np.ndarray]:
-    """Codes of a candidate with the characters around it; a long one takes several windows."""
+def shape(text: str) -> str:
+    """Context as the network sees it: each letter as ``a`` and each digit as ``0``."""
+    return "".join("a" if c.isalpha() else "0" if c.isdigit() else c for c in text)
+
+
+def windows(before: str, found: str, after: str) -> list[np.ndarray]:
+    """Codes of a string in its context; a long one takes several windows."""
     step, codes = WIDTH - BEFORE, []
-    for at in range(start, end, step):
-        part = text[max(0, at - BEFORE):min(len(text), at + step)]
+    text = shape(before[-BEFORE:]).rjust(BEFORE, "\0") + found + shape(after[:step])
+    for at in range(0, len(found), step):
         row = np.zeros(WIDTH, np.uint8)
-        row[BEFORE - min(at, BEFORE):][:len(part)] = np.minimum([ord(c) if ord(c) < SYMBOLS else 1 for c in part], SYMBOLS - 1)
+        part = text[at:at + WIDTH]
+        row[:len(part)] = np.minimum([ord(c) if ord(c) < SYMBOLS else 1 for c in part], SYMBOLS - 1)
         codes.append(row)
     return codes
 
 
+def surroundings(text: str, span: Span) -> tuple[str, str, str]:
+    """The text before a span, of the span, and after it, as far as windows show them."""
+    return text[max(0, span.start - BEFORE):span.start], text[span.start:span.end], text[span.end:span.end + WIDTH - BEFORE]
+
+
 @dataclass
 class Network:
     """One convolution over characters, the strongest response of each filter, and a logistic output."""
@@ -142,38 +165,65 @@ class Network:
         self.precision = labels[self.probability(codes) >= self.threshold].mean()
 
 
-def labelled_windows(df: DataFrame) -> DataFrame:
-    """``codes`` and ``label`` of every candidate: whether it lies in a finding of the patterns."""
+def labelled_strings(df: DataFrame) -> DataFrame:
+    """``before``, ``found``, ``after`` and ``label`` of strings: whether each lies in a finding of the patterns.
+
+    Strings are cut to the length of a window. Those that mix letters and digits
+    outside findings have no label, since they may be secrets that the patterns miss.
+    """
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            texts, codes, labels = batch.column("text"), [], []
-            for row, candidates in long_strings(texts).items():
+            texts, rows = batch.column("text"), []
+            for row, spans in candidates(texts, PLAIN_SHARE).items():
                 text = texts[row].as_py()
-                others = set(apart(candidates, known_secrets(text)))
-                for span in candidates:
-                    found = windows(text, *span[:2])
-                    codes += [w.tobytes() for w in found]
-                    labels += [span not in others] * len(found)
-            yield pa.record_batch({"codes": pa.array(codes, pa.binary()), "label": pa.array(labels, pa.bool_())})
+                others = set(apart(spans, known_secrets(text)))
+                for span in spans:
+                    before, found, after = surroundings(text, span)
+                    if span in others and any(c.isdigit() for c in found) and any(c.isalpha() for c in found):
+                        continue
+                    rows.append((before, found[:WIDTH - BEFORE], after, span not in others))
+            columns = zip(*rows) if rows else [[]] * 4
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, [pa.string()] * 3 + [pa.bool_()])], ["before", "found", "after", "label"])
+
+    return arrow_stage(df.where(F.col("text").isNotNull()).select("text"), label, "before string, found string, after string, label boolean")
+
+
+def respelled(found: str, secret: bool, rng: np.random.Generator) -> str:
+    """Another string of the same label: a random key, or a word with a number."""
+    if secret:
+        alphabet = _KEY_CHARACTERS[26 * rng.integers(2):]
+        return "".join(rng.choice(alphabet, rng.integers(MIN_MIXED, 41)))
+    word, number = "".join(c for c in found if c.isalpha())[:rng.integers(4, 16)], str(rng.integers(10 ** rng.integers(1, 5)))
+    return [word + number, f"{word}-{number}", f"{number}{word}", f"{word}_{number}/{word[::-1]}"][rng.integers(4)]
+
 
-    return arrow_stage(df.where(F.col("text").isNotNull()).select("text"), label, "codes binary, label boolean")
+def examples(rows: list[tuple[str, str, str]], contexts: list[tuple[str, str, str]], secret: bool, rng: np.random.Generator) -> np.ndarray:
+    """Windows of labelled strings as they stand, spelled anew, and spelled anew in another context."""
+    codes = []
+    for before, found, after in rows:
+        elsewhere = contexts[rng.integers(len(contexts))]
+        codes += [windows(before, found, after)[0], windows(before, respelled(found, secret, rng), after)[0],
+                  windows(elsewhere[0], respelled(found, secret, rng), elsewhere[2])[0]]
+    return np.stack(codes)
 
 
 def train(df: DataFrame, training_findings: int = TRAINING_FINDINGS, min_recall: float = MIN_RECALL) -> Network | None:
-    """Fit on at most ``training_findings`` windows of each label, in hash order; none if a label has fewer than 20."""
-    labelled = cut_lineage(labelled_windows(df).distinct(), "labelled-windows")
-    rows = [labelled.where(F.col("label") == label).orderBy(F.xxhash64("codes"), "codes").limit(training_findings).toPandas()
-            for label in (True, False)]
-    if min(map(len, rows)) < 20:
+    """Fit on at most ``training_findings`` strings of each label, in hash order; none if a label has fewer than 20."""
+    labelled, columns = cut_lineage(labelled_strings(df).distinct(), "labelled-strings"), ["before", "found", "after"]
+    secrets, others = ([tuple(r) for r in labelled.where(F.col("label") == label).orderBy(F.xxhash64(*columns), *columns)
+                        .limit(training_findings).select(*columns).collect()] for label in (True, False))
+    if min(len(secrets), len(others)) < 20:
         return None
-    codes = np.stack([np.frombuffer(c, np.uint8) for part in rows for c in part.codes])
-    labels = np.repeat([1.0, 0.0], list(map(len, rows)))
-    held, network = np.arange(len(codes)) % 4 == 0, Network.fresh()
-    plain = codes[~held].copy()
-    plain[:, :BEFORE] = 0  # also learn from the string alone, since the patterns already use what stands before it
-    network.fit(np.concatenate([codes[~held], plain]), np.tile(labels[~held], 2))
-    network.calibrate(codes[held], labels[held], min_recall)
+    rng, network, parts = np.random.default_rng(7), Network.fresh(), []
+    for held in (False, True):
+        kept = [[row for k, row in enumerate(rows) if (k % 4 == 0) == held] for rows in (secrets, others)]
+        wanted = training_findings // 4 if held else training_findings
+        times = [max(1, wanted // len(rows)) for rows in kept]  # few strings are spelled anew more often
+        codes = [examples(rows * n, kept[0] + kept[1], secret, rng) for rows, n, secret in zip(kept, times, (True, False))]
+        parts.append((np.concatenate(codes), np.repeat([1.0, 0.0], list(map(len, codes)))))
+    network.fit(*parts[0])
+    network.calibrate(*parts[1], min_recall)
     logging.getLogger(__name__).info("threshold %.3f, held-out precision %.3f", network.threshold, network.precision)
     return network
 
@@ -198,9 +248,9 @@ def without_secrets(df: DataFrame, training_findings: int = TRAINING_FINDINGS, m
             learned: dict[int, list[Span]] = {}
             if model.value:
                 codes, owners = [], []
-                for row, candidates in long_strings(batch.column("text")).items():
-                    for span in apart(candidates, found.get(row, [])):
-                        parts = windows(values[row], *span[:2])
+                for row, strings in candidates(batch.column("text")).items():
+                    for span in apart(strings, found.get(row, [])):
+                        parts = windows(*surroundings(values[row], span))
                         codes += parts
                         owners += [(row, span)] * len(parts)
                 if codes:

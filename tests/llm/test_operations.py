@@ -196,6 +196,26 @@ def test_personal_data_and_secrets_are_masked(spark):
     assert (found[1].n_assign, found[1].n_access, found[1].n_hex) == (1, 1, 0) and found[2].text is None
 
 
+def test_network_finds_keys_that_no_pattern_knows(spark):
+    # Made-up keys. Known tokens train the network; keys without a known keyword are planted beside words with numbers.
+    rng = random.Random(9)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+
+    def prose(n):
+        return " ".join("".join(rng.choices("etaoinshrdlu", k=rng.randrange(2, 12))) for _ in range(n))
+
+    def key(n):
+        return "".join([*rng.choices(letters, k=n - 2), "7", "q"])
+
+    rows = [(k, f'{prose(60)} token = "{rng.randbytes(20).hex()}" {prose(30)}') for k in range(200)]
+    rows += [(k, f"{prose(40)} pwd: {key(rng.randrange(12, 33))} {prose(40)}") for k in range(200, 300)]
+    rows += [(k, f"{prose(40)} {prose(1)}chapter{k} {prose(40)}") for k in range(300, 400)]
+    found = {r.doc_id: r for r in secret_scan.without_secrets(documents(spark, rows)).collect()}
+    assert all(found[k].n_assign == found[k].n_hex == 1 for k in range(200))
+    assert sum("pwd: [LEARNED] " in found[k].text for k in range(200, 300)) >= 90
+    assert sum("learned" in found[k].spans for k in range(300, 400)) <= 10
+
+
 def test_threshold_keeps_the_wanted_recall():
     rng = np.random.default_rng(1)
     codes, labels = rng.integers(33, 127, (400, secret_scan.WIDTH)).astype(np.uint8), np.arange(400) % 2.0
