@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from quotelake.sources import feeds
 from quotelake.sources.pages import flatten_pages
 from quotelake.sources.snapshots import order_snapshot_files, parse_snapshot_lines
 
+RENAMES_AT_ONCE = 32
+
 
 def flatten_quote_pages(spark: SparkSession, root: str, tz: str = EXCHANGE_TZ) -> DataFrame:
     """One typed quote row per listed item of every landed page."""
@@ -68,7 +72,7 @@ def land_snapshot_files(spark: SparkSession, quotes: DataFrame, root: str,
 
     Files are ``<root>/<day>/stock_<day>_<crawl_no>th.txt``. Each crawl is
     written by one task into ``staging`` (a folder this call owns) and then
-    moved into place, replacing only that crawl's file. Returns the landed
+    moved into place, many at a time, replacing only that crawl's file. Returns the landed
     paths.
     """
     lines = snapshot_line(quotes)
@@ -81,18 +85,19 @@ def land_snapshot_files(spark: SparkSession, quotes: DataFrame, root: str,
         hadoop_fs.Path(root).toUri(), spark.sparkContext._jsc.hadoopConfiguration())
     replace = spark.sparkContext._gateway.new_array(hadoop_fs.Options.Rename, 1)
     replace[0] = hadoop_fs.Options.Rename.OVERWRITE
-    landed = []
-    for status in fs.globStatus(hadoop_fs.Path(f"{staging}/day=*/crawl_no=*/part-*")) or []:
-        part = status.getPath()
+
+    def land(part) -> str:
         crawl_dir = part.getParent()
-        day = crawl_dir.getParent().getName().split("=", 1)[1]
-        crawl_no = crawl_dir.getName().split("=", 1)[1]
+        day, crawl_no = (p.getName().split("=", 1)[1] for p in (crawl_dir.getParent(), crawl_dir))
         target = hadoop_fs.Path(f"{root.rstrip('/')}/{day}/stock_{day}_{crawl_no}th.txt")
         fs.mkdirs(target.getParent())
         # An atomic rename that replaces this crawl's earlier file, if any.
         context.rename(part, target, replace)
-        landed.append(target.toString())
-    return landed
+        return target.toString()
+
+    parts = [status.getPath() for status in fs.globStatus(hadoop_fs.Path(f"{staging}/day=*/crawl_no=*/part-*")) or []]
+    with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
+        return list(pool.map(land, parts))
 
 
 def land_crawl_pages(spark: SparkSession, root: str, output: str | None = None,
