@@ -4,7 +4,9 @@ Patterns find e-mail addresses, IP addresses, card and phone numbers. Those are
 the protected entities. Corpus co-occurrence then estimates how strongly a
 nearby word reveals one of them: the share of the word's occurrences that stand
 beside the entity, and the information this gives over the share of all words
-that do. Words above both thresholds are masked wherever they occur.
+that do. A word's evidence is also pooled over all entities that it stands beside,
+if these are few enough to be one person's. Words above both thresholds are masked
+wherever they occur.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 
 from quotelake.llm.spans import Span, apart, masked, span_list
 from quotelake.llm.tables import arrow_stage, distributed, key_filter, may_hold, row_schema
-from quotelake.llm.words import character_places, covered_words, mix, slices, spans_hash, split_words, text_bytes
+from quotelake.llm.words import character_places, covered_words, mix, slices, split_words, text_bytes, text_hashes
 from quotelake.session import cut_lineage
 
 KINDS = ["email", "ip", "card", "phone", "term"]
@@ -27,8 +29,9 @@ CONTEXT_WORDS = 8
 MIN_CONTEXTS = 3
 MIN_SHARE = 0.5
 MIN_BITS = 4.0
-# Stands for all words in tables of counts by word.
-ANY_WORD = 0
+PERSON_VALUES = 8  # addresses and numbers that one person may have
+# Stand for all words, and for all entities, in tables of counts.
+ANY_WORD = ANY_ENTITY = 0
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -86,7 +89,8 @@ def revealing_terms(df: DataFrame) -> DataFrame:
     """Hashes (``term``) of lower-case words that reveal a protected entity, and their ``share`` beside it.
 
     An entity's context is the CONTEXT_WORDS words on either side. A word needs
-    MIN_CONTEXTS different ones; equal contexts, as in copies of a document, are one.
+    MIN_CONTEXTS different ones; entities that stand close together share one, and
+    equal contexts, as in copies of a document, are one.
     """
     texts = df.where(F.col("text").isNotNull()).select("text")
 
@@ -97,7 +101,8 @@ def revealing_terms(df: DataFrame) -> DataFrame:
                 continue
             words, rows = split_words(batch.column("text"), lower=True), []
             places = character_places(words.data)
-            spans = [(row, text[span.start:span.end], *span[:2]) for row, (text, found_there) in found.items() for span in found_there]
+            spans = [(row, text[span.start:span.end], *span[:2]) for row, (text, found_there) in sorted(found.items())
+                     for span in sorted(found_there)]
             row, start, end = (np.array([s[k] for s in spans]) for k in (0, 2, 3))
             first = np.searchsorted(places, words.offsets[row])
             begins = np.searchsorted(words.end, places[first + start], "right")
@@ -105,20 +110,30 @@ def revealing_terms(df: DataFrame) -> DataFrame:
             own = covered_words(begins, ends, len(words.hash))
             least = np.maximum(words.first[row], begins - CONTEXT_WORDS)
             most = np.minimum(words.first[row + 1], ends + CONTEXT_WORDS)
-            for (_, entity_text, _, _), a, b in zip(spans, least, most):
+            reach = np.maximum.accumulate(most)
+            opens = np.append(True, least[1:] >= reach[:-1])
+            group, first_of, last_of = np.cumsum(opens) - 1, np.flatnonzero(opens), np.append(np.flatnonzero(opens)[1:], len(opens)) - 1
+            total = np.concatenate([[np.uint64(0)], np.cumsum(np.where(own, np.uint64(0), words.hash), dtype=np.uint64)])
+            context = mix(total[reach[last_of]] - total[least[first_of]])
+            entities = np.append(text_hashes(pa.array([span[1] for span in spans])), np.full(len(context), ANY_ENTITY, np.uint64))
+            for entity, at, a, b in zip(entities, np.append(group, np.arange(len(context))), np.append(least, least[first_of]),
+                                        np.append(most, reach[last_of])):
                 terms, n = np.unique(words.hash[a:b][~own[a:b]], return_counts=True)
-                letters = np.frombuffer(entity_text.encode(), np.uint8) + np.uint64(1)
-                entity = spans_hash(letters, np.array([0]), np.array([len(letters)]))
-                context = mix((terms * n.astype(np.uint64)).sum(dtype=np.uint64, keepdims=True))
                 terms, n = np.append(terms, np.uint64(ANY_WORD)), np.append(n, n.sum()).astype(np.uint64)
-                rows.append(np.stack(np.broadcast_arrays(terms, entity, context, n)))
+                rows.append(np.stack(np.broadcast_arrays(terms, entity, context[at], n)))
             yield pa.record_batch(list(np.concatenate(rows, axis=1).view(np.int64)), ["term", "entity", "context", "n"])
 
     beside = arrow_stage(texts, contexts, "term long, entity long, context long, n long")
     pairs = cut_lineage(beside.groupBy("term", "entity", "context").agg(F.sum("n").alias("n"))
-                        .groupBy("term", "entity").agg(F.count("*").alias("contexts"), F.sum("n").alias("beside"))
-                        .where(F.col("contexts") >= MIN_CONTEXTS), "contexts")
-    wanted = distributed(df, key_filter(pairs, "term"))
+                        .groupBy("term", "entity").agg(F.count("*").alias("contexts"), F.sum("n").alias("beside")), "contexts")
+    one, some = F.col("entity") != ANY_ENTITY, F.col("contexts") >= MIN_CONTEXTS
+    # Words that stand beside few entities, with their counts over all of them.
+    pooled = cut_lineage(pairs.where(F.col("term") != ANY_WORD).groupBy("term")
+                         .agg(F.count_if(one).alias("entities"), F.max(F.when(~one, F.col("contexts"))).alias("contexts"),
+                              F.max(F.when(~one, F.col("beside"))).alias("beside"))
+                         .where(some & F.col("entities").between(2, PERSON_VALUES)), "pooled-contexts")
+    single = pairs.where(one & some & (F.col("term") != ANY_WORD))
+    wanted = distributed(df, key_filter(single.select("term").union(pooled.select("term")), "term"))
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -128,10 +143,16 @@ def revealing_terms(df: DataFrame) -> DataFrame:
 
     counts = cut_lineage(arrow_stage(texts, occurrences, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")), "term-counts")
     every = counts.where(F.col("term") == ANY_WORD).agg(F.sum("n")).first()[0] or 1
-    usual = pairs.where(F.col("term") == ANY_WORD).select("entity", (F.col("beside") / every).alias("usual"))
-    share = F.least(F.col("beside") / F.col("n"), F.lit(1.0))
-    revealing = (pairs.where(F.col("term") != ANY_WORD).join(counts, "term").withColumn("share", share).where(F.col("share") >= MIN_SHARE)
-                 .join(usual, "entity").where(F.log2(F.col("share") / F.col("usual")) >= MIN_BITS))
+    usual = pairs.where(one & (F.col("term") == ANY_WORD)).select("entity", (F.col("beside") / every).alias("usual"))
+    share, informs = F.least(F.col("beside") / F.col("n"), F.lit(1.0)), F.log2(F.col("share") / F.col("usual")) >= MIN_BITS
+
+    def shares(rows: DataFrame) -> DataFrame:
+        return rows.join(counts, "term").withColumn("share", share).where(F.col("share") >= MIN_SHARE)
+
+    alone = shares(single).join(usual, "entity").where(informs)
+    together = (shares(pooled).select("term", "share").join(pairs.where(one).select("term", "entity"), "term").join(usual, "entity")
+                .groupBy("term", "share").agg(F.sum("usual").alias("usual")).where(informs))
+    revealing = alone.select("term", "share").union(together.select("term", "share"))
     return cut_lineage(revealing.groupBy("term").agg(F.max("share").alias("share")), "revealing-terms")
 
 

@@ -184,6 +184,18 @@ def test_words_that_stand_beside_one_person_are_masked(spark):
     assert all(r.text.endswith("write to us at [EMAIL]") for r in found.values())
 
 
+def test_evidence_adds_up_over_one_persons_values(spark):
+    # Made-up names and addresses. Each address of Zorblatt occurs once; "mailto" stands beside everybody's.
+    def text(middle):
+        return " ".join(RNG.choices(WORDS, k=60)) + f" {middle} " + " ".join(RNG.choices(WORDS, k=60))
+
+    rows = [(k, text(f"Zorblatt mailto z{k}@example.com")) for k in range(4)] + [(k, text(f"mailto p{k}@example.com")) for k in range(4, 40)]
+    rows += [(40, text("Quimby q1@example.com q2@example.com q3@example.com"))]
+    found = {r.doc_id: r.text for r in private_data.sanitised(documents(spark, rows + [(k, text("")) for k in range(41, 200)])).collect()}
+    assert all("[TERM] mailto [EMAIL]" in found[k] for k in range(4)) and all("mailto [EMAIL]" in found[k] for k in range(4, 40))
+    assert "Quimby [EMAIL] [EMAIL] [EMAIL]" in found[40] and sum("[TERM]" in t for t in found.values()) == 4
+
+
 def test_personal_data_and_secrets_are_masked(spark):
     # Made-up personal data and credentials.
     text = "é mail a.b@x.example.com, 10.0.0.1, 999.1.1.1, +1 (555) 010-0000 or 4111111111111111 token = abcdefgh1 AKIAABCDEFGHIJKL12"
