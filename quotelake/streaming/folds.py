@@ -1,11 +1,11 @@
 """Per-stock folds over a tick stream, in arrival order.
 
-A micro-batch hands the fold all of one stock's new ticks together with the
-stock's state; they are sorted into arrival order ``(timestamp, partition,
-offset)`` and folded with NumPy in one vectorised pass that starts from that
-state. A micro-batch is bounded by the source's trigger limits, so a group is
-never more than one batch of one stock. The new state is stored with the rows,
-in the folder of the batch (see ``runtime``).
+Spark sorts a micro-batch by stock and arrival order ``(timestamp, partition,
+offset)``, each stock's state first. Tasks read it in Arrow batches and fold each
+stock's part of one with NumPy in a vectorised pass that starts from the state
+the part before left. So a task never holds more than an Arrow batch, however
+many ticks a stock has. The new state is stored with the rows, in the folder of
+the micro-batch (see ``runtime``).
 """
 
 from __future__ import annotations
@@ -34,10 +34,14 @@ TURNOVER_STATE = "k long, shares double, first_volume double, prev_volume double
 
 
 class State:
-    """A stock's state: what the last fold left (``get``) and what this one leaves."""
+    """A stock's state: what the last part left (``get``), none before its first tick, and what this one leaves."""
 
     def __init__(self, stored: tuple | None):
-        self.get, self.exists = stored, stored is not None
+        self.get = stored
+
+    @property
+    def exists(self) -> bool:
+        return self.get is not None
 
     def update(self, value: tuple) -> None:
         self.get = value
@@ -138,18 +142,37 @@ class KeyedFold:
         """Fold the ticks of one micro-batch and return its rows."""
         fold, keys, columns, carried = self.fold, self.keys, self.columns, self.carried
 
-        def step(key: tuple, rows: pd.DataFrame, before: pd.DataFrame) -> pd.DataFrame:
-            state = State(tuple(before[carried].iloc[0]) if len(before) else None)
-            out = pd.concat(fold(key[-1:], iter([rows]), state)) if len(rows) else pd.DataFrame(columns=columns)
-            n = len(out)  # the row after the last holds the state
-            out = out.convert_dtypes(convert_string=False, convert_floating=False).reset_index(drop=True).reindex(range(n + 1))
-            for name, value in [*zip(keys, key), *zip(carried, state.get)]:
-                out.loc[n, name] = value
-            return out[[*columns, *carried]]
+        def states_of(found: list[tuple[tuple, State]]) -> pd.DataFrame:
+            rows = [dict(zip([*keys, *carried], [*key, *state.get])) for key, state in found]
+            return pd.DataFrame(rows, columns=[*columns, *carried], dtype=object).replace({np.nan: None})
+
+        def step(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            at, state = None, State(None)
+            for batch in batches:
+                done, folded = [], []
+                for key, rows in batch.groupby(keys, sort=False, dropna=False):
+                    if key != at:
+                        done += [(at, state)] if at else []
+                        at, state = key, State(None)
+                    if rows["is_state"].iloc[0]:
+                        state, rows = State(tuple(rows[carried].iloc[0])), rows.iloc[1:]
+                    if len(rows):
+                        folded += fold(key[-1:], iter([rows]), state)
+                if folded:
+                    yield pd.concat(folded, ignore_index=True)[columns].assign(**dict.fromkeys(carried))
+                if done:
+                    yield states_of(done)
+            if at:
+                yield states_of([(at, state)])
 
         previous = runtime.latest_before(self.spark, self.folder, batch_id)
         states = runtime.read_version(self.spark, self.folder, previous, self.schema).where("offset is null").select(*keys, *carried)
-        folded = ticks.groupBy(*keys).cogroup(states.groupBy(*keys)).applyInPandas(step, self.schema)
+        # Whole numbers are never null here, as pandas would turn them into floats.
+        whole = [name for name, kind in (part.split(" ", 1) for part in self.schema.split(", ")) if kind in ("int", "long")]
+        rows = (ticks.withColumn("is_state", F.lit(False)).unionByName(states.withColumn("is_state", F.lit(True)), allowMissingColumns=True)
+                .fillna(0, [c for c in whole if c in ticks.columns or c in carried]))
+        folded = (rows.repartition(*keys).sortWithinPartitions(*keys, F.desc("is_state"), *ARRIVAL)
+                  .mapInPandas(step, self.schema))
         if self.all_rows:
             runtime.write_version(folded, self.folder, batch_id)
         else:

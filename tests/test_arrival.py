@@ -14,7 +14,7 @@ from quotelake.catalog import stream_table
 from quotelake.plans import live
 from quotelake.sources import feeds
 from quotelake.sources.snapshots import path_crawl_no, path_day
-from quotelake.streaming import arrival, jobs, runtime
+from quotelake.streaming import arrival, folds, jobs, runtime
 from test_folds import _random_ticks
 
 CLOCK = iter(range(1_700_000_000, 1_800_000_000))
@@ -165,3 +165,27 @@ def test_each_replayed_day_starts_afresh(spark, tmp_path):
     assert found == expected
     only = live.replay_recorded_day(spark, str(tmp_path), days=["2024-03-12"], show=False)
     assert [r.score for r in only.orderBy("rank").collect()] == expected["2024-03-12"]
+
+
+def test_a_fold_takes_a_busy_stock_in_parts(spark, tmp_path):
+    """However many ticks a stock has in a micro-batch, the fold never gets more than an Arrow batch of them."""
+    ticks = feeds.valid_ticks(feeds.decode_records(feed_frame(spark, tick_records(_random_ticks(41, 300)))))
+    expected = M.streaks([r.asDict() for r in ticks.collect()], M.arrival_order)
+
+    def measured(key, parts, state):
+        for rows in parts:
+            state.update(((state.get or (0,))[0] + len(rows),))
+            yield rows[["name", "offset"]].assign(taken=len(rows))
+
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        counted = folds.KeyedFold(spark, str(tmp_path / "sizes"), measured, "name string, offset long, taken long", "total long")
+        rows = counted(ticks, 0).collect()
+        streaks = folds.streak_fold(spark, str(tmp_path / "streaks"), all_rows=True)
+        for batch_id, half in enumerate(("timestamp < '2024-03-11 12:00:00'", "timestamp >= '2024-03-11 12:00:00'")):
+            streaks(ticks.where(half), batch_id)
+        found = streaks.rows().collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(rows) == 300 and max(r.taken for r in rows) <= 7
+    assert {(r.partition, r.offset): (r.direction, r["count"], r.run_start_price, r.code) for r in found} == expected
