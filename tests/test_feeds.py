@@ -6,6 +6,7 @@ import datetime as dt
 import json
 
 from conftest import feed_frame, quote_line, record, relay, replay
+from quotelake.operators.turnover import turnover_inputs
 from quotelake.sources import feeds
 
 T0 = 1710120600
@@ -91,3 +92,9 @@ def test_redeliveries(spark):
     out = {(r.partition, r.offset): r.copies
            for r in feeds.collapse_redeliveries(feeds.distinct_records(feed_frame(spark, rows))).collect()}
     assert out == {(0, 9): 2, (0, 10): 1, (0, 11): 1, (2, 1): 1}
+
+
+def test_filters_on_ticks_do_not_parse_records_again(spark, capsys):
+    inputs = turnover_inputs(feeds.valid_ticks(feeds.decode_records(_records(spark))))
+    inputs.explain()
+    assert capsys.readouterr().out.count("parseJson") == 1
