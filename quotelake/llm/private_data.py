@@ -29,6 +29,7 @@ CONTEXT_WORDS = 8
 MIN_CONTEXTS = 3
 MIN_SHARE = 0.5
 MIN_BITS = 4.0
+FIRST_PART = 16  # one in so many texts is counted first
 PERSON_VALUES = 8  # addresses and numbers that one person may have
 # Stand for all words, and for all entities, in tables of counts.
 ANY_WORD = ANY_ENTITY = 0
@@ -85,14 +86,14 @@ def findings(texts: pa.Array) -> dict[int, tuple[str, list[Span]]]:
     return {row: (text, spans) for row, text in rows if (spans := personal_data(text))}
 
 
-def revealing_terms(df: DataFrame) -> DataFrame:
-    """Hashes (``term``) of lower-case words that reveal a protected entity, and their ``share`` beside it.
+def words_beside(texts: DataFrame) -> DataFrame:
+    """For each word (``term``) and entity that it stands beside: the number of ``contexts``, and occurrences ``beside`` it.
 
-    An entity's context is the CONTEXT_WORDS words on either side. A word needs
-    MIN_CONTEXTS different ones; entities that stand close together share one, and
-    equal contexts, as in copies of a document, are one.
+    An entity's context is the CONTEXT_WORDS words on either side. Entities that
+    stand close together share one, and equal contexts, as in copies of a
+    document, are one. Rows of ANY_ENTITY also have how often the word was
+    ``seen`` in all, by a count of the texts around its contexts alone.
     """
-    texts = df.where(F.col("text").isNotNull()).select("text")
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -121,19 +122,38 @@ def revealing_terms(df: DataFrame) -> DataFrame:
                 terms, n = np.unique(words.hash[a:b][~own[a:b]], return_counts=True)
                 terms, n = np.append(terms, np.uint64(ANY_WORD)), np.append(n, n.sum()).astype(np.uint64)
                 rows.append(np.stack(np.broadcast_arrays(terms, entity, context[at], n)))
-            yield pa.record_batch(list(np.concatenate(rows, axis=1).view(np.int64)), ["term", "entity", "context", "n"])
+            found_rows = np.concatenate(rows, axis=1)
+            # A word's count in these texts goes to the first of its rows, so that sums have it once.
+            shared = np.flatnonzero(found_rows[1] == ANY_ENTITY)
+            terms, firsts = np.unique(found_rows[0, shared], return_index=True)
+            every, seen = np.sort(words.hash), np.zeros(found_rows.shape[1], np.uint64)
+            seen[shared[firsts]] = np.searchsorted(every, terms, "right") - np.searchsorted(every, terms)
+            yield pa.record_batch(list(np.vstack([found_rows, seen]).view(np.int64)), ["term", "entity", "context", "n", "seen"])
+
+    beside = arrow_stage(texts, contexts, "term long, entity long, context long, n long, seen long")
+    return (beside.groupBy("term", "entity", "context").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen"))
+            .groupBy("term", "entity").agg(F.count("*").alias("contexts"), F.sum("n").alias("beside"), F.sum("seen").alias("seen")))
 
-    beside = arrow_stage(texts, contexts, "term long, entity long, context long, n long")
-    pairs = cut_lineage(beside.groupBy("term", "entity", "context").agg(F.sum("n").alias("n"))
-                        .groupBy("term", "entity").agg(F.count("*").alias("contexts"), F.sum("n").alias("beside")), "contexts")
+
+def possible_terms(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of ``words_beside`` that may reveal one entity, and words that may reveal a person by few entities together.
+
+    A word seen too often for MIN_SHARE already around its contexts cannot reveal
+    anything, so that common words need no count over all texts.
+    """
     one, some = F.col("entity") != ANY_ENTITY, F.col("contexts") >= MIN_CONTEXTS
+    words, rare = pairs.where(F.col("term") != ANY_WORD), F.col("beside") / F.col("seen") >= MIN_SHARE
     # Words that stand beside few entities, with their counts over all of them.
-    pooled = cut_lineage(pairs.where(F.col("term") != ANY_WORD).groupBy("term")
-                         .agg(F.count_if(one).alias("entities"), F.max(F.when(~one, F.col("contexts"))).alias("contexts"),
-                              F.max(F.when(~one, F.col("beside"))).alias("beside"))
-                         .where(some & F.col("entities").between(2, PERSON_VALUES)), "pooled-contexts")
-    single = pairs.where(one & some & (F.col("term") != ANY_WORD))
-    wanted = distributed(df, key_filter(single.select("term").union(pooled.select("term")), "term"))
+    together = [F.max(F.when(~one, F.col(c))).alias(c) for c in ("contexts", "beside", "seen")]
+    pooled = (words.groupBy("term").agg(F.count_if(one).alias("entities"), *together)
+              .where(some & rare & F.col("entities").between(2, PERSON_VALUES)))
+    single = words.where(one & some).drop("seen").join(words.where(~one).select("term", "seen"), "term").where(rare)
+    return single.drop("seen"), pooled.drop("seen")
+
+
+def word_counts(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """How often each of the ``terms`` occurs in the texts (``n``), and all words together (ANY_WORD); other words may be among them."""
+    wanted = distributed(texts, key_filter(terms, "term"))
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -141,7 +161,24 @@ def revealing_terms(df: DataFrame) -> DataFrame:
             term, n = np.unique(words.hash[may_hold(wanted.value, words.hash)], return_counts=True)
             yield pa.record_batch({"term": np.append(term, np.uint64(ANY_WORD)).view(np.int64), "n": np.append(n, len(words.hash)).astype(np.int64)})
 
-    counts = cut_lineage(arrow_stage(texts, occurrences, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")), "term-counts")
+    return cut_lineage(arrow_stage(texts, occurrences, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")), "term-counts")
+
+
+def revealing_terms(df: DataFrame) -> DataFrame:
+    """Hashes (``term``) of lower-case words that reveal a protected entity, and their ``share`` beside it.
+
+    A word needs MIN_CONTEXTS different contexts, see ``words_beside``.
+    """
+    texts = df.where(F.col("text").isNotNull()).select("text")
+    pairs = cut_lineage(words_beside(texts), "contexts")
+    one = F.col("entity") != ANY_ENTITY
+    single, pooled = (cut_lineage(rows, label) for rows, label in zip(possible_terms(pairs), ("single-contexts", "pooled-contexts")))
+
+    # Words too frequent for MIN_SHARE in a part of the texts already need no count over all of them.
+    part = word_counts(texts.where(F.pmod(F.xxhash64("text"), F.lit(FIRST_PART)) == 0), single.select("term").union(pooled.select("term")))
+    single, pooled = (cut_lineage(rows.join(part, "term", "left").where(F.col("n").isNull() | (F.col("beside") / F.col("n") >= MIN_SHARE))
+                                  .drop("n"), "rare-contexts") for rows in (single, pooled))
+    counts = word_counts(texts, single.select("term").union(pooled.select("term")))
     every = counts.where(F.col("term") == ANY_WORD).agg(F.sum("n")).first()[0] or 1
     usual = pairs.where(one & (F.col("term") == ANY_WORD)).select("entity", (F.col("beside") / every).alias("usual"))
     share, informs = F.least(F.col("beside") / F.col("n"), F.lit(1.0)), F.log2(F.col("share") / F.col("usual")) >= MIN_BITS

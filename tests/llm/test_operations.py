@@ -7,10 +7,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from quotelake.llm import language, mixing, neighbours, packing, private_data, quality, secret_scan, substrings, warc
+from quotelake.llm.words import split_words
 
 RNG = random.Random(4)
 WORDS = [f"word{k}" for k in range(400)]
@@ -196,6 +198,14 @@ def test_evidence_adds_up_over_one_persons_values(spark):
     assert "Quimby [EMAIL] [EMAIL] [EMAIL]" in found[40] and sum("[TERM]" in t for t in found.values()) == 4
 
 
+def test_common_words_are_no_possible_terms(spark):
+    # Made-up addresses. Both words stand beside each, but one is common elsewhere in the texts.
+    rows = [(k, f"{'common other ' * 20} {' '.join(f'w{k}x{j}' for j in range(9))} common quibble ann@example.org") for k in range(5)]
+    single, _ = private_data.possible_terms(private_data.words_beside(documents(spark, rows).select("text")))
+    common, rare = split_words(pa.array(["common quibble"])).hash.view(np.int64).tolist()
+    assert {r.term for r in single.collect()} & {common, rare} == {rare}
+
+
 def test_personal_data_and_secrets_are_masked(spark):
     # Made-up personal data and credentials.
     text = "é mail a.b@x.example.com, 10.0.0.1, 999.1.1.1, +1 (555) 010-0000 or 4111111111111111 token = abcdefgh1 AKIAABCDEFGHIJKL12"
