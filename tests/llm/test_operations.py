@@ -238,6 +238,15 @@ def test_network_finds_keys_that_no_pattern_knows(spark):
     assert sum("learned" in found[k].spans for k in range(300, 400)) <= 10
 
 
+def test_network_learns_from_every_string(spark):
+    # Made-up tokens and words, more than a part trains on at least.
+    rows = [(k, f'token = "{random.Random(k).randbytes(10).hex()}" word{"".join(chr(97 + int(c)) for c in f"{k:04}")}') for k in range(2000)]
+    strings = secret_scan.labelled_strings(documents(spark, rows + rows)).withColumn("part", F.lit(0))
+    assert {r.label: r["count"] for r in strings.groupBy("label").count().collect()} == {True: 2000, False: 2000}
+    _, labels, times = secret_scan.counted_windows(secret_scan.Network.fresh(), strings, 1)
+    assert times[labels > 0].sum() >= 2000 and times[labels == 0].sum() == 2000
+
+
 def test_threshold_keeps_the_wanted_recall():
     rng = np.random.default_rng(1)
     codes, labels = rng.integers(33, 127, (400, secret_scan.WIDTH)).astype(np.uint8), np.arange(400) % 2.0
