@@ -50,8 +50,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of all documents with their place in training sequences."""
-    pieces = stored(packing.token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)), "token-pieces")
-    return packing.pack_pieces(pieces)
+    return packing.packed_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
 
 
 STAGES = [

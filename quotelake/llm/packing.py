@@ -12,7 +12,7 @@ from __future__ import annotations
 import base64
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cache
 
 import numpy as np
@@ -169,11 +169,13 @@ def pack_lengths(lengths: np.ndarray, capacity: int, patterns: list[tuple[tuple[
     return sequence, offset
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, tokens_per_task: int = TOKENS_PER_TASK) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, tokens_per_task: int = TOKENS_PER_TASK,
+                key: Sequence[str] = ("doc_id", "piece")) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length`` of 1 to ``capacity``.
 
     Sequences are filled from offset 0 without gaps. Each task packs about
-    ``tokens_per_task`` tokens; an empty table gives an empty result.
+    ``tokens_per_task`` tokens, dealt by ``key``, and holds their rows in memory:
+    leave out bulky columns. An empty table gives an empty result.
     """
     counts = pieces.groupBy("length").count().toPandas()
     histogram = np.zeros(capacity + 1)
@@ -181,7 +183,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, tokens_per_task: in
     total = float(histogram @ np.arange(capacity + 1))
     plan = distributed(pieces, fit_patterns(histogram) if total else [])
     rest = pieces.drop("sequence_id", "offset")
-    keys = [c for c in ("length", "doc_id", "piece") if c in rest.columns]
+    keys = [c for c in ("length", *key) if c in rest.columns]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches, None) if (batches := [b for b in batches if b.num_rows]) else None
@@ -201,3 +203,14 @@ def packed_documents(df: DataFrame, rank_file: str, capacity: int = CAPACITY) ->
     """Token pieces of all documents with their ids' CRC-32 and their place in a sequence."""
     pieces = stored(token_pieces(df, rank_file, capacity), "token-pieces")
     return pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), capacity)
+
+
+def packed_tokens(df: DataFrame, rank_file: str, capacity: int = CAPACITY) -> DataFrame:
+    """Token pieces of all documents, ids included, with their place in a sequence.
+
+    Only lengths are packed. The ids meet their places in a join by row, since
+    a document may stand in several rows.
+    """
+    pieces = stored(token_pieces(df, rank_file, capacity).withColumn("row", F.monotonically_increasing_id()), "token-pieces")
+    places = pack_pieces(pieces.select("row", "length"), capacity, key=["row"]).drop("length")
+    return pieces.join(places.hint("shuffle_hash"), "row").drop("row")

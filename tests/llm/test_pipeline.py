@@ -1,8 +1,10 @@
 """The document pipeline on small made-up rows."""
 
+import os
 import random
 
 import corpus_pipeline
+from quotelake.llm import packing
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -24,3 +26,18 @@ def test_stages_keep_clean_documents_once_and_stand_an_empty_table(spark, tmp_pa
     assert sorted((r.doc_id for r in first), key=str) == [10, 12, None]
     assert packed.where("offset + length > 2048").isEmpty()
     assert corpus_pipeline.run(spark, f"{tmp_path}/none").isEmpty()
+
+
+def test_packing_tasks_hold_lengths_but_no_token_ids(spark, monkeypatch):
+    packed, pack_pieces = [], packing.pack_pieces
+    monkeypatch.setattr(packing, "pack_pieces", lambda pieces, *rest, **named: packed.append(pieces.columns) or pack_pieces(pieces, *rest, **named))
+    texts = [(1, "one two " * 1500), (1, "one two " * 1500), (2, "three"), (None, "four")]
+    docs = spark.createDataFrame([(i, t, "x", "s", len(t)) for i, t in texts], SCHEMA)
+    result = corpus_pipeline.pack_sequences(spark, docs, "")
+    rows = result.collect()
+    assert len(packed) == 1 and "ids" not in packed[0]
+    assert all(len(r.ids) == 4 * r.length for r in rows)
+    places = sorted((r.sequence_id, r.offset, r.length) for r in rows)
+    assert all(b[1] == (a[1] + a[2] if a[0] == b[0] else 0) for a, b in zip(places, places[1:])) and places[0][1] == 0
+    pieces = packing.token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], corpus_pipeline.TOKENIZER))
+    assert sorted(map(str, pieces.collect())) == sorted(map(str, result.select(pieces.columns).collect()))
