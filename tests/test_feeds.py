@@ -49,6 +49,23 @@ def test_decode_and_validate(spark):
     assert str(valid[0].day) == "2024-03-11"
 
 
+def test_only_text_members_hold_quotes(spark):
+    # Made-up envelopes whose member is no text but has the 13 fields of a quote.
+    fields = GOOD.split(",")
+    members = [fields, [*fields[:2], *map(float, fields[2:12]), T0], dict(enumerate(fields)), {"value": GOOD}, [GOOD], T0, True, None]
+    rows = [record(json.dumps({"value": m}), offset=i) for i, m in enumerate(members)] + [record(replay(GOOD) + " 1", offset=98),
+                                                                                          record(replay(GOOD), offset=99)]
+    assert [r.offset for r in feeds.decode_records(feed_frame(spark, rows)).collect()] == [99]
+
+
+def test_copies_are_sorted_once(spark):
+    records = feeds.distinct_records(_records(spark))
+    plan = records._jdf.queryExecution().sparkPlan().toString()
+    executed = records._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" in plan and executed.count("Exchange hashpartitioning") == 1
+    assert executed.index("Exchange hashpartitioning") > executed.rindex("Aggregate")
+
+
 def test_quarantine_reasons(spark):
     recs = feeds.distinct_records(_records(spark))
     reasons = {r.offset: r.reason for r in feeds.quarantine_records(recs).collect()}
